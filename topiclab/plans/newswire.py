@@ -348,3 +348,74 @@ def smoothing_sweep(spark, data_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ archives
+def sgml_records(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "newswire_sgml")
+
+
+def newswire_scan(spark, data_dir):
+    """Every record of the archive table, whatever its file name (drop mode)."""
+    return src.sgml_scan(sgml_records(spark, data_dir), mode="drop").select(
+        "file_name", "byte_offset", "doc_key", "doc_id", "labels", "body")
+
+
+def newswire_directory_scan(spark, data_dir):
+    """Records of ``*.sgm`` files only (drop mode)."""
+    return src.sgml_scan(src.only_sgm_files(sgml_records(spark, data_dir)), mode="drop").select(
+        "file_name", "byte_offset", "doc_key", "doc_id", "labels", "body")
+
+
+def newswire_quarantine(spark, data_dir, path: str | None = None):
+    """Malformed records of ``*.sgm`` files, written with their bytes to a folder."""
+    from topiclab.session import scratch_path
+    bad = src.sgml_quarantine(src.only_sgm_files(sgml_records(spark, data_dir)))
+    path = path or scratch_path(spark, "newswire-quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("file_name", "byte_offset")
+
+
+def newswire_topic_model_build(spark, data_dir, path: str | None = None):
+    """SGML archive to a topic model over the allowed codes, stored; returns its class table."""
+    from topiclab.session import scratch_path
+    docs = src.sgml_scan(src.only_sgm_files(sgml_records(spark, data_dir)), mode="drop")
+    corpus = drop_unlabeled(keep_topics(docs))
+    td = feat.tokenize_documents(corpus.select("row_key", "doc_key", "doc_id", "labels", "body"))
+    model = bayes.fit(td)
+    model.save(path or scratch_path(spark, "newswire-model"))
+    return model.class_table()
+
+
+def term_docs_upsert(spark, data_dir, path: str | None = None, n_batches: int = 3):
+    """Merge the stories into a keyed store in several batches; returns the store.
+
+    The stories are split into ``n_batches`` by id and merged one batch
+    after the other; the store keeps the newest version of each id.
+    """
+    from topiclab.session import scratch_path
+    from topiclab.sources import store
+    path = path or scratch_path(spark, "newswire-store")
+    docs = keep_topics(newswire_documents(spark, data_dir))
+    tokenized = docs.select("doc_id", "labels", analyze("body").alias("terms"), "article_ts", "body")
+    tokenized = materialize(tokenized, "newswire-upsert-input")
+    for b in range(n_batches):
+        batch = tokenized.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)) == b)
+        store.upsert_latest(batch, path)
+    return store.read_upsert_store(spark, path)
+
+
+# ------------------------------------------------------------- sketches
+def approx_vocabulary_size(spark, data_dir):
+    from topiclab.operators import sketches
+    return sketches.approx_vocabulary_size(newswire_term_docs(spark, data_dir))
+
+
+def approx_top_terms(spark, data_dir):
+    from topiclab.operators import sketches
+    return sketches.approx_top_terms(newswire_term_docs(spark, data_dir))
+
+
+def doc_length_quantiles(spark, data_dir):
+    from topiclab.operators import sketches
+    return sketches.length_quantiles(newswire_term_docs(spark, data_dir))
