@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
@@ -71,7 +72,7 @@ def normalized_tokens(body: Column | str) -> Column:
     return F.filter(toks, lambda t: ~t.isin(STOP_WORDS))
 
 
-@F.arrow_udf("array<string>")
+@F.arrow_udf(T.ArrayType(T.StringType()))
 def _stem_lists(tokens: pa.Array) -> pa.Array:
     # Stem the distinct values of the batch once, then gather them back into
     # the original list layout (offsets and nulls are reused as they are).

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from topiclab.functions.text import analyze
 from topiclab.operators.labels import first_label
+from topiclab.session import spread_for_cpu
 
 DEFAULT_MIN_DF = 4
 
@@ -31,6 +32,7 @@ DEFAULT_MIN_DF = 4
 def tokenize_documents(docs: DataFrame, stem: bool = True, drop_numeric: bool = True) -> DataFrame:
     """Documents to term documents: ``body`` is replaced by ``terms``."""
     cols = [c for c in docs.columns if c != "body"]
+    docs = spread_for_cpu(docs)
     return docs.select(*cols, analyze("body", stem=stem, drop_numeric=drop_numeric).alias("terms"))
 
 

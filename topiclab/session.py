@@ -55,3 +55,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a few large input partitions over every core before CPU-heavy work.
+
+    A single-row-group file arrives as one partition; tokenizing it in one
+    task leaves the cluster idle.  Inputs already split into at least as
+    many partitions as the cluster has cores are left alone (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
