@@ -13,7 +13,10 @@ from pyspark.sql import types as T
 
 from topiclab.sources.rows import file_row_key, position_key
 
-EMPTY_LABELS = F.array().cast("array<string>")
+
+def empty_labels() -> Column:
+    return F.array().cast("array<string>")
+
 
 # Characters U+0000..U+0020 at either end of a body are removed.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
@@ -57,7 +60,7 @@ def articles_to_documents(articles: DataFrame) -> DataFrame:
         file_row_key(articles).alias("row_key"),
         newid.alias("doc_key"),
         newid.alias("doc_id"),
-        F.coalesce(F.col("topics"), EMPTY_LABELS).alias("labels"),
+        F.coalesce(F.col("topics"), empty_labels()).alias("labels"),
         trim_body(F.col("body")).alias("body"),
         F.col("article_ts"),
     )
@@ -116,7 +119,7 @@ def sgml_scan(records: DataFrame, mode: str = "fail") -> DataFrame:
         "byte_offset",
         F.concat_ws(":", "file_name", doc_id).alias("doc_key"),
         doc_id.alias("doc_id"),
-        F.coalesce(F.col("r.TOPICS.D"), EMPTY_LABELS).alias("labels"),
+        F.coalesce(F.col("r.TOPICS.D"), empty_labels()).alias("labels"),
         trim_body(F.col("r.TEXT.BODY")).alias("body"),
     )
 
