@@ -141,8 +141,9 @@ def read_sgml_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Each archive file (about a thousand stories) is read whole as bytes, so
     Latin-1 text survives untouched, and cut into records at each
-    ``</REUTERS>``.  ``byte_offset`` is the offset of each record (with the
-    text before it, such as the DOCTYPE line) in its file.
+    ``</REUTERS>`` and the line break after it.  ``byte_offset`` is the
+    offset of each record (with the text before it, such as the DOCTYPE
+    line) in its file.
     """
     files = (
         spark.read.format("binaryFile")
@@ -156,7 +157,7 @@ def read_sgml_files(spark: SparkSession, folder: str) -> DataFrame:
     text = F.decode("content", "ISO-8859-1")
     pieces = files.select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.split(text, "(?<=</REUTERS>)").alias("parts"),
+        F.split(text, "(?<=</REUTERS>\n)").alias("parts"),
     )
     exploded = pieces.select(
         "file_name",
