@@ -36,3 +36,12 @@ def language_id_holdout(spark, data_dir):
     preds = bayes.best_labels(model, test, ["row_key"])
     return test.select("row_key", "doc_id").join(preds, "row_key").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "label", "score")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+TEXT_TABLE_TO_DOCUMENTS_SQL = r"""
+SELECT CAST(d.doc_id AS VARCHAR) AS doc_key, CAST(d.doc_id AS VARCHAR) AS doc_id,
+       CASE WHEN d.lang IS NULL THEN CAST([] AS VARCHAR[]) ELSE [d.lang] END AS labels,
+       COALESCE(d.text, '') AS body, l.quality, l.toxic
+FROM documents d LEFT JOIN labels l ON d.doc_id = l.doc_id
+"""

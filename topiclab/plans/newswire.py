@@ -419,3 +419,73 @@ def approx_top_terms(spark, data_dir):
 def doc_length_quantiles(spark, data_dir):
     from topiclab.operators import sketches
     return sketches.length_quantiles(newswire_term_docs(spark, data_dir))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what some of the jobs above return, over the same
+# tables registered as views under their names; tests compare the two.
+_ALLOWED_SQL = "[" + ", ".join(f"'{t}'" for t in DEFAULT_TOPICS) + "]"
+
+NEWSWIRE_DOCUMENTS_SQL = r"""
+SELECT CAST(newid AS VARCHAR) AS doc_key,
+       CAST(newid AS VARCHAR) AS doc_id,
+       COALESCE(topics, CAST([] AS VARCHAR[])) AS labels,
+       regexp_replace(COALESCE(body, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS body
+FROM newswire_articles
+"""
+
+KEEP_TOPICS_SQL = r"""
+WITH f AS (
+  SELECT CAST(newid AS VARCHAR) AS id,
+         list_filter(COALESCE(topics, CAST([] AS VARCHAR[])), lambda x: list_contains(ALLOWED, x)) AS l,
+         regexp_replace(COALESCE(body, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS body
+  FROM newswire_articles)
+SELECT id AS doc_key, id AS doc_id, list_filter(l, lambda x, i: list_position(l, x) = i) AS labels
+FROM f
+""".replace("ALLOWED", _ALLOWED_SQL)
+
+DROP_UNLABELED_SQL = r"""
+WITH f AS (
+  SELECT CAST(newid AS VARCHAR) AS id,
+         list_filter(COALESCE(topics, CAST([] AS VARCHAR[])), lambda x: list_contains(ALLOWED, x)) AS l,
+         regexp_replace(COALESCE(body, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS body
+  FROM newswire_articles)
+SELECT id AS doc_key, id AS doc_id, list_filter(l, lambda x, i: list_position(l, x) = i) AS labels, body
+FROM f
+WHERE len(l) > 0
+""".replace("ALLOWED", _ALLOWED_SQL)
+
+FIRST_LABEL_SQL = r"""
+SELECT CAST(newid AS VARCHAR) AS doc_key, CAST(newid AS VARCHAR) AS doc_id,
+       list_filter(COALESCE(topics, CAST([] AS VARCHAR[])), lambda x: list_contains(ALLOWED, x))[1] AS label
+FROM newswire_articles
+""".replace("ALLOWED", _ALLOWED_SQL)
+
+WORD_COUNTS_SQL = r"""
+WITH b AS (
+  SELECT CAST(newid AS VARCHAR) AS doc_id,
+         regexp_replace(COALESCE(body, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS body
+  FROM newswire_articles),
+c AS (
+  SELECT doc_id,
+         CASE WHEN body = '' THEN 1
+              WHEN regexp_replace(body, '[ \t\n\x0B\f\r]+$', '') = '' THEN 0
+              ELSE len(regexp_split_to_array(regexp_replace(body, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]+'))
+         END AS n_words
+  FROM b)
+SELECT doc_id, CAST(n_words AS BIGINT) AS n_words FROM c WHERE n_words > 1
+"""
+
+NEWSWIRE_TOPIC_COUNTS_SQL = r"""
+WITH r AS (
+  SELECT row_number() OVER () AS rid, COALESCE(topics, CAST([] AS VARCHAR[])) AS t FROM newswire_articles),
+e AS (
+  SELECT DISTINCT rid, topic, first FROM (SELECT rid, unnest(t) AS topic, t[1] AS first FROM r))
+SELECT topic,
+       CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE topic = first) AS BIGINT) AS n_first,
+       list_contains(ALLOWED, topic) AS allowed
+FROM e
+WHERE topic IS NOT NULL
+GROUP BY topic
+""".replace("ALLOWED", _ALLOWED_SQL)

@@ -126,3 +126,33 @@ def term_docs_write(spark, data_dir, path: str | None = None):
 def term_docs_load_or_build(spark, data_dir, path: str | None = None):
     path = path or scratch_path(spark, "wiki-term-docs")
     return store.load_or_build(spark, path, lambda: dump_term_docs(spark, data_dir))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+WIKI_PAGES_TO_DOCUMENTS_SQL = r"""
+SELECT CAST(page_id AS VARCHAR) AS doc_key, title AS doc_id, [title] AS labels,
+       COALESCE(array_to_string(list_transform(revisions, lambda r: COALESCE(r.text, '')), ''), '') AS body,
+       ns, redirect_title
+FROM wiki_pages
+"""
+
+WIKI_REDIRECTS_SQL = r"""
+WITH r AS (
+  SELECT page_id, any_value(title) AS title, any_value(redirect_title) AS target
+  FROM wiki_pages WHERE redirect_title IS NOT NULL GROUP BY page_id)
+SELECT page_id, title, target, target IN (SELECT title FROM wiki_pages) AS target_exists
+FROM r
+"""
+
+DUPLICATE_DOC_IDS_SQL = r"""
+WITH docs AS (
+  SELECT 'wiki' AS source, title AS doc_id,
+         COALESCE(array_to_string(list_transform(revisions, lambda r: COALESCE(r.text, '')), ''), '') AS body
+  FROM wiki_pages
+  UNION ALL
+  SELECT 'newswire', CAST(newid AS VARCHAR),
+         regexp_replace(COALESCE(body, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+  FROM newswire_articles)
+SELECT source, doc_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT body) AS BIGINT) AS n_distinct_bodies
+FROM docs GROUP BY source, doc_id HAVING count(*) >= 2
+"""
