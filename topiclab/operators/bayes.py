@@ -130,18 +130,16 @@ def fit(term_docs: DataFrame, min_df: int = feat.DEFAULT_MIN_DF,
         td = materialize(td, "term-docs")
     n_docs = td.count()
 
+    # The numbered vocabulary and label tables are only needed when the
+    # model is stored or vectors are built, so they stay lazy here.
     vocab = feat.vocabulary(td)
-    if persist:
-        vocab = materialize(vocab, "vocabulary")
-    vocab_size = vocab.count()
+    vocab_size = td.select(feat.explode_terms("terms")).where(F.col("term").isNotNull()).distinct().count()
 
     idf = feat.inverse_document_frequency(feat.document_frequency(td), n_docs, min_df)
     if persist:
         idf = materialize(idf, "idf")
 
     labels = feat.label_dictionary(td)
-    if persist:
-        labels = materialize(labels, "labels")
 
     examples = td.where(F.col("label").isNotNull())
     weights = feat.tfidf(examples, idf, keys=["row_key", "label"])
@@ -166,9 +164,15 @@ def fit(term_docs: DataFrame, min_df: int = feat.DEFAULT_MIN_DF,
 
 
 # ----------------------------------------------------------------- scoring
-def text_weights(model: TopicModel, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys..., term, x``: tf-idf of texts' terms with the training K and idf."""
-    return feat.tfidf(texts, model.idf, keys).select(*keys, "term", "x")
+def text_weights(model: TopicModel, texts: DataFrame, keys: Sequence[str], persist: bool = True) -> DataFrame:
+    """``keys..., term, x, mass``: tf-idf of texts' terms with the training K and idf.
+
+    With ``persist`` the weights are written once to the checkpoint folder:
+    they feed both the per-text mass and the class bonus, and tokenizing the
+    texts is the expensive part.
+    """
+    weights = feat.tfidf(texts, model.idf, keys).select(*keys, "term", "x", "mass")
+    return materialize(weights, "text-weights") if persist else weights
 
 
 def _bonus(model: TopicModel, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -180,7 +184,7 @@ def _bonus(model: TopicModel, weights: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _mass(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return weights.groupBy(*keys).agg(F.sum("x").alias("mass"))
+    return weights.groupBy(*keys).agg(F.max("mass").alias("mass"))
 
 
 def _ranked(score: Column, label: Column) -> Column:

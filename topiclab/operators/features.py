@@ -36,6 +36,17 @@ def tokenize_documents(docs: DataFrame, stem: bool = True, drop_numeric: bool =
     return docs.select(*cols, analyze("body", stem=stem, drop_numeric=drop_numeric).alias("terms"))
 
 
+def explode_terms(terms, alias: str = "term"):
+    """One row per array element, as ``explode`` but without an inferred filter.
+
+    ``explode`` makes the optimizer add a ``size(array) > 0`` filter in front
+    of it, which evaluates the array expression (tokenizer regex, stemmer
+    UDF) a second time.  ``explode_outer`` has no such filter; callers drop
+    the NULL element it gives for an empty array.
+    """
+    return F.explode_outer(terms).alias(alias)
+
+
 def document_frequency(term_docs: DataFrame) -> DataFrame:
     """``term, df``: distinct doc ids per term.
 
@@ -45,13 +56,13 @@ def document_frequency(term_docs: DataFrame) -> DataFrame:
     term found in a third of all documents still lands on one reducer as a
     handful of partial counts.
     """
-    pairs = term_docs.select("doc_id", F.explode(F.array_distinct("terms")).alias("term"))
+    pairs = term_docs.select("doc_id", explode_terms(F.array_distinct("terms"))).where(F.col("term").isNotNull())
     return pairs.distinct().groupBy("term").agg(F.count("*").alias("df"))
 
 
 def collection_frequency(term_docs: DataFrame) -> DataFrame:
     """``term, cf, df``: total occurrences and document frequency."""
-    cf = term_docs.select(F.explode("terms").alias("term")).groupBy("term").agg(
+    cf = term_docs.select(explode_terms("terms")).where(F.col("term").isNotNull()).groupBy("term").agg(
         F.count("*").alias("cf"))
     return cf.join(document_frequency(term_docs), "term")
 
@@ -92,42 +103,45 @@ def dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
 
 def vocabulary(term_docs: DataFrame) -> DataFrame:
     """``term, term_id``: every distinct term, unpruned, numbered from 0."""
-    return dense_ids(term_docs.select(F.explode("terms").alias("term")), "term", "term_id")
+    return dense_ids(term_docs.select(explode_terms("terms")), "term", "term_id")
 
 
 def label_dictionary(docs: DataFrame) -> DataFrame:
     """``label, label_id``: every distinct label of any label list."""
-    return dense_ids(docs.select(F.explode("labels").alias("label")), "label", "label_id")
+    return dense_ids(docs.select(explode_terms("labels", "label")), "label", "label_id")
 
 
 def term_counts(term_docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bag of words: ``keys..., term, n`` with one row per key and term."""
-    return term_docs.select(*keys, F.explode("terms").alias("term")).groupBy(*keys, "term").agg(
-        F.count("*").alias("n"))
+    return term_docs.select(*keys, explode_terms("terms")).where(F.col("term").isNotNull()) \
+        .groupBy(*keys, "term").agg(F.count("*").alias("n"))
 
 
 def term_frequency(term_docs: DataFrame, idf: DataFrame, keys: Sequence[str] = ("row_key",)) -> DataFrame:
-    """``keys..., term, n, tf, idf`` over the kept terms (those in ``idf``).
+    """``keys..., term, n, tf, idf, mass`` over the kept terms (those in ``idf``).
 
     The bag of words is joined to the kept-term table (AQE broadcasts it
     when small and splits skewed term partitions otherwise) and the shares
-    are taken per document with a window keyed on the row.
+    are taken per document with one window keyed on the row, which also
+    gives ``mass``, the document's total tf-idf weight.
     """
     keys = list(keys)
     bag = term_counts(term_docs, keys)
     kept = bag.join(idf.select("term", "idf"), "term")
     per_doc = Window.partitionBy(*keys)
+    total = F.sum("n").over(per_doc)
     return kept.select(
         *keys, "term", "n",
-        (F.col("n") / F.sum("n").over(per_doc)).alias("tf"),
+        (F.col("n") / total).alias("tf"),
         "idf",
+        (F.sum(F.col("n") * F.col("idf")).over(per_doc) / total).alias("mass"),
     )
 
 
 def tfidf(term_docs: DataFrame, idf: DataFrame, keys: Sequence[str] = ("row_key",)) -> DataFrame:
-    """``keys..., term, n, tf, x`` with ``x = tf * idf``."""
+    """``keys..., term, n, tf, x, mass`` with ``x = tf * idf``, ``mass`` = sum of x."""
     tf = term_frequency(term_docs, idf, keys)
-    return tf.select(*keys, "term", "n", "tf", (F.col("tf") * F.col("idf")).alias("x"))
+    return tf.select(*keys, "term", "n", "tf", (F.col("tf") * F.col("idf")).alias("x"), "mass")
 
 
 def vectorize(term_docs: DataFrame, weights: DataFrame, vocab: DataFrame, vocab_size: int,

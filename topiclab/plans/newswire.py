@@ -43,7 +43,8 @@ def newswire_term_docs(spark: SparkSession, data_dir: str, persist: bool = True)
 
 
 def newswire_model(spark: SparkSession, data_dir: str) -> bayes.TopicModel:
-    return bayes.fit(newswire_term_docs(spark, data_dir))
+    # fit writes the term documents itself; tokenize once, inside it.
+    return bayes.fit(newswire_term_docs(spark, data_dir, persist=False))
 
 
 def query_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def drop_numeric_terms(spark, data_dir):
 def token_stems(spark, data_dir):
     """Every distinct normalized token with its stem and occurrence count."""
     docs = newswire_corpus(spark, data_dir)
-    counts = docs.select(F.explode(normalized_tokens("body")).alias("token")).groupBy("token").agg(
+    counts = docs.select(feat.explode_terms(normalized_tokens("body"), "token")).where(
+        F.col("token").isNotNull()).groupBy("token").agg(
         F.count("*").alias("n"))
     return counts.select("token", F.get(stem_tokens(F.array("token")), 0).alias("stem"), "n")
 
@@ -106,9 +108,9 @@ def corpus_counts(spark, data_dir):
         F.sum(F.size("terms")).alias("n_tokens"),
         F.count(F.get("labels", 0)).alias("n_examples"),
     ).first()
-    n_terms = td.select(F.explode("terms").alias("t")).distinct().count()
+    n_terms = td.select(feat.explode_terms("terms")).where(F.col("term").isNotNull()).distinct().count()
     n_kept = feat.document_frequency(td).where(F.col("df") >= feat.DEFAULT_MIN_DF).count()
-    n_labels = td.select(F.explode("labels").alias("l")).distinct().count()
+    n_labels = td.select(feat.explode_terms("labels", "l")).where(F.col("l").isNotNull()).distinct().count()
     n_classes = td.select(F.get("labels", 0).alias("l")).distinct().count()
     return one_row(spark, {
         "n_documents": base["n_documents"], "n_tokens": int(base["n_tokens"] or 0), "n_terms": n_terms,
@@ -182,7 +184,8 @@ def dictionary_decode(spark, data_dir):
 
 def dictionary_encode(spark, data_dir):
     vocab = feat.vocabulary(newswire_term_docs(spark, data_dir))
-    terms = query_texts(spark, data_dir).select(F.explode("terms").alias("term")).distinct()
+    terms = query_texts(spark, data_dir).select(feat.explode_terms("terms")).where(
+        F.col("term").isNotNull()).distinct()
     return terms.join(vocab, "term", "left").select("term", "term_id")
 
 
@@ -207,7 +210,7 @@ def pruned_vocabulary_sizes(spark, data_dir):
 def empty_vector_documents(spark, data_dir):
     td = newswire_term_docs(spark, data_dir)
     idf = _idf(td)
-    with_kept = td.select("row_key", F.explode("terms").alias("term")).join(
+    with_kept = td.select("row_key", feat.explode_terms("terms")).join(
         idf.select("term"), "term", "left_semi").select("row_key").distinct()
     return td.join(with_kept, "row_key", "left_anti").select(
         "doc_key", "doc_id", first_label("labels").alias("label"), F.size("terms").cast("bigint").alias("n_terms"))
@@ -273,7 +276,7 @@ def query_unknown_term_share(spark, data_dir):
     kept = _idf(td).select("term")
     q = read_table(spark, data_dir, "query_texts")
     texts = q.select(file_row_key(q).alias("row_key"), "query_id", analyze("text").alias("terms"))
-    n_kept = texts.select("row_key", F.explode("terms").alias("term")).join(kept, "term", "left_semi") \
+    n_kept = texts.select("row_key", feat.explode_terms("terms")).join(kept, "term", "left_semi") \
         .groupBy("row_key").agg(F.count("*").alias("n_kept"))
     per_row = texts.join(n_kept, "row_key", "left").select(
         "query_id", F.size("terms").cast("bigint").alias("n_terms"),
