@@ -250,8 +250,10 @@ def model_save_and_reload(spark, data_dir, path: str | None = None):
     model = newswire_model(spark, data_dir)
     path = path or scratch_path(spark, "newswire-model")
     model.save(path)
-    reloaded = bayes.TopicModel.load(spark, path)
-    return bayes.best_labels(reloaded, query_texts(spark, data_dir), ["query_id"], distinct_keys=True)
+    # A new session shares nothing with the one that trained the model.
+    fresh = spark.newSession()
+    reloaded = bayes.TopicModel.load(fresh, path)
+    return bayes.best_labels(reloaded, query_texts(fresh, data_dir), ["query_id"], distinct_keys=True)
 
 
 def query_tfidf(spark, data_dir):
@@ -382,11 +384,14 @@ def newswire_quarantine(spark, data_dir, path: str | None = None):
 def newswire_topic_model_build(spark, data_dir, path: str | None = None):
     """SGML archive to a topic model over the allowed codes, stored; returns its class table."""
     from topiclab.session import scratch_path
-    docs = src.sgml_scan(src.only_sgm_files(sgml_records(spark, data_dir)), mode="drop")
+    path = path or scratch_path(spark, "newswire-model")
+    records = src.only_sgm_files(sgml_records(spark, data_dir))
+    src.sgml_quarantine(records).write.mode("overwrite").parquet(f"{path}/quarantine")
+    docs = src.sgml_scan(records, mode="drop")
     corpus = drop_unlabeled(keep_topics(docs))
     td = feat.tokenize_documents(corpus.select("row_key", "doc_key", "doc_id", "labels", "body"))
     model = bayes.fit(td)
-    model.save(path or scratch_path(spark, "newswire-model"))
+    model.save(path)
     return model.class_table()
 
 

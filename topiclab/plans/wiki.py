@@ -19,7 +19,7 @@ from topiclab.operators import bayes
 from topiclab.operators import features as feat
 from topiclab.plans.newswire import newswire_documents, query_texts
 from topiclab.plans.tables import read_table
-from topiclab.session import materialize, scratch_path
+from topiclab.session import materialize, scratch_path, stable_path
 from topiclab.sources import store
 from topiclab.sources import wiki as src
 
@@ -101,9 +101,14 @@ def duplicate_doc_ids(spark, data_dir):
 
 
 def wiki_topic_model_build(spark, data_dir, path: str | None = None):
-    """Export chunks to a title-class model, stored; returns its class table."""
+    """Export chunks to a title-class model, stored; returns its class table.
+
+    Malformed chunks are skipped and written to ``<path>/quarantine``.
+    """
+    path = path or scratch_path(spark, "wiki-model")
+    src.write_quarantine(dump_chunks(spark, data_dir), f"{path}/quarantine")
     model = bayes.fit(dump_term_docs(spark, data_dir))
-    model.save(path or scratch_path(spark, "wiki-model"))
+    model.save(path)
     return model.class_table()
 
 
@@ -124,7 +129,12 @@ def term_docs_write(spark, data_dir, path: str | None = None):
 
 
 def term_docs_load_or_build(spark, data_dir, path: str | None = None):
-    path = path or scratch_path(spark, "wiki-term-docs")
+    """The stored wiki term documents of ``data_dir``, built only when missing.
+
+    Without ``path`` the store lives at a folder of the checkpoint root
+    derived from ``data_dir``, so a second run finds it.
+    """
+    path = path or stable_path(spark, "wiki-term-docs", data_dir.rstrip("/"))
     return store.load_or_build(spark, path, lambda: dump_term_docs(spark, data_dir))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/topiclab/{name}-{uuid.uuid4().hex}"
 
 
+def stable_path(spark: SparkSession, name: str, key: str) -> str:
+    """A folder below the checkpoint root that is the same for the same key.
+
+    Used for stores that a later run should find again (for example the
+    tokenized corpus of one input folder).
+    """
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/topiclab/{name}-{digest}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a scratch folder and read it back.
 
