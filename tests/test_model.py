@@ -139,3 +139,10 @@ def test_matches_spark_ml(spark, model, term_docs):
     ours = {r.row_key.pos: r.label for r in bayes.best_labels(model, term_docs, ["row_key"]).collect()}
     ml_pred = ml.transform(df).select("prediction").collect()
     assert [p.prediction for p in ml_pred] == [labels[ours[r.row_key.pos]] for r in rows if r.label]
+
+
+def test_estimator(spark, term_docs):
+    from topiclab.operators.estimator import TopicClassifier
+    fitted = TopicClassifier(keyCols=["qid"]).fit(term_docs)
+    got = {r.qid: r.prediction for r in fitted.transform(_texts(spark)).collect()}
+    assert got == {i: label for i, (_, label, _) in enumerate(QUERIES)}
