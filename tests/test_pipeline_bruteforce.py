@@ -12,29 +12,12 @@ import pandas as pd
 import pytest
 import regex
 
-from topiclab.functions.porter import stem
-from topiclab.functions.text import STOP_WORDS, TOKEN_PATTERN
 from topiclab.operators.labels import DEFAULT_TOPICS
 from topiclab.plans import newswire
-
-_TOKEN = regex.compile(TOKEN_PATTERN)
-_STOP = set(STOP_WORDS)
-
+from tests_support import analyse_python
 
 def analyse(text):
-    out = []
-    for m in _TOKEN.finditer(text or ""):
-        t = m.group(0)
-        if len(t) > 255 or set(t) == {"_"}:
-            continue
-        t = regex.sub(r"['’][sS]$", "", t).lower()
-        if t in _STOP:
-            continue
-        t = stem(t)
-        if regex.search(r"[0-9.]", t):
-            continue
-        out.append(t)
-    return out
+    return analyse_python(text)
 
 
 def trim(body):
