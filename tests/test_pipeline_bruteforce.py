@@ -1,6 +1,6 @@
 """The newswire pipeline against a plain-Python computation of the same rules.
 
-The reference side reads the same Parquet tables with pandas, tokenizes with
+The expected side reads the same Parquet tables with pandas, tokenizes with
 the ``regex`` module, and computes df, idf, tf-idf, the class tables and every
 class score densely; only the Porter stemmer is shared.
 """
@@ -41,7 +41,7 @@ def corpus(small_dir):
 
 
 @pytest.fixture(scope="module")
-def reference_model(corpus):
+def expected_model(corpus):
     n = len(corpus)
     vocab = sorted({t for _, _, ts in corpus for t in ts})
     docs_with = defaultdict(set)
@@ -81,8 +81,8 @@ def test_term_documents(spark, small_dir, corpus):
     assert got == sorted((d, tuple(ts)) for d, _, ts in corpus)
 
 
-def test_idf_and_vocabulary(spark, small_dir, reference_model):
-    vocab, idf, *_ = reference_model
+def test_idf_and_vocabulary(spark, small_dir, expected_model):
+    vocab, idf, *_ = expected_model
     got = {r.term: r.idf for r in newswire.inverse_document_frequency(spark, small_dir).collect()}
     assert got.keys() == idf.keys()
     assert all(got[t] == pytest.approx(idf[t]) for t in idf)
@@ -90,8 +90,8 @@ def test_idf_and_vocabulary(spark, small_dir, reference_model):
     assert ids == {t: i for i, t in enumerate(vocab)}
 
 
-def test_class_priors(spark, small_dir, reference_model):
-    _, _, _, prior, norm = reference_model
+def test_class_priors(spark, small_dir, expected_model):
+    _, _, _, prior, norm = expected_model
     got = {r.label: r for r in newswire.class_priors(spark, small_dir).collect()}
     assert got.keys() == prior.keys()
     for c in prior:
@@ -99,9 +99,9 @@ def test_class_priors(spark, small_dir, reference_model):
         assert got[c].log_norm == pytest.approx(norm[c])
 
 
-def test_train_then_classify(spark, small_dir, reference_model):
+def test_train_then_classify(spark, small_dir, expected_model):
     q = pd.read_parquet(f"{small_dir}/query_texts.parquet").drop_duplicates("query_id")
-    expected = {r.query_id: best(analyse(r.text), reference_model) for r in q.itertuples()}
+    expected = {r.query_id: best(analyse(r.text), expected_model) for r in q.itertuples()}
     got = {r.query_id: (r.label, r.score) for r in newswire.newswire_train_then_classify(spark, small_dir).collect()}
     assert got.keys() == expected.keys()
     for k, (label, score) in expected.items():

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topiclab.operators.labels import drop_unlabeled, keep_topics
 from topiclab.sources import newswire, wiki
 
+# Made-up export chunks in the wiki dump layout.
 WIKI_CHUNKS = [
     ("d.xml", 0, '<mediawiki xmlns="x"><siteinfo><sitename>ignored</sitename></siteinfo>\n'),
     ("d.xml", 70, '<page><title>R&amp;D</title><id>1</id><revision><id>9</id>'

@@ -98,12 +98,17 @@ class TopicModel:
         }
 
     def save(self, path: str) -> None:
-        """Write every table (Parquet) and the parameters under ``path``."""
+        """Write every table (Parquet) and the parameters under ``path``.
+
+        ``path`` must not hold a model yet: nothing is overwritten.  The
+        parameters are written last, so a model folder is complete exactly
+        when ``params`` exists.
+        """
         spark = self.vocabulary.sparkSession
         for name in ("vocabulary", "labels", "idf", "classes", "class_terms"):
-            getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
+            getattr(self, name).write.mode("error").parquet(f"{path}/{name}")
         spark.createDataFrame([(json.dumps(self.params()),)], "params string") \
-            .coalesce(1).write.mode("overwrite").text(f"{path}/params")
+            .coalesce(1).write.mode("error").text(f"{path}/params")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "TopicModel":

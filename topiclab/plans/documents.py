@@ -38,7 +38,7 @@ def language_id_holdout(spark, data_dir):
         F.col("doc_id").cast("bigint").alias("doc_id"), "label", "score")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 TEXT_TABLE_TO_DOCUMENTS_SQL = r"""
 SELECT CAST(d.doc_id AS VARCHAR) AS doc_key, CAST(d.doc_id AS VARCHAR) AS doc_id,
        CASE WHEN d.lang IS NULL THEN CAST([] AS VARCHAR[]) ELSE [d.lang] END AS labels,

@@ -377,7 +377,7 @@ def newswire_quarantine(spark, data_dir, path: str | None = None):
     from topiclab.session import scratch_path
     bad = src.sgml_quarantine(src.only_sgm_files(sgml_records(spark, data_dir)))
     path = path or scratch_path(spark, "newswire-quarantine")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.mode("error").parquet(path)
     return spark.read.parquet(path).select("file_name", "byte_offset")
 
 
@@ -386,7 +386,7 @@ def newswire_topic_model_build(spark, data_dir, path: str | None = None):
     from topiclab.session import scratch_path
     path = path or scratch_path(spark, "newswire-model")
     records = src.only_sgm_files(sgml_records(spark, data_dir))
-    src.sgml_quarantine(records).write.mode("overwrite").parquet(f"{path}/quarantine")
+    src.sgml_quarantine(records).write.mode("error").parquet(f"{path}/quarantine")
     docs = src.sgml_scan(records, mode="drop")
     corpus = drop_unlabeled(keep_topics(docs))
     td = feat.tokenize_documents(corpus.select("row_key", "doc_key", "doc_id", "labels", "body"))
@@ -429,7 +429,7 @@ def doc_length_quantiles(spark, data_dir):
     return sketches.length_quantiles(newswire_term_docs(spark, data_dir))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 # Plain SQL statements of what some of the jobs above return, over the same
 # tables registered as views under their names; tests compare the two.
 _ALLOWED_SQL = "[" + ", ".join(f"'{t}'" for t in DEFAULT_TOPICS) + "]"

@@ -138,7 +138,7 @@ def term_docs_load_or_build(spark, data_dir, path: str | None = None):
     return store.load_or_build(spark, path, lambda: dump_term_docs(spark, data_dir))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- equivalent SQL (DuckDB)
 WIKI_PAGES_TO_DOCUMENTS_SQL = r"""
 SELECT CAST(page_id AS VARCHAR) AS doc_key, title AS doc_id, [title] AS labels,
        COALESCE(array_to_string(list_transform(revisions, lambda r: COALESCE(r.text, '')), ''), '') AS body,

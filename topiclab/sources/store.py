@@ -6,8 +6,8 @@ every task has committed.  Readers take the newest version that has the
 marker, so a write stopped half-way is invisible and a new write replaces
 the earlier copy for every later reader without deleting anything.
 
-The upsert store is different: it is partitioned by a hash bucket of the
-key and merged in place, rewriting only the buckets a batch touches.
+The upsert store is keyed: rows are spread over hash buckets of the key,
+and each upsert writes a new version of only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclab.session import materialize
 
 TERM_DOCS_SCHEMA = "doc_key string, doc_id string, labels array<string>, terms array<string>"
 
@@ -80,37 +79,68 @@ def load_or_build(spark: SparkSession, path: str, build) -> DataFrame:
     return write_term_docs(build(), path)
 
 
+def _bucket_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Newest complete version folder of every bucket of an upsert store."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return {}
+    jvm = spark._jvm
+    latest: dict[int, str] = {}
+    versions = sorted((st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()
+                       and st.getPath().getName().startswith("v-")), reverse=True)
+    for name in versions:
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
+            continue
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}")):
+            part = st.getPath().getName()
+            if st.isDirectory() and part.startswith("bucket="):
+                latest.setdefault(int(part.split("=", 1)[1]), f"{path}/{name}/{part}")
+    return latest
+
+
+UPSERT_SCHEMA = "doc_id string, labels array<string>, terms array<string>, article_ts timestamp, body string"
+
+
+def read_upsert_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of the store: the newest complete version of each bucket."""
+    latest = _bucket_versions(spark, path)
+    if not latest:
+        return spark.createDataFrame([], UPSERT_SCHEMA)
+    return spark.read.schema(UPSERT_SCHEMA).parquet(*latest.values())
+
+
 def upsert_latest(batch: DataFrame, path: str, buckets: int = UPSERT_BUCKETS) -> None:
     """Merge ``batch`` (``doc_id, labels, terms, article_ts, body``) into the store.
 
     The winner per ``doc_id`` is the version with the latest ``article_ts``
     (NULL oldest), then the greatest body in code-point order; the choice is
     a ``max``, so batches may arrive in any split and order, and replaying a
-    batch changes nothing.  Only the hash buckets present in the batch are
-    read, merged and overwritten (dynamic partition overwrite).
+    batch changes nothing.  Rows are spread over hash buckets of the key;
+    only the buckets present in the batch are read, merged and written as a
+    new version of those buckets.  Earlier versions stay in place (a reader
+    takes the newest complete one of each bucket), so an upsert stopped
+    half-way leaves the store as it was.
     """
     spark = batch.sparkSession
     keyed = batch.select("doc_id", "labels", "terms", "article_ts", "body").withColumn(
         "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
-    fs, root = _fs(spark, path)
-    if fs.exists(root):
-        touched = keyed.select("bucket").distinct()
-        old = spark.read.parquet(path).join(touched, "bucket", "left_semi").select(*keyed.columns)
+    latest = _bucket_versions(spark, path)
+    touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+    old_paths = [latest[b] for b in touched if b in latest]
+    rows = keyed
+    if old_paths:
+        old = spark.read.schema(UPSERT_SCHEMA).parquet(*old_paths).withColumn(
+            "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
         rows = keyed.unionByName(old)
-    else:
-        rows = keyed
     order = F.struct(
         F.col("article_ts").isNotNull().alias("has_ts"), F.col("article_ts").alias("ts"), F.col("body").alias("b"),
         F.col("labels").alias("labels"), F.col("terms").alias("terms"))
     merged = rows.groupBy("bucket", "doc_id").agg(F.max(order).alias("w")).select(
         "doc_id", F.col("w.labels").alias("labels"), F.col("w.terms").alias("terms"),
         F.col("w.ts").alias("article_ts"), F.col("w.b").alias("body"), "bucket")
-    # Stage the merged buckets first: the store cannot be overwritten while
-    # the same job still reads it.
-    staged = materialize(merged, "upsert-stage")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    merged.write.mode("error").partitionBy("bucket").parquet(
+        f"{path.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
 def read_upsert_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("doc_id", "labels", "terms", "article_ts")
+    return read_upsert_rows(spark, path).select("doc_id", "labels", "terms", "article_ts")
