@@ -7,8 +7,9 @@ import os
 import duckdb
 import pytest
 
-from topiclab.plans import newswire
+from topiclab.plans import documents, newswire
 from topiclab.plans import newswire_sql as sql
+from topiclab.streaming import jobs
 
 CASES = [
     ("tokenize_documents", newswire.tokenize_documents, sql.TOKENIZE_DOCUMENTS_SQL),
@@ -82,3 +83,23 @@ def test_job_matches_sql(spark, data_dir, con, name, job, statement):
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     want = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
     assert_same_rows(got, want)
+
+
+MORE = [
+    ("holdout_accuracy", newswire.holdout_accuracy, sql.HOLDOUT_ACCURACY_SQL),
+    ("confusion_counts", newswire.confusion_counts, sql.CONFUSION_COUNTS_SQL),
+    ("per_class_precision_recall", newswire.per_class_precision_recall, sql.PER_CLASS_PRECISION_RECALL_SQL),
+    ("smoothing_sweep", newswire.smoothing_sweep, sql.SMOOTHING_SWEEP_SQL),
+    ("cross_validated_accuracy", newswire.cross_validated_accuracy, sql.CROSS_VALIDATED_ACCURACY_SQL),
+    ("model_save_and_reload", newswire.model_save_and_reload, sql.MODEL_SAVE_AND_RELOAD_SQL),
+    ("vectorize", newswire.vectorize, sql.VECTORIZE_SQL),
+    ("training_set", newswire.training_set, sql.TRAINING_SET_SQL),
+    ("dictionary_decode", newswire.dictionary_decode, sql.DICTIONARY_DECODE_SQL),
+    ("language_id_holdout", documents.language_id_holdout, sql.LANGUAGE_ID_HOLDOUT_SQL),
+    ("predict_stream", jobs.predict_stream, sql.PREDICT_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,statement", MORE, ids=[c[0] for c in MORE])
+def test_more_jobs_match_sql(spark, data_dir, con, name, job, statement):
+    test_job_matches_sql(spark, data_dir, con, name, job, statement)

@@ -303,3 +303,143 @@ SELECT query_id, CAST(position AS INTEGER) AS position, label, score FROM ranked
 PREDICT_CLASS_PROBABILITIES_SQL = f"""WITH {QUERIES},
 shifted AS (SELECT query_id, label, exp(score - max(score) OVER (PARTITION BY query_id)) AS e FROM scores)
 SELECT query_id, label, e / sum(e) OVER (PARTITION BY query_id) AS probability FROM shifted"""
+
+
+# ------------------------------------------------- fit on a subset, score rows
+def fit_ctes(train: str) -> str:
+    """Model CTEs over ``train(rid, doc_id, labels, terms)``: idf, s, norms (with a smoothing column)."""
+    return f"""
+f_n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM {train}),
+f_dfs AS (SELECT term, count(DISTINCT doc_id) AS df FROM (SELECT doc_id, unnest(terms) AS term FROM {train})
+          GROUP BY term),
+f_idf AS (SELECT term, df, n / df AS idf FROM f_dfs, f_n WHERE df > 3),
+f_bag AS (SELECT rid, term, count(*) AS n FROM (SELECT rid, unnest(terms) AS term FROM {train}) GROUP BY rid, term),
+f_x AS (SELECT b.rid, b.term, b.n / sum(b.n) OVER (PARTITION BY b.rid) * i.idf AS x
+        FROM f_bag b JOIN f_idf i USING (term)),
+f_ex AS (SELECT rid, labels[1] AS label FROM {train} WHERE len(labels) > 0),
+f_s AS (SELECT e.label, x.term, sum(x.x) AS s FROM f_x x JOIN f_ex e USING (rid) GROUP BY e.label, x.term),
+f_cls AS (SELECT label, count(*) AS n_docs FROM f_ex GROUP BY label),
+f_mc AS (SELECT sum(n_docs) AS m, count(*) AS c FROM f_cls),
+f_v AS (SELECT count(*) AS v FROM f_dfs),
+f_norms AS (
+  SELECT c.label, l.lam, ln(c.n_docs + l.lam) - ln(mc.m + mc.c * l.lam) AS log_prior,
+         ln(COALESCE(ss.sum_s, 0) + v.v * l.lam) AS log_norm
+  FROM f_cls c CROSS JOIN f_mc mc CROSS JOIN f_v v CROSS JOIN smoothing l
+  LEFT JOIN (SELECT label, sum(s) AS sum_s FROM f_s GROUP BY label) ss USING (label))"""
+
+
+def score_ctes(rows: str) -> str:
+    """``f_ranked(rid, lam, label, score, position)`` for ``rows(rid, terms)``."""
+    return f"""
+r_bag AS (SELECT rid, term, count(*) AS n FROM (SELECT rid, unnest(terms) AS term FROM {rows}) GROUP BY rid, term),
+r_x AS (SELECT b.rid, b.term, b.n / sum(b.n) OVER (PARTITION BY b.rid) * i.idf AS x
+        FROM r_bag b JOIN f_idf i USING (term)),
+r_scores AS (
+  SELECT q.rid, c.lam, c.label,
+         c.log_prior + COALESCE(sum(x.x * (ln(COALESCE(s.s, 0) + c.lam) - c.log_norm)), 0) AS score
+  FROM {rows} q CROSS JOIN f_norms c
+  LEFT JOIN r_x x ON x.rid = q.rid
+  LEFT JOIN f_s s ON s.label = c.label AND s.term = x.term
+  GROUP BY q.rid, c.lam, c.label, c.log_prior),
+f_ranked AS (
+  SELECT rid, lam, label, score,
+         row_number() OVER (PARTITION BY rid, lam ORDER BY round(score, 9) DESC, label) AS position
+  FROM r_scores)"""
+
+
+_SMOOTHING_ONE = "smoothing AS (SELECT 1.0 AS lam)"
+_FOLDS = """
+folded AS (SELECT *, CAST(CAST(doc_id AS BIGINT) % 5 AS INTEGER) AS fold FROM nt)"""
+
+
+def _holdout(fold: str, smoothing: str = _SMOOTHING_ONE) -> str:
+    return f"""{TERM_DOCS},{_FOLDS},
+{smoothing},
+train AS (SELECT rid, doc_id, labels, terms FROM folded WHERE fold <> {fold}),
+test AS (SELECT rid, labels[1] AS actual, terms FROM folded WHERE fold = {fold}),
+{fit_ctes('train')},
+{score_ctes('test')},
+preds AS (SELECT t.rid, r.lam, t.actual, r.label AS predicted FROM test t JOIN f_ranked r
+          ON r.rid = t.rid AND r.position = 1)"""
+
+
+HOLDOUT_ACCURACY_SQL = f"""WITH {_holdout('0')}
+SELECT (SELECT count(*) FROM train) AS n_train, count(*) AS n_test,
+       count(*) FILTER (WHERE actual = predicted) AS n_correct,
+       count(*) FILTER (WHERE actual = predicted) / count(*) AS accuracy
+FROM preds"""
+
+CONFUSION_COUNTS_SQL = f"""WITH {_holdout('0')}
+SELECT actual, predicted, count(*) AS n FROM preds GROUP BY actual, predicted"""
+
+PER_CLASS_PRECISION_RECALL_SQL = f"""WITH {_holdout('0')},
+labels AS (SELECT actual AS label FROM preds UNION SELECT predicted FROM preds),
+counts AS (
+  SELECT l.label,
+         (SELECT count(*) FROM preds WHERE actual = l.label) AS n_actual,
+         (SELECT count(*) FROM preds WHERE predicted = l.label) AS n_predicted,
+         (SELECT count(*) FROM preds WHERE actual = l.label AND predicted = l.label) AS n_correct
+  FROM labels l)
+SELECT label, n_actual, n_predicted, n_correct,
+       CASE WHEN n_predicted > 0 THEN n_correct / n_predicted END AS precision_score,
+       CASE WHEN n_actual > 0 THEN n_correct / n_actual END AS recall_score
+FROM counts"""
+
+SMOOTHING_SWEEP_SQL = f"""WITH {_holdout('0', 'smoothing AS (SELECT unnest([0.25, 0.5, 1.0, 2.0, 4.0]) AS lam)')}
+SELECT CAST(lam AS DOUBLE) AS smoothing, count(*) FILTER (WHERE actual = predicted) AS n_correct,
+       count(*) FILTER (WHERE actual = predicted) / count(*) AS accuracy
+FROM preds GROUP BY lam"""
+
+CROSS_VALIDATED_ACCURACY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (WITH {_holdout(str(k))}
+SELECT {k} AS fold, count(*) AS n_test, count(*) FILTER (WHERE actual = predicted) AS n_correct,
+       count(*) FILTER (WHERE actual = predicted) / count(*) AS accuracy FROM preds)"""
+    for k in range(5))
+
+_ONE_MODEL = f"""{TERM_DOCS},
+{_SMOOTHING_ONE},
+{fit_ctes('nt')}"""
+
+MODEL_SAVE_AND_RELOAD_SQL = NEWSWIRE_TRAIN_THEN_CLASSIFY_SQL
+
+PREDICT_STREAM_SQL = f"""WITH {QUERIES}
+SELECT q.query_id, q.submitted_at, r.label, r.score
+FROM query_texts q JOIN ranked r ON r.query_id = q.query_id AND r.position = 1"""
+
+VECTORIZE_SQL = f"""WITH {WEIGHTS},
+vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id FROM dfs),
+vec AS (SELECT x.rid, list(v.term_id ORDER BY v.term_id) AS indices, list(x.x ORDER BY v.term_id) AS weights
+        FROM x JOIN vocab v USING (term) GROUP BY x.rid)
+SELECT nt.doc_key, CAST((SELECT count(*) FROM dfs) AS INTEGER) AS size,
+       COALESCE(vec.indices, CAST([] AS INTEGER[])) AS indices, COALESCE(vec.weights, CAST([] AS DOUBLE[])) AS weights
+FROM nt LEFT JOIN vec USING (rid)"""
+
+TRAINING_SET_SQL = f"""WITH {WEIGHTS},
+vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id FROM dfs),
+labs AS (SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS label_id
+         FROM (SELECT DISTINCT unnest(labels) AS label FROM nt)),
+vec AS (SELECT x.rid, list(v.term_id ORDER BY v.term_id) AS indices, list(x.x ORDER BY v.term_id) AS weights
+        FROM x JOIN vocab v USING (term) GROUP BY x.rid)
+SELECT nt.doc_key, nt.labels[1] AS label, l.label_id, CAST((SELECT count(*) FROM dfs) AS INTEGER) AS size,
+       COALESCE(vec.indices, CAST([] AS INTEGER[])) AS indices, COALESCE(vec.weights, CAST([] AS DOUBLE[])) AS weights
+FROM nt JOIN labs l ON l.label = nt.labels[1] LEFT JOIN vec USING (rid)"""
+
+DICTIONARY_DECODE_SQL = f"""WITH {TERM_DOCS},
+labs AS (SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS label_id
+         FROM (SELECT DISTINCT unnest(labels) AS label FROM nt))
+SELECT DISTINCT l.label_id, l.label FROM nt JOIN labs l ON l.label = nt.labels[1]"""
+
+_DOCS = """
+docs AS (SELECT row_number() OVER () AS rid, doc_id, CASE WHEN lang IS NULL THEN CAST([] AS VARCHAR[])
+                ELSE [lang] END AS labels, text FROM documents),"""
+
+LANGUAGE_ID_HOLDOUT_SQL = f"""WITH {_DOCS}
+{analysed('docs', 'text', 'd').strip()},
+dt AS (SELECT d.rid, CAST(d.doc_id AS VARCHAR) AS doc_id, d.doc_id AS id, d.labels, t.terms
+       FROM docs d JOIN d_terms t USING (rid)),
+{_SMOOTHING_ONE},
+train AS (SELECT rid, doc_id, labels, terms FROM dt WHERE id % 5 <> 0),
+test AS (SELECT rid, id, terms FROM dt WHERE id % 5 = 0),
+{fit_ctes('train')},
+{score_ctes('test')}
+SELECT t.id AS doc_id, r.label, r.score FROM test t JOIN f_ranked r ON r.rid = t.rid AND r.position = 1"""
