@@ -1,5 +1,6 @@
 """Newswire jobs against their SQL statements (DuckDB), analyser included."""
 
+import datetime
 import glob
 import math
 import os
@@ -41,6 +42,8 @@ CASES = [
 def _norm(v):
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
