@@ -100,6 +100,9 @@ MORE = [
     ("dictionary_decode", newswire.dictionary_decode, sql.DICTIONARY_DECODE_SQL),
     ("language_id_holdout", documents.language_id_holdout, sql.LANGUAGE_ID_HOLDOUT_SQL),
     ("predict_stream", jobs.predict_stream, sql.PREDICT_STREAM_SQL),
+    ("stream_dedup_queries", jobs.stream_dedup_queries, sql.STREAM_DEDUP_QUERIES_SQL),
+    ("stream_label_counts_windowed", jobs.stream_label_counts_windowed, sql.STREAM_LABEL_COUNTS_WINDOWED_SQL),
+    ("term_docs_upsert", newswire.term_docs_upsert, sql.TERM_DOCS_UPSERT_SQL),
 ]
 
 

@@ -443,3 +443,26 @@ test AS (SELECT rid, id, terms FROM dt WHERE id % 5 = 0),
 {fit_ctes('train')},
 {score_ctes('test')}
 SELECT t.id AS doc_id, r.label, r.score FROM test t JOIN f_ranked r ON r.rid = t.rid AND r.position = 1"""
+
+STREAM_DEDUP_QUERIES_SQL = """
+SELECT DISTINCT ON (query_id) query_id, submitted_at, channel, text FROM query_texts"""
+
+STREAM_LABEL_COUNTS_WINDOWED_SQL = f"""WITH {QUERIES},
+firsts AS (SELECT DISTINCT ON (query_id) query_id, submitted_at FROM query_texts)
+SELECT date_trunc('hour', f.submitted_at) AS window_start, r.label, count(*) AS n_requests
+FROM firsts f JOIN ranked r ON r.query_id = f.query_id AND r.position = 1
+GROUP BY 1, 2"""
+
+TERM_DOCS_UPSERT_SQL = f"""WITH
+all_docs AS (
+  SELECT row_number() OVER () AS rid, CAST(newid AS VARCHAR) AS doc_id,
+         list_filter(COALESCE(topics, CAST([] AS VARCHAR[])), lambda x: list_contains({ALLOWED}, x)) AS l,
+         {_TRIM} AS body, article_ts
+  FROM newswire_articles),
+{analysed('all_docs', 'body', 'u').strip()},
+versions AS (
+  SELECT d.doc_id, list_filter(d.l, lambda x, i: list_position(d.l, x) = i) AS labels, t.terms, d.article_ts,
+         row_number() OVER (PARTITION BY d.doc_id ORDER BY d.article_ts DESC NULLS LAST, d.body DESC,
+                                   labels DESC, t.terms DESC) AS rn
+  FROM all_docs d JOIN u_terms t USING (rid))
+SELECT doc_id, labels, terms, article_ts FROM versions WHERE rn = 1"""

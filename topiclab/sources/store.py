@@ -113,8 +113,9 @@ def upsert_latest(batch: DataFrame, path: str, buckets: int = UPSERT_BUCKETS) ->
     """Merge ``batch`` (``doc_id, labels, terms, article_ts, body``) into the store.
 
     The winner per ``doc_id`` is the version with the latest ``article_ts``
-    (NULL oldest), then the greatest body in code-point order; the choice is
-    a ``max``, so batches may arrive in any split and order, and replaying a
+    (NULL oldest), then the greatest body in code-point order (then the
+    greatest labels and terms, so even versions differing only there give
+    one answer); the choice is a ``max``, so batches may arrive in any split and order, and replaying a
     batch changes nothing.  Rows are spread over hash buckets of the key;
     only the buckets present in the batch are read, merged and written as a
     new version of those buckets.  Earlier versions stay in place (a reader
