@@ -135,14 +135,16 @@ def fit(term_docs: DataFrame, min_df: int = feat.DEFAULT_MIN_DF,
         td = materialize(td, "term-docs")
     n_docs = td.count()
 
-    # The numbered vocabulary and label tables are only needed when the
-    # model is stored or vectors are built, so they stay lazy here.
-    vocab = feat.vocabulary(td)
-    vocab_size = td.select(feat.explode_terms("terms")).where(F.col("term").isNotNull()).distinct().count()
-
-    idf = feat.inverse_document_frequency(feat.document_frequency(td), n_docs, min_df)
+    # Document frequencies are written once: their row count is V, their
+    # terms are the vocabulary and their filter is K.  The numbered
+    # vocabulary and label tables are only needed when the model is stored
+    # or vectors are built, so they stay lazy.
+    doc_freq = feat.document_frequency(td)
     if persist:
-        idf = materialize(idf, "idf")
+        doc_freq = materialize(doc_freq, "doc-freq")
+    vocab_size = doc_freq.count()
+    vocab = feat.dense_ids(doc_freq.select("term"), "term", "term_id")
+    idf = feat.inverse_document_frequency(doc_freq, n_docs, min_df)
 
     labels = feat.label_dictionary(td)
 
