@@ -36,3 +36,20 @@ def test_pruned_scoring_on_title_classes(spark, small_dir, monkeypatch):
     for k in full:
         assert pruned[k][0] == full[k][0]
         assert pruned[k][1] == pytest.approx(full[k][1], rel=1e-12, abs=1e-9)
+
+
+def test_all_many_class_scorers_agree(spark, small_dir, monkeypatch):
+    # Inline (every class), sharing-plus-representatives and max-score pruning
+    # must give the same label and score for every text.
+    model = newswire.newswire_model(spark, small_dir)
+    texts = newswire.query_texts(spark, small_dir)
+    full = {r.query_id: (r.label, r.score) for r in
+            bayes.best_labels(model, texts, ["query_id"], distinct_keys=True).collect()}
+    classes = model.class_table()
+    for scorer in (bayes._best_labels_pruned, bayes._best_labels_maxscore):
+        got = {r.query_id: (r.label, r.score) for r in
+               scorer(model, texts, ["query_id"], True, classes).collect()}
+        assert got.keys() == full.keys()
+        for k in full:
+            assert got[k][0] == full[k][0]
+            assert got[k][1] == pytest.approx(full[k][1], rel=1e-12, abs=1e-9)

@@ -26,7 +26,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topiclab.operators import features as feat
@@ -42,6 +42,15 @@ INLINE_CLASS_LIMIT = 64
 #: Hard bound for the literal arrays built from class tables.
 MAX_LITERAL_CLASSES = 10_000
 
+#: Max-score pruning for many classes: per text, the classes sharing its
+#: PROBE_TERMS rarest terms (found in at most PROBE_CLASS_CAP classes) are
+#: scored first to get a lower bound on the winning score.
+PROBE_TERMS = 3
+PROBE_CLASS_CAP = 100
+#: Safety margin on score bounds, far above summation error and the 1e-9
+#: rounding used for ties.
+BOUND_MARGIN = 1e-6
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -264,7 +273,7 @@ def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
         best = F.array_min(_inline_scores(_class_literal(model, rows), F.col("mass"), F.col("bonus_map")))
         return per.select(*keys, best.alias("b")).select(
             *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
-    return _best_labels_pruned(model, texts, keys, distinct_keys, classes)
+    return _best_labels_maxscore(model, texts, keys, distinct_keys, classes)
 
 
 def representative_classes(classes: DataFrame) -> DataFrame:
@@ -298,6 +307,68 @@ def _best_labels_pruned(model, texts, keys, distinct_keys, classes) -> DataFrame
         *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
 
 
+def _best_labels_maxscore(model, texts, keys, distinct_keys, classes) -> DataFrame:
+    """Exact best class per text, joining only classes that can still win.
+
+    Every class score is ``base(c) + bonus(c)`` where the bonus sums
+    ``x(t) * w(c,t) >= 0`` over shared terms and is at most
+    ``u(t) = x(t) * max_c w(c,t)`` per term.  ``BB`` is the best base score
+    over all classes (from the per-size representatives) and ``L`` a score
+    some class really reaches (the best of a few probed classes that share
+    the text's rarest terms).  Terms are taken in ascending ``u`` while
+    their running sum stays below ``L - BB - margin``: a class sharing only
+    those terms scores below ``L`` and cannot win.  Only classes sharing
+    one of the remaining, essential terms are scored in full, so very
+    common terms no longer pair every text with every class.
+    """
+    keys = list(keys)
+    lam = model.smoothing
+    shift = math.log(lam)
+    weights = text_weights(model, texts, keys)
+    w = model.class_terms.select("label", "term", F.log1p(F.col("s") / lam).alias("w"))
+    bounds = w.groupBy("term").agg(F.max("w").alias("wmax"), F.count("*").alias("ncls"))
+    mass = _mass(weights, keys)
+    cls = classes.select("label", "log_prior", (F.col("log_norm") - shift).alias("lnorm"))
+
+    def full_scores(pairs: DataFrame) -> DataFrame:
+        shared = pairs.join(weights.select(*keys, "term", "x"), keys).join(w, ["label", "term"])
+        bonus = shared.groupBy(*keys, "label").agg(F.sum(F.col("x") * F.col("w")).alias("bonus"))
+        scored = bonus.join(cls, "label").join(mass, keys)
+        return scored.select(*keys, _ranked(
+            F.col("log_prior") - F.col("mass") * F.col("lnorm") + F.col("bonus"), F.col("label")).alias("b"))
+
+    reps = _collect_classes(model, representative_classes(classes), MAX_LITERAL_CLASSES)
+    base = texts.select(*keys)
+    if distinct_keys:
+        base = base.distinct()
+    no_bonus = F.create_map().cast("map<string,double>")
+    per = base.join(mass, keys, "left").withColumn("mass", F.coalesce("mass", F.lit(0.0)))
+    per = per.withColumn("best_base", F.array_min(_inline_scores(_class_literal(model, reps), F.col("mass"),
+                                                                 no_bonus)))
+
+    tw = weights.join(bounds, "term").withColumn("u", F.col("x") * F.col("wmax"))
+    rarest = Window.partitionBy(*keys).orderBy("ncls", F.col("u").desc(), "term")
+    probe_terms = tw.where(F.col("ncls") <= PROBE_CLASS_CAP) \
+        .withColumn("r", F.row_number().over(rarest)).where(F.col("r") <= PROBE_TERMS)
+    probe_pairs = probe_terms.select(*keys, "term").join(w.select("label", "term"), "term") \
+        .select(*keys, "label").distinct()
+    probe_best = full_scores(probe_pairs).groupBy(*keys).agg(F.min("b").alias("probe"))
+
+    bb = F.negative(F.col("best_base.neg"))
+    reached = F.greatest(bb, F.coalesce(F.negative(F.col("probe.neg")), bb))
+    per = per.join(probe_best, keys, "left").withColumn("gap", reached - bb - BOUND_MARGIN)
+
+    weakest_first = Window.partitionBy(*keys).orderBy("u", "term").rowsBetween(Window.unboundedPreceding, 0)
+    running = tw.withColumn("cs", F.sum("u").over(weakest_first)).join(per.select(*keys, "gap"), keys)
+    essential = running.where(F.col("cs") >= F.col("gap")).select(*keys, "term")
+    cand_pairs = essential.join(w.select("label", "term"), "term").select(*keys, "label").distinct()
+    cand_best = full_scores(cand_pairs).groupBy(*keys).agg(F.min("b").alias("cand"))
+
+    best = F.least(F.col("best_base"), F.col("probe"), F.col("cand"))
+    return per.join(cand_best, keys, "left").select(*keys, best.alias("b")).select(
+        *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
+
+
 def top_k_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str], k: int = 3,
                  distinct_keys: bool = False) -> DataFrame:
     """``keys..., position, label, score``: the ``k`` best classes per text."""
