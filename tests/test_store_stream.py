@@ -98,3 +98,11 @@ def test_dedup_stream_keeps_each_request_once(spark, small_dir, scratch):
     got = spark.read.parquet(f"{scratch}/o")
     assert got.count() == got.select("query_id").distinct().count()
     assert got.count() == spark.read.parquet(f"{src}/query_texts.parquet").select("query_id").distinct().count()
+
+
+def test_dense_ids_order_by_utf8_bytes(spark):
+    values = ["a", "ab", "é", "z", "éa", "日本", "ñ", "b", "\U0001F600", "A", "ÿ", "Ā", "a", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(3)
+    got = {r.v: r.i for r in feat.dense_ids(df, "v", "i").collect()}
+    expected = sorted({v for v in values if v is not None}, key=lambda s: s.encode("utf-8"))
+    assert got == {v: i for i, v in enumerate(expected)}

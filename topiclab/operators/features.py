@@ -77,16 +77,16 @@ def inverse_document_frequency(doc_freq: DataFrame, n_docs: int,
 def dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
     """Number the distinct non-NULL values of ``col`` densely from 0.
 
-    Ids follow ascending code-point order and do not depend on partitioning.
-    Values are bucketed by their first two characters (string order agrees
-    with bucket order); each bucket is numbered in its own task and shifted
-    by the running count of the buckets before it.  Only the bucket-count
-    table, bounded by the number of distinct two-character prefixes, passes
-    through a single task; no global sort funnels the values themselves
-    through one partition.
+    Ids follow ascending code-point order (the order of UTF-8 bytes) and do
+    not depend on partitioning.  Values are bucketed by the first two bytes
+    of their UTF-8 form, which sort like the values themselves; each bucket
+    is numbered in its own task and shifted by the running count of the
+    buckets before it.  Only the bucket-count table, at most 65,792 rows,
+    passes through a single task; no global sort funnels the values through
+    one partition.
     """
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
-    bucketed = distinct.withColumn("_bucket", F.substring(col, 1, 2))
+    bucketed = distinct.withColumn("_bucket", F.substring(F.encode(col, "UTF-8"), 1, 2))
     counts = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_bucket",
