@@ -228,10 +228,10 @@ def _class_literal(model: TopicModel, rows) -> Column:
 
 
 def _per_text(model: TopicModel, texts: DataFrame, keys: Sequence[str],
-              distinct_keys: bool) -> DataFrame:
+              distinct_keys: bool, persist: bool = True) -> DataFrame:
     """``keys..., mass, bonus_map`` for every text, empty ones included."""
     keys = list(keys)
-    weights = text_weights(model, texts, keys)
+    weights = text_weights(model, texts, keys, persist)
     mass = _mass(weights, keys)
     bonus = _bonus(model, weights, keys).groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("label", "bonus"))).alias("bonus_map"))
@@ -254,7 +254,7 @@ def _inline_scores(cls: Column, mass: Column, bonus_map: Column) -> Column:
 
 
 def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
-                distinct_keys: bool = False) -> DataFrame:
+                distinct_keys: bool = False, persist: bool = True) -> DataFrame:
     """``keys..., label, score``: the winning class of every text.
 
     ``texts`` carries ``keys`` and ``terms``.  Texts with no kept term get
@@ -269,11 +269,11 @@ def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
     classes = model.class_table()
     if model.n_classes <= INLINE_CLASS_LIMIT:
         rows = _collect_classes(model, classes, INLINE_CLASS_LIMIT)
-        per = _per_text(model, texts, keys, distinct_keys)
+        per = _per_text(model, texts, keys, distinct_keys, persist)
         best = F.array_min(_inline_scores(_class_literal(model, rows), F.col("mass"), F.col("bonus_map")))
         return per.select(*keys, best.alias("b")).select(
             *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
-    return _best_labels_maxscore(model, texts, keys, distinct_keys, classes)
+    return _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist)
 
 
 def representative_classes(classes: DataFrame) -> DataFrame:
@@ -307,7 +307,7 @@ def _best_labels_pruned(model, texts, keys, distinct_keys, classes) -> DataFrame
         *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
 
 
-def _best_labels_maxscore(model, texts, keys, distinct_keys, classes) -> DataFrame:
+def _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist: bool = True) -> DataFrame:
     """Exact best class per text, joining only classes that can still win.
 
     Every class score is ``base(c) + bonus(c)`` where the bonus sums
@@ -324,7 +324,7 @@ def _best_labels_maxscore(model, texts, keys, distinct_keys, classes) -> DataFra
     keys = list(keys)
     lam = model.smoothing
     shift = math.log(lam)
-    weights = text_weights(model, texts, keys)
+    weights = text_weights(model, texts, keys, persist)
     w = model.class_terms.select("label", "term", F.log1p(F.col("s") / lam).alias("w"))
     bounds = w.groupBy("term").agg(F.max("w").alias("wmax"), F.count("*").alias("ncls"))
     mass = _mass(weights, keys)
