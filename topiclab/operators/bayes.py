@@ -47,6 +47,9 @@ MAX_LITERAL_CLASSES = 10_000
 #: scored first to get a lower bound on the winning score.
 PROBE_TERMS = 3
 PROBE_CLASS_CAP = 100
+#: Up to this many classes the plain sharing scorer is used (each text meets
+#: at most this many classes); above it, max-score pruning.
+MAXSCORE_CLASS_THRESHOLD = 5_000
 #: Safety margin on score bounds, far above summation error and the 1e-9
 #: rounding used for ties.
 BOUND_MARGIN = 1e-6
@@ -259,11 +262,13 @@ def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
 
     ``texts`` carries ``keys`` and ``terms``.  Texts with no kept term get
     the class with the largest prior.  With few classes every class is
-    scored in the text's row.  With many, candidates are the classes sharing
+    scored in the text's row.  With more, candidates are the classes sharing
     a term with the text plus, for each distinct class size ``n``, the
     classes with the smallest ``log_norm`` (within 1e-9) and the smallest
     label: shared terms only add to a score, and the rest of a score depends
-    on ``n`` and ``log_norm`` alone, so no other class can win.
+    on ``n`` and ``log_norm`` alone, so no other class can win.  With very
+    many classes, max-score pruning also skips sharing classes that cannot
+    reach a score another class already reaches.  All paths are exact.
     """
     keys = list(keys)
     classes = model.class_table()
@@ -273,6 +278,8 @@ def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
         best = F.array_min(_inline_scores(_class_literal(model, rows), F.col("mass"), F.col("bonus_map")))
         return per.select(*keys, best.alias("b")).select(
             *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
+    if model.n_classes <= MAXSCORE_CLASS_THRESHOLD:
+        return _best_labels_pruned(model, texts, keys, distinct_keys, classes, persist)
     return _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist)
 
 
@@ -284,9 +291,10 @@ def representative_classes(classes: DataFrame) -> DataFrame:
     ).select("label", "n_docs", "log_prior", "log_norm")
 
 
-def _best_labels_pruned(model, texts, keys, distinct_keys, classes) -> DataFrame:
+def _best_labels_pruned(model, texts, keys, distinct_keys, classes, persist: bool = True) -> DataFrame:
+    """Best class per text among classes sharing a term, plus representatives."""
     lam_shift = math.log(model.smoothing)
-    weights = text_weights(model, texts, keys)
+    weights = text_weights(model, texts, keys, persist)
     mass = _mass(weights, keys)
     sharing = _bonus(model, weights, keys).join(classes, "label").join(mass, keys).select(
         *keys,
