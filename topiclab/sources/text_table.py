@@ -16,15 +16,18 @@ def text_table_to_documents(table: DataFrame, key_col: str, text_col: str,
     = the text unchanged (NULL as ""), ``labels`` = ``[label]`` or ``[]``.
     """
     key = F.col(key_col).cast("string")
+    if dict(table.dtypes)[key_col] in ("bigint", "int", "smallint", "tinyint"):
+        row_key = position_key(F.lit(key_col), F.col(key_col).cast("bigint"))
+    else:
+        # Two independent 64-bit hashes of a unique string key.
+        row_key = F.struct(F.xxhash64(F.lit(key_col), key).alias("src"), F.xxhash64(key).alias("pos"))
     if label_col is None:
         labels = F.array().cast("array<string>")
     else:
         labels = F.when(F.col(label_col).isNull(), F.array().cast("array<string>")).otherwise(
             F.array(F.col(label_col).cast("string")))
     return table.select(
-        position_key(F.lit(key_col), F.col(key_col).cast("bigint")).alias("row_key")
-        if dict(table.dtypes)[key_col] in ("bigint", "int", "smallint", "tinyint")
-        else position_key(F.lit(key_col), F.xxhash64(key)).alias("row_key"),
+        row_key.alias("row_key"),
         key.alias("doc_key"),
         key.alias("doc_id"),
         labels.alias("labels"),
