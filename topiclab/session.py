@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 #: Settings the library relies on.  AQE re-plans joins from runtime sizes
 #: (broadcast when a side turns out small, split skewed partitions).
 RECOMMENDED_CONF = {
@@ -22,20 +25,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables that cut lineage are written below it, so they
-    survive the loss of any executor.  The setting must name storage every
-    node can reach; the library never invents a local folder.
+    survive the loss of any executor.  The setting should name storage every
+    node can reach.  When it is unset, a folder inside the session's
+    warehouse directory (where the cluster keeps its tables) is used and
+    set as the checkpoint directory, with a warning.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, object store) before running topiclab jobs"
-        )
+        if not path:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            path = f"{warehouse.rstrip('/')}/_topiclab_checkpoints"
+            log.warning("spark.checkpoint.dir is not set; using %s", path)
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
