@@ -53,3 +53,15 @@ def test_all_many_class_scorers_agree(spark, small_dir, monkeypatch):
         for k in full:
             assert got[k][0] == full[k][0]
             assert got[k][1] == pytest.approx(full[k][1], rel=1e-12, abs=1e-9)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.text(min_size=0, max_size=6), min_size=1, max_size=300),
+       st.integers(min_value=1, max_value=9))
+def test_dense_ids_random_unicode(spark, values, partitions):
+    from topiclab.operators.features import dense_ids
+    values = [v for v in values if "\x00" not in v and not any(0xD800 <= ord(c) <= 0xDFFF for c in v)]
+    df = spark.createDataFrame([(v,) for v in values] or [(None,)], "v string").repartition(partitions)
+    got = {r.v: r.i for r in dense_ids(df, "v", "i").collect()}
+    expected = sorted(set(values), key=lambda s: s.encode("utf-8"))
+    assert got == {v: i for i, v in enumerate(expected)}
