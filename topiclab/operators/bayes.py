@@ -231,10 +231,11 @@ def _class_literal(model: TopicModel, rows) -> Column:
 
 
 def _per_text(model: TopicModel, texts: DataFrame, keys: Sequence[str],
-              distinct_keys: bool, persist: bool = True) -> DataFrame:
+              distinct_keys: bool, persist: bool = True, weights: DataFrame | None = None) -> DataFrame:
     """``keys..., mass, bonus_map`` for every text, empty ones included."""
     keys = list(keys)
-    weights = text_weights(model, texts, keys, persist)
+    if weights is None:
+        weights = text_weights(model, texts, keys, persist)
     mass = _mass(weights, keys)
     bonus = _bonus(model, weights, keys).groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("label", "bonus"))).alias("bonus_map"))
@@ -257,7 +258,8 @@ def _inline_scores(cls: Column, mass: Column, bonus_map: Column) -> Column:
 
 
 def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
-                distinct_keys: bool = False, persist: bool = True) -> DataFrame:
+                distinct_keys: bool = False, persist: bool = True,
+                weights: DataFrame | None = None) -> DataFrame:
     """``keys..., label, score``: the winning class of every text.
 
     ``texts`` carries ``keys`` and ``terms``.  Texts with no kept term get
@@ -269,18 +271,21 @@ def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
     on ``n`` and ``log_norm`` alone, so no other class can win.  With very
     many classes, max-score pruning also skips sharing classes that cannot
     reach a score another class already reaches.  All paths are exact.
+
+    ``weights`` may pass the texts' :func:`text_weights` when they are
+    already computed (they depend on the idf, not on the smoothing).
     """
     keys = list(keys)
     classes = model.class_table()
     if model.n_classes <= INLINE_CLASS_LIMIT:
         rows = _collect_classes(model, classes, INLINE_CLASS_LIMIT)
-        per = _per_text(model, texts, keys, distinct_keys, persist)
+        per = _per_text(model, texts, keys, distinct_keys, persist, weights)
         best = F.array_min(_inline_scores(_class_literal(model, rows), F.col("mass"), F.col("bonus_map")))
         return per.select(*keys, best.alias("b")).select(
             *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
     if model.n_classes <= MAXSCORE_CLASS_THRESHOLD:
-        return _best_labels_pruned(model, texts, keys, distinct_keys, classes, persist)
-    return _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist)
+        return _best_labels_pruned(model, texts, keys, distinct_keys, classes, persist, weights)
+    return _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist, weights)
 
 
 def representative_classes(classes: DataFrame) -> DataFrame:
@@ -291,10 +296,12 @@ def representative_classes(classes: DataFrame) -> DataFrame:
     ).select("label", "n_docs", "log_prior", "log_norm")
 
 
-def _best_labels_pruned(model, texts, keys, distinct_keys, classes, persist: bool = True) -> DataFrame:
+def _best_labels_pruned(model, texts, keys, distinct_keys, classes, persist: bool = True,
+                        weights: DataFrame | None = None) -> DataFrame:
     """Best class per text among classes sharing a term, plus representatives."""
     lam_shift = math.log(model.smoothing)
-    weights = text_weights(model, texts, keys, persist)
+    if weights is None:
+        weights = text_weights(model, texts, keys, persist)
     mass = _mass(weights, keys)
     sharing = _bonus(model, weights, keys).join(classes, "label").join(mass, keys).select(
         *keys,
@@ -315,7 +322,8 @@ def _best_labels_pruned(model, texts, keys, distinct_keys, classes, persist: boo
         *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
 
 
-def _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist: bool = True) -> DataFrame:
+def _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist: bool = True,
+                          weights: DataFrame | None = None) -> DataFrame:
     """Exact best class per text, joining only classes that can still win.
 
     Every class score is ``base(c) + bonus(c)`` where the bonus sums
@@ -332,7 +340,8 @@ def _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist: b
     keys = list(keys)
     lam = model.smoothing
     shift = math.log(lam)
-    weights = text_weights(model, texts, keys, persist)
+    if weights is None:
+        weights = text_weights(model, texts, keys, persist)
     w = model.class_terms.select("label", "term", F.log1p(F.col("s") / lam).alias("w"))
     bounds = w.groupBy("term").agg(F.max("w").alias("wmax"), F.count("*").alias("ncls"))
     mass = _mass(weights, keys)

@@ -313,7 +313,9 @@ def _holdout_predictions(spark, data_dir, fold: int = 0, folded: DataFrame | Non
     train = folded.where(F.col("fold") != fold).drop("fold")
     test = folded.where(F.col("fold") == fold).drop("fold")
     model = bayes.fit(train)
-    out = [(lam, evaluation.predict_rows(model.with_smoothing(lam), test)) for lam in smoothing_values]
+    labeled = test.where(F.get("labels", 0).isNotNull())
+    weights = bayes.text_weights(model, labeled, ["row_key"]) if len(smoothing_values) > 1 else None
+    out = [(lam, evaluation.predict_rows(model.with_smoothing(lam), test, weights)) for lam in smoothing_values]
     return model, train, out
 
 
