@@ -108,8 +108,9 @@ def corpus_counts(spark, data_dir):
         F.sum(F.size("terms")).alias("n_tokens"),
         F.count(F.get("labels", 0)).alias("n_examples"),
     ).first()
-    n_terms = td.select(feat.explode_terms("terms")).where(F.col("term").isNotNull()).distinct().count()
-    n_kept = feat.document_frequency(td).where(F.col("df") >= feat.DEFAULT_MIN_DF).count()
+    doc_freq = feat.document_frequency(td).agg(
+        F.count("*").alias("v"), F.count(F.when(F.col("df") >= feat.DEFAULT_MIN_DF, 1)).alias("k")).first()
+    n_terms, n_kept = doc_freq["v"], doc_freq["k"]
     n_labels = td.select(feat.explode_terms("labels", "l")).where(F.col("l").isNotNull()).distinct().count()
     n_classes = td.select(F.get("labels", 0).alias("l")).distinct().count()
     return one_row(spark, {
