@@ -57,7 +57,7 @@ def stable_path(spark: SparkSession, name: str, key: str) -> str:
     return f"{checkpoint_root(spark)}/topiclab/{name}-{digest}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a scratch folder and read it back.
 
     Used where one expensive intermediate (term documents, a fitted model's
@@ -67,7 +67,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 
