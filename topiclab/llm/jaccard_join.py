@@ -35,8 +35,9 @@ from topiclab.session import materialize
 #: Hash buckets in which n-grams are counted; the order of n-grams needs no exact counts.
 BUCKETS = 1 << 20
 _SLABS = 16
-#: Parts into which the suffix filter deals a set; their sizes bound the overlap of two sets.
-_PARTS = 8
+#: The suffix filter deals a set to parts of about this many n-grams, by hash.  Large
+#: sets need more parts, or chance differences between parts no longer show.
+_PART_GRAMS = 64
 #: N-grams of one family that a task holds, about 8 bytes each and some working space.
 FAMILY_GRAMS = 2_000_000
 
@@ -45,6 +46,12 @@ def _signature(grams: np.ndarray) -> int:
     return int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def _parts(grams: np.ndarray) -> bytes:
+    """Sizes of the parts of a set, up to 255, their number a power of two from 8 on."""
+    bits = max(3, (len(grams) // _PART_GRAMS).bit_length())
+    return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
 def _profiles(n: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
@@ -92,30 +99,50 @@ def _prefixes(n: int, percent: int, ranks):
                 prefixes.append(order[:size + (-percent * size) // 100 + 1])
                 nodes.append(node)
                 sizes.append(size)
-                parts.append(np.minimum(np.bincount((grams >> np.uint64(61)).astype(np.int64), minlength=_PARTS), 65535).astype(np.uint16))
+                parts.append(_parts(grams))
             if not nodes:
                 continue
             lengths = np.array([len(p) for p in prefixes])
-            packed = np.array(parts).view(np.int64)
             position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(prefixes).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
                  pa.array((np.repeat(np.array(sizes, np.int64), lengths) << 32) | position),
-                 pa.array(np.repeat(packed[:, 0], lengths)), pa.array(np.repeat(packed[:, 1], lengths))],
-                ["gram", "node", "place", "parts_a", "parts_b"])
+                 pa.array(parts, pa.binary()).take(pa.array(np.repeat(np.arange(len(nodes)), lengths)))],
+                ["gram", "node", "place", "parts"])
     return scan
 
 
+class _Overlap:
+    """Upper bounds of the overlaps of sets, from the sizes of their parts."""
+
+    def __init__(self, parts: np.ndarray):
+        self.parts = [np.frombuffer(p, np.uint8) for p in parts]
+        self.count = np.array([len(p) for p in self.parts])
+
+    def reaches(self, x: int, others: np.ndarray, need: np.ndarray) -> np.ndarray:
+        """Whether the sets ``others`` may share ``need`` n-grams with set ``x``."""
+        fits = np.ones(len(others), bool)
+        for count in np.unique(self.count[others]):
+            at = np.flatnonzero(self.count[others] == count)
+            own, their = self.parts[x][None], np.stack([self.parts[i] for i in others[at]])
+            full = (own == 255).any() | (their == 255).any(1)
+            parts = min(own.shape[1], count)
+            own, their = (v.reshape(len(v), parts, -1).sum(2, dtype=np.int64) for v in (own, their))
+            fits[at] = full | (np.minimum(own, their).sum(1) >= need[at])
+        return fits
+
+
 def _candidates(percent: int):
     """A spanning forest of the pairs that the filters leave, per n-gram."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links: set[tuple[int, int]] = set()
         for run in runs(batches, ["gram"], 2):
-            nodes, first = np.unique(run["node"], return_index=True)
-            if len(nodes) < 2:
+            size = run["place"] >> 32
+            if len(size) == 2 and size.min() * 100 < percent * size.max():
                 continue
-            size, position = run["place"][first] >> 32, run["place"][first] & 0xFFFFFFFF
-            parts = np.stack([run["parts_a"][first], run["parts_b"][first]], 1).view(np.uint16).astype(np.int64)
+            nodes, first = np.unique(run["node"], return_index=True)
+            size, position = size[first], run["place"][first] & 0xFFFFFFFF
+            overlap = _Overlap(run["parts"][first])
             left = np.arange(len(nodes))
             while len(left) > 1:
                 todo, left = [left[0]], left[1:]
@@ -123,9 +150,9 @@ def _candidates(percent: int):
                     x = todo.pop()
                     need = -(-percent * (size[x] + size[left]) // (100 + percent))
                     at_most = np.minimum(position[x], position[left]) + np.minimum(size[x] - position[x], size[left] - position[left])
-                    shared = np.minimum(parts[x], parts[left])
                     fits = (np.minimum(size[x], size[left]) * 100 >= percent * np.maximum(size[x], size[left])) & (at_most >= need)
-                    fits &= (shared.sum(1) >= need) | (shared == 65535).any(1)
+                    if fits.any():
+                        fits[fits] = overlap.reaches(x, left[fits], need[fits])
                     links.update((int(nodes[x]), int(nodes[y])) for y in left[fits])
                     todo.extend(left[fits])
                     left = left[~fits]
@@ -211,7 +238,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ranks = spark.sparkContext.broadcast(bits)
     profiles = profiles.where("slab is null").select("id", "n_shingles", "node")
 
-    prefixes = texts.select("text").mapInArrow(_prefixes(n, percent, ranks), "gram long, node long, place long, parts_a long, parts_b long")
+    prefixes = texts.select("text").mapInArrow(_prefixes(n, percent, ranks), "gram long, node long, place long, parts binary")
     families = connected_components(sorted_runs(prefixes, ["gram"]).mapInArrow(_candidates(percent), "a long, b long"))
     members = (profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
                .join(families.withColumnRenamed("component", "family"), "node"))
