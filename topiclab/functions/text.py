@@ -36,8 +36,9 @@ cloudpickle.register_pickle_by_value(porter)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Word token: runs of letters/marks joined by a single ' ’ . or :, runs of
-#: digits joined by . , ; ' ’, or underscores, concatenated.
-TOKEN_PATTERN = r"(?:[\p{L}\p{M}]+(?:['’.:][\p{L}\p{M}]+)*|\p{Nd}+(?:[.,;'’]\p{Nd}+)*|_+)+"
+#: digits joined by . , ; ' ’, or underscores, concatenated.  The quantifiers
+#: are possessive, so that the matcher needs no stack for very long tokens.
+TOKEN_PATTERN = r"(?:[\p{L}\p{M}]++(?:['’.:][\p{L}\p{M}]++)*+|\p{Nd}++(?:[.,;'’]\p{Nd}++)*+|_++)++"
 
 #: The 33 English stop words removed after lowercasing.
 STOP_WORDS = (
@@ -114,7 +115,7 @@ def word_count(body: Column | str) -> Column:
     space are counted, a leading empty piece included.
     """
     b = F.coalesce(_str(body), F.lit(""))
-    trimmed = F.regexp_replace(b, _WS + "+$", "")
+    trimmed = F.regexp_replace(b, _WS + r"+\z", "")
     return (
         F.when(b == "", F.lit(1))
         .when(trimmed == "", F.lit(0))

@@ -289,7 +289,13 @@ def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
 
 
 def representative_classes(classes: DataFrame) -> DataFrame:
-    """Classes that can win for a text sharing no term with them."""
+    """Classes that can win for a text sharing no term with them.
+
+    Classes equal in size and normaliser score the same, so only the smallest
+    label of each such group is looked at.  All classes without a term, such
+    as pages that clean to nothing, come down to one per size.
+    """
+    classes = classes.groupBy("n_docs", "log_norm").agg(F.min("label").alias("label"), F.first("log_prior").alias("log_prior"))
     by_n = classes.groupBy("n_docs").agg(F.min("log_norm").alias("min_norm"), F.min("label").alias("min_label"))
     return classes.join(by_n, "n_docs").where(
         (F.col("log_norm") <= F.col("min_norm") + 1e-9) | (F.col("label") == F.col("min_label"))

@@ -411,7 +411,7 @@ def term_docs_upsert(spark, data_dir, path: str | None = None, n_batches: int =
     tokenized = docs.select("doc_id", "labels", analyze("body").alias("terms"), "article_ts", "body")
     tokenized = materialize(tokenized, "newswire-upsert-input")
     for b in range(n_batches):
-        batch = tokenized.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)) == b)
+        batch = tokenized.where(F.pmod(F.xxhash64("doc_id", "article_ts"), F.lit(n_batches)) == b)
         store.upsert_latest(batch, path)
     return store.read_upsert_store(spark, path)
 

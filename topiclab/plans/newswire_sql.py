@@ -9,9 +9,12 @@ again as a chain of SQL steps over the distinct tokens.
 
 from __future__ import annotations
 
-from topiclab.functions.text import STOP_WORDS, TOKEN_PATTERN
+from topiclab.functions.text import STOP_WORDS, TOKEN_PATTERN as _POSSESSIVE_PATTERN
 from topiclab.operators.labels import DEFAULT_TOPICS
 
+#: DuckDB's matcher knows no possessive quantifiers and needs none.
+TOKEN_PATTERN = _POSSESSIVE_PATTERN.replace("++", "+").replace("*+", "*")
+
 
 def _quote(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"

@@ -25,20 +25,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables that cut lineage are written below it, so they
-    survive the loss of any executor.  The setting should name storage every
-    node can reach.  When it is unset, a folder inside the session's
-    warehouse directory (where the cluster keeps its tables) is used and
-    set as the checkpoint directory, with a warning.
+    survive the loss of any executor.  The setting must name storage that
+    every node can reach.  The path is the setting itself, without the
+    folder that Spark adds for each application, so a later application finds
+    what this one stored.  A local session without the setting uses a folder
+    in its warehouse directory; on a cluster that is an error.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if not path:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            path = f"{warehouse.rstrip('/')}/_topiclab_checkpoints"
-            log.warning("spark.checkpoint.dir is not set; using %s", path)
-        spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext.getCheckpointDir()
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_topiclab_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; using %s", path)
     return path.rstrip("/")
 
 

@@ -19,7 +19,7 @@ def empty_labels() -> Column:
 
 
 # Characters U+0000..U+0020 at either end of a body are removed.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Numeric references to control characters other than tab, newline and
 # carriage return (decimal 0-8, 11, 12, 14-31, or the same in hex), which
