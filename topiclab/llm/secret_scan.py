@@ -23,8 +23,8 @@ BASE_KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}+", 0, 24),
 )
-#: Strings long enough to be judged by the models.
-_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Strings long enough to be judged by the models.  Plain numbers and ruled lines have no letter.
+_STRING = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 _WORD = r"(?<![A-Za-z0-9])[A-Za-z]{8,}+"
 _LETTERS = 128
 _SPAN = "struct<start:int,end:int,rank:int,kind:string>"
