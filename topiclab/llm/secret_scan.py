@@ -10,6 +10,7 @@ runs inside Spark's own engine.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +35,14 @@ def labelled_strings(texts: DataFrame, text_col: str = "text", samples: int = 20
     """Strings to train on: (sample, random).
 
     Ordinary ones are ``samples`` different words of eight letters or more,
-    picked from the whole corpus by hash.  Each also gives a random one, a
-    SHA-256 digest in hexadecimal or base64.
+    picked from the whole corpus by hash, as they are and in upper case.  Each
+    also gives a random one, a SHA-256 digest in hexadecimal or base64.
     """
     words = (texts.select(F.explode(F.regexp_extract_all(F.col(text_col).cast("string"), F.lit(_WORD), F.lit(0))).alias("sample"))
              .distinct().orderBy(F.xxhash64("sample"), "sample").limit(samples))
     digest = F.sha2("sample", 256)
     random = F.when(F.pmod(F.xxhash64("sample"), F.lit(3)) == 0, digest).otherwise(F.translate(F.base64(F.unhex(digest)), "=\r\n", ""))
-    return words.select(F.explode(F.array(F.struct("sample", F.lit(False).alias("random")), F.struct(random.alias("sample"), F.lit(True).alias("random")))).alias("s")).select("s.*")
+    return words.select(F.explode(F.array(F.struct("sample", F.lit(False).alias("random")), F.struct(F.upper("sample").alias("sample"), F.lit(False).alias("random")), F.struct(random.alias("sample"), F.lit(True).alias("random")))).alias("s")).select("s.*")
 
 
 def train(samples: DataFrame) -> Column:
@@ -56,16 +57,18 @@ def train(samples: DataFrame) -> Column:
     counts = (pairs.select("random", F.ascii("pair").alias("a"), F.ascii(F.substr("pair", F.lit(2))).alias("b"))
               .where((F.col("a") < _LETTERS) & (F.col("b") < _LETTERS)).groupBy("a", "b")
               .agg(F.count_if("random").alias("r"), F.count_if(~F.col("random")).alias("o")).collect())  # at most 128 x 128 rows
-    totals = {}
-    for row in counts:
-        r, o = totals.get(row.a, (0, 0))
-        totals[row.a] = r + row.r, o + row.o
-    found = {(row.a, row.b): (row.r, row.o) for row in counts}
-
-    def ratio(a: int, b: int) -> float:
-        (r, o), (all_r, all_o) = found.get((a, b), (0, 0)), totals.get(a, (0, 0))
-        return math.log((r + 0.5) / (all_r + 32)) - math.log((o + 0.5) / (all_o + 32))
-    table = ",".join(f"{ratio(a, b):.4f}" for a in range(_LETTERS) for b in range(_LETTERS))
+    pair = {"r": {(row.a, row.b): row.r for row in counts}, "o": {(row.a, row.b): row.o for row in counts}}
+
+    def log_chance(kind: str) -> dict[tuple[int, int], float]:
+        """Chance of b after a; where a is rare, b's overall share decides."""
+        before, after = Counter(), Counter()
+        for (a, b), n in pair[kind].items():
+            before[a] += n
+            after[b] += n
+        share = [(after[b] + 0.5) / (after.total() + 64) for b in range(_LETTERS)]
+        return {(a, b): math.log((pair[kind].get((a, b), 0) + 8 * share[b]) / (before[a] + 8)) for a in range(_LETTERS) for b in range(_LETTERS)}
+    random, ordinary = log_chance("r"), log_chance("o")
+    table = ",".join(f"{random[a, b] - ordinary[a, b]:.4f}" for a in range(_LETTERS) for b in range(_LETTERS))
     return F.split(F.lit(table), ",").cast("array<double>")
 
 
