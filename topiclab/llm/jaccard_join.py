@@ -11,7 +11,8 @@ passage that thousands of texts share stays out of them.
    one node from here on.
 2. A second scan emits the prefixes.  Rows of one n-gram meet in a task, where
    length, position and suffix filters leave the pairs that may be linked.
-   Only a spanning forest of those pairs is passed on, never all pairs.
+   Only a spanning forest of those pairs is passed on, never all pairs.  The
+   families that it makes are sifted once more by a finer suffix filter.
 3. The candidates' families get their full sets once.  Each family is searched
    breadth first: texts already reached are not compared again, so a group of
    thousands of near copies takes few comparisons.
@@ -38,6 +39,8 @@ _SLABS = 16
 #: The suffix filter deals a set to parts of about this many n-grams, by hash.  Large
 #: sets need more parts, or chance differences between parts no longer show.
 _PART_GRAMS = 64
+#: Smaller parts, kept once per text, sift the families before their full sets are sent.
+_FINE_PART_GRAMS = 12
 #: N-grams of one family that a task holds, about 8 bytes each and some working space.
 FAMILY_GRAMS = 2_000_000
 
@@ -46,9 +49,9 @@ def _signature(grams: np.ndarray) -> int:
     return int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
-def _parts(grams: np.ndarray) -> bytes:
+def _parts(grams: np.ndarray, part_grams: int) -> bytes:
     """Sizes of the parts of a set, up to 255, their number a power of two from 8 on."""
-    bits = max(3, (len(grams) // _PART_GRAMS).bit_length())
+    bits = max(3, (len(grams) // part_grams).bit_length())
     return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
@@ -56,22 +59,23 @@ def _profiles(n: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            sizes, signatures = [], []
+            sizes, signatures, parts = [], [], []
             for grams in shingle_sets(batch.column("text"), n):
                 sizes.append(len(grams))
                 signatures.append(_signature(grams) if len(grams) else None)
+                parts.append(_parts(grams, _FINE_PART_GRAMS))
                 if len(grams):
                     np.add.at(counts, (grams & np.uint64(BUCKETS - 1)).astype(np.int64), 1)
             rows = len(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
-                ["id", "n_shingles", "node", "slab", "counts"])
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(parts, pa.binary()), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
+                ["id", "n_shingles", "node", "parts", "slab", "counts"])
             id_type = batch.column("id").type
         if counts.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(_SLABS, id_type), pa.nulls(_SLABS, pa.int64()), pa.nulls(_SLABS, pa.int64()), pa.array(range(_SLABS), pa.int32()),
+                [pa.nulls(_SLABS, id_type), pa.nulls(_SLABS, pa.int64()), pa.nulls(_SLABS, pa.int64()), pa.nulls(_SLABS, pa.binary()), pa.array(range(_SLABS), pa.int32()),
                  pa.array([part.tobytes() for part in np.split(counts, _SLABS)], pa.binary())],
-                ["id", "n_shingles", "node", "slab", "counts"])
+                ["id", "n_shingles", "node", "parts", "slab", "counts"])
     return scan
 
 
@@ -99,7 +103,7 @@ def _prefixes(n: int, percent: int, ranks):
                 prefixes.append(order[:size + (-percent * size) // 100 + 1])
                 nodes.append(node)
                 sizes.append(size)
-                parts.append(_parts(grams))
+                parts.append(_parts(grams, _PART_GRAMS))
             if not nodes:
                 continue
             lengths = np.array([len(p) for p in prefixes])
@@ -132,11 +136,11 @@ class _Overlap:
         return fits
 
 
-def _candidates(percent: int):
-    """A spanning forest of the pairs that the filters leave, per n-gram."""
+def _candidates(percent: int, keys: list[str]):
+    """A spanning forest of the pairs that the filters leave, per group of equal keys."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links: set[tuple[int, int]] = set()
-        for run in runs(batches, ["gram"], 2):
+        for run in runs(batches, keys, 2):
             size = run["place"] >> 32
             if len(size) == 2 and size.min() * 100 < percent * size.max():
                 continue
@@ -230,22 +234,26 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    profiles = materialize(texts.mapInArrow(_profiles(n), f"id {id_type}, n_shingles long, node long, slab int, counts binary"), "shingle-profiles")
+    profiles = materialize(texts.mapInArrow(_profiles(n), f"id {id_type}, n_shingles long, node long, parts binary, slab int, counts binary"), "shingle-profiles")
     counts = np.zeros((_SLABS, BUCKETS // _SLABS), np.int64)
     for row in profiles.where("slab is not null").select("slab", "counts").repartition("slab").mapInArrow(_add_counts, "slab int, counts binary").collect():
         counts[row.slab] = np.frombuffer(row.counts, np.int64)
     bits = np.minimum(counts.reshape(-1), (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
     ranks = spark.sparkContext.broadcast(bits)
-    profiles = profiles.where("slab is null").select("id", "n_shingles", "node")
+    profiles = profiles.where("slab is null").select("id", "n_shingles", "node", "parts")
 
     prefixes = texts.select("text").mapInArrow(_prefixes(n, percent, ranks), "gram long, node long, place long, parts binary")
-    families = connected_components(sorted_runs(prefixes, ["gram"]).mapInArrow(_candidates(percent), "a long, b long"))
-    members = (profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
-               .join(families.withColumnRenamed("component", "family"), "node"))
-    cells = split_large(members, ["family"], "node", "n_shingles", FAMILY_GRAMS)
+    families = connected_components(sorted_runs(prefixes, ["gram"]).mapInArrow(_candidates(percent, ["gram"]), "a long, b long"))
+    nodes = profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"))
+    members = materialize(nodes.join(families.withColumnRenamed("component", "family"), "node"), "shingle-families")
+    within = ["family", "cell"]
+    sifted = sorted_runs(split_large(members, ["family"], "node", "n_shingles", FAMILY_GRAMS * _FINE_PART_GRAMS)
+                         .select(*within, "node", F.shiftleft("n_shingles", 32).alias("place"), "parts"), within)
+    families = connected_components(sifted.mapInArrow(_candidates(percent, within), "a long, b long")).withColumnRenamed("component", "family")
+    cells = split_large(members.select("node", "id", "n_shingles").join(families, "node"), ["family"], "node", "n_shingles", FAMILY_GRAMS)
     sets = texts.join(cells, "id").select("family", "cell", "node", "text").mapInArrow(_family_sets(n), "family long, cell long, node long, grams binary")
     links = sorted_runs(sets, ["family", "cell"]).mapInArrow(_verified(percent), "a long, b long")
-    classes = profiles.join(connected_components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
+    classes = profiles.drop("parts").join(connected_components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
     classes = materialize(classes.select("id", "n_shingles", "class"), "shingle-classes")
     first = classes.where("class is not null").groupBy("class").agg(F.min("id").alias("component_id"))
     return classes.join(first, "class", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
