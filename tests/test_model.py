@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from topiclab.operators import bayes
 from topiclab.operators import features as feat
+from tests_support import ranked_by_hand
 
 # Hand-sized corpus with weights worked out by hand: rare sits on the df = 3
 # boundary (pruned, but still counted in V), doc 7 has no term, doc 8 no label.
@@ -97,14 +98,22 @@ def test_predictions(spark, model):
         assert got[i].score == pytest.approx(score, abs=1e-6)
 
 
-def test_pruned_scorer_equals_inline(spark, model, monkeypatch):
-    inline = {r.qid: (r.label, r.score) for r in bayes.best_labels(model, _texts(spark), ["qid"]).collect()}
-    monkeypatch.setattr(bayes, "INLINE_CLASS_LIMIT", 0)
-    pruned = {r.qid: (r.label, r.score) for r in bayes.best_labels(model, _texts(spark), ["qid"]).collect()}
-    assert pruned.keys() == inline.keys()
-    for k in inline:
-        assert pruned[k][0] == inline[k][0]
-        assert pruned[k][1] == pytest.approx(inline[k][1])
+def test_many_pages_without_terms(spark):
+    # 12,000 classes without a kept term, some larger than others, beside a few with terms.
+    labels = "row_key struct<src:bigint,pos:bigint>, doc_key string, doc_id string, labels array<string>, terms array<string>"
+    pages = [(f"page{i:05d}", []) for i in range(12_000)] + [("page00007", []), ("page00003", [])]
+    pages += [(f"farm{i}", ["wheat", "price"] + ["cow"] * i) for i in range(6)] + [(f"well{i}", ["oil", "price"] * (i + 1)) for i in range(6)]
+    docs = spark.createDataFrame([((0, i), str(i), str(i), [label], terms) for i, (label, terms) in enumerate(pages)], labels)
+    model = bayes.fit(docs)
+    texts = spark.createDataFrame([(0, ["oil"]), (1, ["wheat", "cow"]), (2, ["price"]), (3, []), (4, ["unknown"])], "qid int, terms array<string>")
+    want = ranked_by_hand(model, bayes.text_weights(model, texts, ["qid"]), ["qid"], 4)
+    top = {(r.qid, r.position): (r.label, r.score) for r in bayes.top_k_labels(model, texts, ["qid"], 4).collect()}
+    assert len(want) == 3 and len(top) == 20
+    for (qid,), ranked in want.items():
+        assert [top[qid, i] for i in range(1, 5)] == [(label, pytest.approx(score, abs=1e-9)) for label, score in ranked]
+    for qid in (3, 4):
+        assert [top[qid, i][0] for i in range(1, 5)] == ["page00003", "page00007", "farm0", "farm1"]
+    assert {r.qid: r.label for r in bayes.best_labels(model, texts, ["qid"]).collect()} == {qid: top[qid, 1][0] for qid in range(5)}
 
 
 def test_top_k_and_probabilities(spark, model):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from topiclab.functions.text import analyze, word_count
 from topiclab.operators import bayes
 from topiclab.plans import newswire, wiki
-from tests_support import analyse_python, word_count_python
+from tests_support import analyse_python, ranked_by_hand, word_count_python
 
 # Alphabet mixing the characters the analyser treats specially.
 ALPHABET = "abcXYZéÜñß' ’.:,;_-0129 \t\n ́ıİ"
@@ -23,36 +23,19 @@ def test_analyzer_matches_python(spark, texts):
         assert got[i][1] == word_count_python(t), repr(t)
 
 
-def test_pruned_scoring_on_title_classes(spark, small_dir, monkeypatch):
-    model = wiki.wiki_page_model(spark, small_dir)
+@pytest.mark.parametrize("job", [wiki.wiki_page_model, newswire.newswire_model])
+def test_scorer_equals_scoring_every_class(spark, small_dir, job):
+    model = job(spark, small_dir)
     texts = newswire.query_texts(spark, small_dir)
-    monkeypatch.setattr(bayes, "INLINE_CLASS_LIMIT", 10_000)
-    full = {r.query_id: (r.label, r.score) for r in
-            bayes.best_labels(model, texts, ["query_id"], distinct_keys=True).collect()}
-    monkeypatch.setattr(bayes, "INLINE_CLASS_LIMIT", 0)
-    pruned = {r.query_id: (r.label, r.score) for r in
-              bayes.best_labels(model, texts, ["query_id"], distinct_keys=True).collect()}
-    assert full.keys() == pruned.keys()
-    for k in full:
-        assert pruned[k][0] == full[k][0]
-        assert pruned[k][1] == pytest.approx(full[k][1], rel=1e-12, abs=1e-9)
-
-
-def test_all_many_class_scorers_agree(spark, small_dir, monkeypatch):
-    # Inline (every class), sharing-plus-representatives and max-score pruning
-    # must give the same label and score for every text.
-    model = newswire.newswire_model(spark, small_dir)
-    texts = newswire.query_texts(spark, small_dir)
-    full = {r.query_id: (r.label, r.score) for r in
-            bayes.best_labels(model, texts, ["query_id"], distinct_keys=True).collect()}
-    classes = model.class_table()
-    for scorer in (bayes._best_labels_pruned, bayes._best_labels_maxscore):
-        got = {r.query_id: (r.label, r.score) for r in
-               scorer(model, texts, ["query_id"], True, classes).collect()}
-        assert got.keys() == full.keys()
-        for k in full:
-            assert got[k][0] == full[k][0]
-            assert got[k][1] == pytest.approx(full[k][1], rel=1e-12, abs=1e-9)
+    weights = bayes.text_weights(model, texts, ["query_id"])
+    want = ranked_by_hand(model, weights, ["query_id"], 3)
+    best = {(r.query_id,): r for r in bayes.best_labels(model, texts, ["query_id"], distinct_keys=True).collect()}
+    assert len(best) == texts.select("query_id").distinct().count() and want.keys() <= best.keys()
+    top = {((r.query_id,), r.position): r for r in bayes.top_k_labels(model, texts, ["query_id"], 3, distinct_keys=True).collect()}
+    for key, ranked in want.items():
+        assert (best[key].label, best[key].score) == (ranked[0][0], pytest.approx(ranked[0][1], rel=1e-12, abs=1e-9))
+        for i, (label, score) in enumerate(ranked, 1):
+            assert (top[key, i].label, top[key, i].score) == (label, pytest.approx(score, rel=1e-12, abs=1e-9))
 
 
 @settings(max_examples=3, deadline=None)

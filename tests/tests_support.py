@@ -1,5 +1,8 @@
 """Plain-Python versions of the analyser rules, for cross-checks."""
 
+import math
+from collections import defaultdict
+
 import regex
 
 from topiclab.functions.porter import stem
@@ -34,3 +37,20 @@ def word_count_python(text):
     if trimmed == "":
         return 0
     return len(regex.split(_WS + "+", trimmed))
+
+
+def ranked_by_hand(model, weights, keys, k):
+    """The k best (label, score) per text with kept terms, every class scored in plain Python."""
+    terms = defaultdict(dict)
+    for r in model.class_terms.collect():
+        terms[r.label][r.term] = r.s
+    classes = model.class_table().collect()
+    texts = defaultdict(list)
+    for r in weights.collect():
+        texts[tuple(r[key] for key in keys)].append((r.term, r.x))
+    out = {}
+    for key, pairs in texts.items():
+        scores = [(c.label, c.log_prior + math.fsum(x * (math.log(terms[c.label].get(t, 0.0) + model.smoothing) - c.log_norm) for t, x in pairs))
+                  for c in classes]
+        out[key] = sorted(scores, key=lambda s: (-round(s[1], 9), s[0]))[:k]
+    return out

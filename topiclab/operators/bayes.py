@@ -34,25 +34,8 @@ from topiclab.session import materialize
 
 DEFAULT_SMOOTHING = 1.0
 
-#: Up to this many classes, every class is scored inside each text's row
-#: from a literal array; beyond it only classes sharing a term with the text
-#: plus a small set of representatives are scored (see best_labels).
-INLINE_CLASS_LIMIT = 64
-
-#: Hard bound for the literal arrays built from class tables.
-MAX_LITERAL_CLASSES = 10_000
-
-#: Max-score pruning for many classes: per text, the classes sharing its
-#: PROBE_TERMS rarest terms (found in at most PROBE_CLASS_CAP classes) are
-#: scored first to get a lower bound on the winning score.
-PROBE_TERMS = 3
-PROBE_CLASS_CAP = 100
-#: Up to this many classes the plain sharing scorer is used (each text meets
-#: at most this many classes); above it, max-score pruning.
-MAXSCORE_CLASS_THRESHOLD = 5_000
-#: Safety margin on score bounds, far above summation error and the 1e-9
-#: rounding used for ties.
-BOUND_MARGIN = 1e-6
+#: A term's heaviest classes, scored first for every text that holds the term.
+HEAVY_CLASSES = 3
 
 
 @dataclass(frozen=True)
@@ -213,21 +196,10 @@ def _ranked(score: Column, label: Column) -> Column:
                     F.negative(score).alias("neg"))
 
 
-def _collect_classes(model: TopicModel, classes: DataFrame, limit: int) -> list:
-    rows = classes.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} classes to inline; use the pruned scorer")
-    return rows
-
-
-def _class_literal(model: TopicModel, rows) -> Column:
-    shift = math.log(model.smoothing)
-    return F.array(*[
-        F.struct(F.lit(r["label"]).alias("label"),
-                 F.lit(float(r["log_prior"])).alias("lp"),
-                 F.lit(float(r["log_norm"]) - shift).alias("ln"))
-        for r in rows
-    ])
+def _class_array(model: TopicModel, classes: DataFrame) -> Column:
+    """All rows of ``classes`` as one array, read by a subquery when the plan runs."""
+    row = F.struct("label", F.col("log_prior").alias("lp"), (F.col("log_norm") - math.log(model.smoothing)).alias("ln"))
+    return classes.agg(F.collect_list(row)).scalar()
 
 
 def _per_text(model: TopicModel, texts: DataFrame, keys: Sequence[str],
@@ -257,138 +229,103 @@ def _inline_scores(cls: Column, mass: Column, bonus_map: Column) -> Column:
     return F.transform(cls, one)
 
 
-def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
-                distinct_keys: bool = False, persist: bool = True,
-                weights: DataFrame | None = None) -> DataFrame:
-    """``keys..., label, score``: the winning class of every text.
+def representative_classes(classes: DataFrame, k: int = 1) -> DataFrame:
+    """Classes that can be among the ``k`` best for a text sharing no term with them.
 
-    ``texts`` carries ``keys`` and ``terms``.  Texts with no kept term get
-    the class with the largest prior.  With few classes every class is
-    scored in the text's row.  With more, candidates are the classes sharing
-    a term with the text plus, for each distinct class size ``n``, the
-    classes with the smallest ``log_norm`` (within 1e-9) and the smallest
-    label: shared terms only add to a score, and the rest of a score depends
-    on ``n`` and ``log_norm`` alone, so no other class can win.  With very
-    many classes, max-score pruning also skips sharing classes that cannot
-    reach a score another class already reaches.  All paths are exact.
-
-    ``weights`` may pass the texts' :func:`text_weights` when they are
-    already computed (they depend on the idf, not on the smoothing).
+    Without shared terms a score depends on the class size and ``log_norm``
+    alone, and falls with ``log_norm``.  So for each size the classes within
+    1e-9 of the k-th smallest ``log_norm`` are enough (a text with kept terms
+    has a mass of 1 at least, so others score visibly less), and of equal
+    classes the k smallest labels.  For texts without kept terms, all classes
+    of a size are equal, and its k smallest labels count.  Sizes add up to the
+    number of examples M, so there are fewer than sqrt(2 M) of them.
     """
-    keys = list(keys)
-    classes = model.class_table()
-    if model.n_classes <= INLINE_CLASS_LIMIT:
-        rows = _collect_classes(model, classes, INLINE_CLASS_LIMIT)
-        per = _per_text(model, texts, keys, distinct_keys, persist, weights)
-        best = F.array_min(_inline_scores(_class_literal(model, rows), F.col("mass"), F.col("bonus_map")))
-        return per.select(*keys, best.alias("b")).select(
-            *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
-    if model.n_classes <= MAXSCORE_CLASS_THRESHOLD:
-        return _best_labels_pruned(model, texts, keys, distinct_keys, classes, persist, weights)
-    return _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist, weights)
-
-
-def representative_classes(classes: DataFrame) -> DataFrame:
-    """Classes that can win for a text sharing no term with them.
-
-    Classes equal in size and normaliser score the same, so only the smallest
-    label of each such group is looked at.  All classes without a term, such
-    as pages that clean to nothing, come down to one per size.
+    def first(df: DataFrame, by: list, order: list) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return df.withColumn("place", place).where(F.col("place") <= k).drop("place")
+    classes = classes.select("label", "n_docs", "log_prior", "log_norm")
+    norms = first(classes, ["n_docs"], ["log_norm", "label"]).groupBy("n_docs").agg(F.max("log_norm").alias("limit"))
+    light = classes.join(norms, "n_docs").where(F.col("log_norm") <= F.col("limit") + 1e-9).drop("limit")
+    return first(light, ["n_docs", "log_norm"], ["label"]).unionByName(first(classes, ["n_docs"], ["label"])).distinct()
+
+
+def _ranked_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str], k: int, distinct_keys: bool,
+                   persist: bool = True, weights: DataFrame | None = None) -> DataFrame:
+    """``keys..., best``: the ``k`` best classes of every text as rank structs, best first.
+
+    A class scores its base, which needs no shared term, plus ``x * w >= 0``
+    for each shared term; a term adds at most ``u = x * max w``.  First the
+    heaviest classes of each of a text's terms give a score that k classes
+    reach.  Terms whose summed ``u`` can't lift even the best base to that
+    score are left out of the join with the classes.  Classes met by the other
+    terms are dropped if all the terms left out couldn't lift them either, and
+    only the rest are scored in full.  No dropped class can be among the best.
     """
-    classes = classes.groupBy("n_docs", "log_norm").agg(F.min("label").alias("label"), F.first("log_prior").alias("log_prior"))
-    by_n = classes.groupBy("n_docs").agg(F.min("log_norm").alias("min_norm"), F.min("label").alias("min_label"))
-    return classes.join(by_n, "n_docs").where(
-        (F.col("log_norm") <= F.col("min_norm") + 1e-9) | (F.col("label") == F.col("min_label"))
-    ).select("label", "n_docs", "log_prior", "log_norm")
-
-
-def _best_labels_pruned(model, texts, keys, distinct_keys, classes, persist: bool = True,
-                        weights: DataFrame | None = None) -> DataFrame:
-    """Best class per text among classes sharing a term, plus representatives."""
-    lam_shift = math.log(model.smoothing)
+    keys = list(keys)
     if weights is None:
         weights = text_weights(model, texts, keys, persist)
-    mass = _mass(weights, keys)
-    sharing = _bonus(model, weights, keys).join(classes, "label").join(mass, keys).select(
-        *keys,
-        _ranked(F.col("log_prior") - F.col("mass") * (F.col("log_norm") - lam_shift) + F.col("bonus"),
-                F.col("label")).alias("b"))
-    best_sharing = sharing.groupBy(*keys).agg(F.min("b").alias("shared"))
+    classes = model.class_table().select("label", "n_docs", "log_prior", "log_norm")
+    base = F.col("log_prior") - F.col("mass") * (F.col("log_norm") - math.log(model.smoothing))
+    w = model.class_terms.select("label", "term", F.log1p(F.col("s") / model.smoothing).alias("w"))
+    gain = F.sum(F.col("x") * F.col("w"))
 
-    reps = _collect_classes(model, representative_classes(classes), MAX_LITERAL_CLASSES)
-    base = texts.select(*keys)
-    if distinct_keys:
-        base = base.distinct()
-    per = base.join(mass, keys, "left").join(best_sharing, keys, "left")
-    m = F.coalesce(F.col("mass"), F.lit(0.0))
+    representatives = _class_array(model, representative_classes(classes, k))
     no_bonus = F.create_map().cast("map<string,double>")
-    best_base = F.array_min(_inline_scores(_class_literal(model, reps), m, no_bonus))
-    best = F.when(F.col("shared").isNull(), best_base).otherwise(F.least(best_base, F.col("shared")))
-    return per.select(*keys, best.alias("b")).select(
-        *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
 
+    def with_base(df: DataFrame) -> DataFrame:
+        scores = _inline_scores(F.col("classes"), F.col("mass"), no_bonus)
+        return df.withColumn("classes", representatives).withColumn("plain", F.slice(F.sort_array(scores), 1, k)).drop("classes")
 
-def _best_labels_maxscore(model, texts, keys, distinct_keys, classes, persist: bool = True,
-                          weights: DataFrame | None = None) -> DataFrame:
-    """Exact best class per text, joining only classes that can still win.
-
-    Every class score is ``base(c) + bonus(c)`` where the bonus sums
-    ``x(t) * w(c,t) >= 0`` over shared terms and is at most
-    ``u(t) = x(t) * max_c w(c,t)`` per term.  ``BB`` is the best base score
-    over all classes (from the per-size representatives) and ``L`` a score
-    some class really reaches (the best of a few probed classes that share
-    the text's rarest terms).  Terms are taken in ascending ``u`` while
-    their running sum stays below ``L - BB - margin``: a class sharing only
-    those terms scores below ``L`` and cannot win.  Only classes sharing
-    one of the remaining, essential terms are scored in full, so very
-    common terms no longer pair every text with every class.
-    """
-    keys = list(keys)
-    lam = model.smoothing
-    shift = math.log(lam)
-    if weights is None:
-        weights = text_weights(model, texts, keys, persist)
-    w = model.class_terms.select("label", "term", F.log1p(F.col("s") / lam).alias("w"))
-    bounds = w.groupBy("term").agg(F.max("w").alias("wmax"), F.count("*").alias("ncls"))
-    mass = _mass(weights, keys)
-    cls = classes.select("label", "log_prior", (F.col("log_norm") - shift).alias("lnorm"))
+    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("w"), "label"))
+    heavy = (w.withColumn("place", place).where(F.col("place") <= HEAVY_CLASSES)
+             .groupBy("term").agg(F.max("w").alias("most"), F.collect_list(F.struct("label", "w")).alias("heavy")))
+    bounded = weights.select(*keys, "term", "x", "mass").join(heavy, "term").withColumn("u", F.col("x") * F.col("most"))
 
-    def full_scores(pairs: DataFrame) -> DataFrame:
-        shared = pairs.join(weights.select(*keys, "term", "x"), keys).join(w, ["label", "term"])
-        bonus = shared.groupBy(*keys, "label").agg(F.sum(F.col("x") * F.col("w")).alias("bonus"))
-        scored = bonus.join(cls, "label").join(mass, keys)
-        return scored.select(*keys, _ranked(
-            F.col("log_prior") - F.col("mass") * F.col("lnorm") + F.col("bonus"), F.col("label")).alias("b"))
+    tried = (bounded.select(*keys, "mass", "x", F.inline("heavy")).groupBy(*keys, "label").agg(F.max("mass").alias("mass"), gain.alias("part"))
+             .join(classes, "label").groupBy(*keys, "mass").agg(F.sort_array(F.collect_list(base + F.col("part")), asc=False).alias("tried")))
+    top = F.negative(F.get("plain", F.lit(0))["neg"])
+    lowest = F.lit(float("-inf"))
+    reached = F.greatest(F.coalesce(F.get("tried", F.lit(k - 1)), lowest), F.coalesce(F.negative(F.get("plain", F.lit(k - 1))["neg"]), lowest))
+    # Far above the error of summing doubles and the rounding used for ties.
+    slack = 1e-8 + 1e-11 * (F.abs(top) + F.col("mass"))
+    floors = with_base(tried).select(*keys, (reached - slack).alias("floor"), top.alias("top"))
 
-    reps = _collect_classes(model, representative_classes(classes), MAX_LITERAL_CLASSES)
-    base = texts.select(*keys)
+    weakest_first = Window.partitionBy(*keys).orderBy("u", "term").rowsBetween(Window.unboundedPreceding, 0)
+    terms = (bounded.drop("heavy", "most").join(floors, keys).withColumn("sum_u", F.sum("u").over(weakest_first))
+             .withColumn("skipped", F.col("top") + F.col("sum_u") < F.col("floor"))
+             .withColumn("rest", F.coalesce(F.max(F.when(F.col("skipped"), F.col("sum_u"))).over(Window.partitionBy(*keys)), F.lit(0.0))))
+    met = (terms.where(~F.col("skipped")).join(w, "term")
+           .groupBy(*keys, "label").agg(gain.alias("bonus"), *[F.max(c).alias(c) for c in ("mass", "floor", "rest")])
+           .join(classes, "label").withColumn("score", base + F.col("bonus")).where(F.col("score") + F.col("rest") >= F.col("floor")))
+    more = (met.where("rest > 0").select(*keys, "label").join(terms.where("skipped").select(*keys, "term", "x"), keys)
+            .join(w, ["term", "label"]).groupBy(*keys, "label").agg(gain.alias("more")))
+    found = met.join(more, [*keys, "label"], "left").select(*keys, _ranked(F.col("score") + F.coalesce("more", F.lit(0.0)), F.col("label")).alias("b"))
+    order = F.row_number().over(Window.partitionBy(*keys).orderBy("b"))
+    found = found.withColumn("place", order).where(F.col("place") <= k).groupBy(*keys).agg(F.collect_list("b").alias("found"))
+
+    rows = texts.select(*keys)
     if distinct_keys:
-        base = base.distinct()
-    no_bonus = F.create_map().cast("map<string,double>")
-    per = base.join(mass, keys, "left").withColumn("mass", F.coalesce("mass", F.lit(0.0)))
-    per = per.withColumn("best_base", F.array_min(_inline_scores(_class_literal(model, reps), F.col("mass"),
-                                                                 no_bonus)))
-
-    tw = weights.join(bounds, "term").withColumn("u", F.col("x") * F.col("wmax"))
-    rarest = Window.partitionBy(*keys).orderBy("ncls", F.col("u").desc(), "term")
-    probe_terms = tw.where(F.col("ncls") <= PROBE_CLASS_CAP) \
-        .withColumn("r", F.row_number().over(rarest)).where(F.col("r") <= PROBE_TERMS)
-    probe_pairs = probe_terms.select(*keys, "term").join(w.select("label", "term"), "term") \
-        .select(*keys, "label").distinct()
-    probe_best = full_scores(probe_pairs).groupBy(*keys).agg(F.min("b").alias("probe"))
-
-    bb = F.negative(F.col("best_base.neg"))
-    reached = F.greatest(bb, F.coalesce(F.negative(F.col("probe.neg")), bb))
-    per = per.join(probe_best, keys, "left").withColumn("gap", reached - bb - BOUND_MARGIN)
+        rows = rows.distinct()
+    rows = rows.join(_mass(weights, keys), keys, "left").withColumn("mass", F.coalesce("mass", F.lit(0.0)))
+    rows = with_base(rows).join(found, keys, "left").withColumn("found", F.coalesce("found", F.slice("plain", 1, 0)))
+    others = F.filter("plain", lambda b: ~F.array_contains(F.col("found")["label"], b["label"]))
+    return rows.select(*keys, F.slice(F.sort_array(F.concat("found", others)), 1, k).alias("best"))
 
-    weakest_first = Window.partitionBy(*keys).orderBy("u", "term").rowsBetween(Window.unboundedPreceding, 0)
-    running = tw.withColumn("cs", F.sum("u").over(weakest_first)).join(per.select(*keys, "gap"), keys)
-    essential = running.where(F.col("cs") >= F.col("gap")).select(*keys, "term")
-    cand_pairs = essential.join(w.select("label", "term"), "term").select(*keys, "label").distinct()
-    cand_best = full_scores(cand_pairs).groupBy(*keys).agg(F.min("b").alias("cand"))
 
-    best = F.least(F.col("best_base"), F.col("probe"), F.col("cand"))
-    return per.join(cand_best, keys, "left").select(*keys, best.alias("b")).select(
+def best_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str],
+                distinct_keys: bool = False, persist: bool = True,
+                weights: DataFrame | None = None) -> DataFrame:
+    """``keys..., label, score``: the winning class of every text.
+
+    ``texts`` carries ``keys`` and ``terms``.  Texts with no kept term get
+    the class with the largest prior.  The result is exact for any number of
+    classes, and classes that can't win are skipped.
+
+    ``weights`` may pass the texts' :func:`text_weights` when they are
+    already computed (they depend on the idf, not on the smoothing).
+    """
+    ranked = _ranked_labels(model, texts, keys, 1, distinct_keys, persist, weights)
+    return ranked.select(*keys, F.get("best", F.lit(0)).alias("b")).select(
         *keys, F.col("b.label").alias("label"), F.negative("b.neg").alias("score"))
 
 
@@ -396,10 +333,8 @@ def top_k_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str], k: in
                  distinct_keys: bool = False) -> DataFrame:
     """``keys..., position, label, score``: the ``k`` best classes per text."""
     keys = list(keys)
-    rows = _collect_classes(model, model.class_table(), MAX_LITERAL_CLASSES)
-    per = _per_text(model, texts, keys, distinct_keys)
-    ranked = F.slice(F.sort_array(_inline_scores(_class_literal(model, rows), F.col("mass"), F.col("bonus_map"))), 1, k)
-    return per.select(*keys, F.posexplode(ranked).alias("i", "b")).select(
+    ranked = _ranked_labels(model, texts, keys, k, distinct_keys)
+    return ranked.select(*keys, F.posexplode("best").alias("i", "b")).select(
         *keys, (F.col("i") + 1).alias("position"), F.col("b.label").alias("label"),
         F.negative("b.neg").alias("score"))
 
@@ -408,11 +343,9 @@ def class_probabilities(model: TopicModel, texts: DataFrame, keys: Sequence[str]
                         distinct_keys: bool = False) -> DataFrame:
     """``keys..., label, probability``: posterior of every class per text."""
     keys = list(keys)
-    rows = _collect_classes(model, model.class_table(), MAX_LITERAL_CLASSES)
-    cls = _class_literal(model, rows)
-    per = _per_text(model, texts, keys, distinct_keys)
+    per = _per_text(model, texts, keys, distinct_keys).withColumn("classes", _class_array(model, model.class_table()))
     bm = F.col("bonus_map")
-    scores = F.transform(cls, lambda c: F.struct(
+    scores = F.transform("classes", lambda c: F.struct(
         c["label"].alias("label"),
         (c["lp"] - F.col("mass") * c["ln"] + F.coalesce(F.try_element_at(bm, c["label"]), F.lit(0.0))).alias("s")))
     top = F.array_max(F.transform(F.col("sc"), lambda e: e["s"]))
