@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from topiclab.operators.labels import drop_unlabeled, keep_topics
 from topiclab.sources import newswire, wiki
@@ -106,11 +105,34 @@ def test_sgml_files_round_trip(spark, small_dir, scratch):
         with open(os.path.join(scratch, name), "wb") as fh:
             for rec in group.record:
                 fh.write(rec)
-    read = newswire.read_sgml_files(spark, scratch)
-    got = {(r.file_name, r.byte_offset, bytes(r.record)) for r in read.collect()}
     want = {(r.file_name, r.byte_offset, bytes(r.record)) for r in table.itertuples()
             if r.file_name.endswith(".sgm")}
-    assert got == want
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for block_size in (old, "3000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", block_size)
+            rows = newswire.read_sgml_files(spark, scratch).collect()
+            assert len(rows) == len(want)
+            assert {(r.file_name, r.byte_offset, bytes(r.record)) for r in rows} == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_cut_and_compressed_dump_files(spark, scratch):
+    import bz2
+    # Made-up dump: the last page of one file is cut before its closing tag.
+    pages = "".join(f"  <page><title>Pagé {i}</title><revision><text>t{i}</text></revision></page>\n" for i in range(50))
+    with open(f"{scratch}/cut.xml", "w", encoding="utf-8") as fh:
+        fh.write("<mediawiki>\n" + pages + "<page><title>Cut</title><revision><text>x</text></revision>")
+    with open(f"{scratch}/packed.xml.bz2", "wb") as fh:
+        fh.write(bz2.compress(("<mediawiki>\n" + pages + "</mediawiki>\n").encode()))
+    chunks = wiki.read_dump_files(spark, scratch)
+    docs = wiki.dump_scan(chunks, mode="drop").collect()
+    assert sorted((r.file_name, r.doc_id) for r in docs) == sorted((f, f"Pagé {i}") for f in ("cut.xml", "packed.xml.bz2") for i in range(50))
+    assert len({r.row_key for r in docs}) == 100
+    text = open(f"{scratch}/cut.xml", "rb").read()
+    assert all(text[r.byte_offset:].startswith(f"<page><title>{r.doc_id}<".encode()) for r in docs if r.file_name == "cut.xml")
+    assert [r.file_name for r in wiki.dump_quarantine(chunks).collect()] == ["cut.xml"]
 
 
 def test_dump_files_split_without_loss(spark, small_dir, scratch):
@@ -122,12 +144,10 @@ def test_dump_files_split_without_loss(spark, small_dir, scratch):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        chunks = wiki.read_dump_files(spark, scratch)
-        assert chunks.rdd.getNumPartitions() > 1
-        titles = sorted(r.t for r in chunks.select(
-            F.from_xml("page_xml", wiki.PAGE_SCHEMA, {"mode": "PERMISSIVE"}).title.alias("t")).collect())
+        assert spark.read.text(scratch).rdd.getNumPartitions() > table.file_name.nunique()
+        read = wiki.dump_scan(wiki.read_dump_files(spark, scratch), mode="drop").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    expected = sorted(r.doc_id for r in wiki.dump_scan(
-        spark.read.parquet(f"{small_dir}/wiki_dump_xml.parquet"), mode="drop").collect())
-    assert titles == expected
+    expected = wiki.dump_scan(spark.read.parquet(f"{small_dir}/wiki_dump_xml.parquet"), mode="drop").collect()
+    assert len({r.row_key for r in read}) == len(read) == len(expected)
+    assert {(r.file_name, r.doc_id, r.body) for r in read} == {(r.file_name, r.doc_id, r.body) for r in expected}

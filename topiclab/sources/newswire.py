@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topiclab.sources.files import delimited_records
 from topiclab.sources.rows import file_row_key, position_key
 
 
@@ -139,38 +140,10 @@ def sgml_quarantine(records: DataFrame) -> DataFrame:
 def read_sgml_files(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every ``*.sgm`` file directly in ``folder`` (not recursive).
 
-    Each archive file (about a thousand stories) is read whole as bytes, so
-    Latin-1 text survives untouched, and cut into records at each
-    ``</REUTERS>`` and the line break after it.  ``byte_offset`` is the
-    offset of each record (with the text before it, such as the DOCTYPE
-    line) in its file.
+    Records end with ``</REUTERS>`` and the line break after it, and keep
+    their Latin-1 bytes.  ``byte_offset`` is the offset of each record (with
+    the text before it, such as the DOCTYPE line) in its file.  Files of any
+    size are split over tasks.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.sgm")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-        .select(F.col("path"), F.col("content"))
-    )
-    # Latin-1 maps bytes to code points one to one, so string positions of
-    # the decoded text are byte offsets.
-    text = F.decode("content", "ISO-8859-1")
-    pieces = files.select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.split(text, "(?<=</REUTERS>\n)").alias("parts"),
-    )
-    exploded = pieces.select(
-        "file_name",
-        F.posexplode("parts").alias("i", "part"),
-        F.col("parts"),
-    ).where(F.trim(F.col("part")) != "")
-    offset = F.aggregate(
-        F.slice("parts", 1, F.col("i")),
-        F.lit(0).cast("bigint"),
-        lambda acc, p: acc + F.length(p),
-    )
-    return exploded.select(
-        "file_name",
-        F.when(F.col("i") == 0, F.lit(0).cast("bigint")).otherwise(offset).alias("byte_offset"),
-        F.encode("part", "ISO-8859-1").alias("record"),
-    )
+    records = delimited_records(spark, folder, "</REUTERS>\n", pathGlobFilter="*.sgm")
+    return records.where(F.decode("record", "ISO-8859-1").rlike(r"\S"))
