@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from topiclab.llm.components import connected_components
 from topiclab.llm.groups import runs, sorted_runs, split_large
-from topiclab.llm.words import mix, shingle_sets
+from topiclab.llm.words import mix, shingle_sets, slices
 from topiclab.plans.tables import read_table
 from topiclab.session import materialize
 
@@ -93,26 +93,27 @@ def _prefixes(n: int, percent: int, ranks):
         rank = ranks.value
         for batch in batches:
             seen: set[int] = set()
-            prefixes, nodes, sizes, parts = [], [], [], []
-            for grams in shingle_sets(batch.column("text"), n):
-                size = len(grams)
-                if not size or (node := _signature(grams)) in seen:
+            for part in slices(batch):
+                prefixes, nodes, sizes, parts = [], [], [], []
+                for grams in shingle_sets(part.column("text"), n):
+                    size = len(grams)
+                    if not size or (node := _signature(grams)) in seen:
+                        continue
+                    seen.add(node)
+                    order = np.sort(rank[grams & np.uint64(BUCKETS - 1)] | (grams >> np.uint64(24)))
+                    prefixes.append(order[:size + (-percent * size) // 100 + 1])
+                    nodes.append(node)
+                    sizes.append(size)
+                    parts.append(_parts(grams, _PART_GRAMS))
+                if not nodes:
                     continue
-                seen.add(node)
-                order = np.sort(rank[grams & np.uint64(BUCKETS - 1)] | (grams >> np.uint64(24)))
-                prefixes.append(order[:size + (-percent * size) // 100 + 1])
-                nodes.append(node)
-                sizes.append(size)
-                parts.append(_parts(grams, _PART_GRAMS))
-            if not nodes:
-                continue
-            lengths = np.array([len(p) for p in prefixes])
-            position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(prefixes).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
-                 pa.array((np.repeat(np.array(sizes, np.int64), lengths) << 32) | position),
-                 pa.array(parts, pa.binary()).take(pa.array(np.repeat(np.arange(len(nodes)), lengths)))],
-                ["gram", "node", "place", "parts"])
+                lengths = np.array([len(p) for p in prefixes])
+                position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(prefixes).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
+                     pa.array((np.repeat(np.array(sizes, np.int64), lengths) << 32) | position),
+                     pa.array(parts, pa.binary()).take(pa.array(np.repeat(np.arange(len(nodes)), lengths)))],
+                    ["gram", "node", "place", "parts"])
     return scan
 
 
@@ -174,7 +175,7 @@ def _edges(links: set[tuple[int, int]]) -> pa.RecordBatch:
 
 def _family_sets(n: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             nodes = batch.column("node").to_pylist()
             keep, sets = [], []
             for i, grams in enumerate(shingle_sets(batch.column("text"), n)):

@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled in one numpy step; a longer text gets a step of its own.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
+#: Rows turned into one output batch, where a row's result may be larger than its text.
+SLICE_ROWS = 1000
 
 _SPACES = bytes([0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -36,6 +38,12 @@ def byte_table(separators: bytes) -> np.ndarray:
 SPACE_TABLE = byte_table(_SPACES)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch, without copies, so that results leave a task in small batches."""
+    for row in range(0, batch.num_rows, SLICE_ROWS):
+        yield batch.slice(row, SLICE_ROWS)
+
+
 def text_steps(column: pa.Array | pa.ChunkedArray, step_bytes: int = STEP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for consecutive rows of a text column.
 
