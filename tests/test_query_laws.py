@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from topiclab.operators.sketches import approx_vocabulary_size
 from topiclab.plans import documents, newswire
 
 
@@ -108,3 +109,11 @@ def test_language_holdout_rows(spark, d):
     docs = spark.read.parquet(f"{d}/documents.parquet")
     assert got.count() == docs.where(F.pmod("doc_id", F.lit(5)) == 0).count()
     assert got.where(F.col("label").isNull()).count() == 0
+
+
+def test_vocabulary_estimate_from_a_slice_of_the_terms(spark):
+    # Term i is in 1 + i % 8 documents, so five eighths of all terms are in four or more.
+    docs = spark.range(8).selectExpr("cast(id as string) as doc_id", "transform(filter(sequence(0, 39999), i -> i % 8 >= id), i -> concat('t', i)) as terms")
+    row = approx_vocabulary_size(docs, slice_terms=8000).first()
+    assert abs(row.n_terms_estimate / 40000 - 1) < 0.05
+    assert abs(row.n_kept_estimate / 25000 - 1) < 0.05

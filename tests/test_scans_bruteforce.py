@@ -6,6 +6,9 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 import pytest
 
+from test_wiki_bruteforce import clean_python
+from tests_support import word_count_python
+
 from topiclab.plans import newswire, wiki
 
 
@@ -78,3 +81,28 @@ def test_newswire_scan_matches_python(spark, data_dir):
     got = {(r.file_name, r.byte_offset, r.doc_id, tuple(r.labels), r.body)
            for r in newswire.newswire_scan(spark, data_dir).collect()}
     assert got == want
+
+
+def test_wiki_dump_profile_counts_every_page(spark, data_dir, scratch):
+    pages = [(r.file_name, r.byte_offset, _page(r.page_xml)) for r in pd.read_parquet(f"{data_dir}/wiki_dump_xml.parquet").itertuples()]
+    pages = [(name, offset, *page) for name, offset, page in pages if page is not None]
+    words = [(name, offset, title, word_count_python(clean_python(body))) for name, offset, title, _, body in pages]
+    got = [tuple(r) for r in wiki.wiki_dump_profile(spark, data_dir, path=f"{scratch}/profile").collect()]
+    assert sorted(got) == sorted(row for row in words if row[3] > 1)
+    assert spark.read.parquet(f"{scratch}/profile/summary").first().n_pages == len(pages)
+
+
+def test_newswire_quarantine_and_directory_scan_split_the_sgm_files(spark, data_dir, scratch):
+    records = [r for r in pd.read_parquet(f"{data_dir}/newswire_sgml.parquet").itertuples() if r.file_name.endswith(".sgm")]
+    good = sorted((r.file_name, r.byte_offset) for r in records if _story(r.record) is not None)
+    bad = sorted((r.file_name, r.byte_offset, bytes(r.record)) for r in records if _story(r.record) is None)
+    assert sorted((r.file_name, r.byte_offset) for r in newswire.newswire_directory_scan(spark, data_dir).collect()) == good
+    keys = newswire.newswire_quarantine(spark, data_dir, path=f"{scratch}/bad").collect()
+    assert sorted((r.file_name, r.byte_offset) for r in keys) == [row[:2] for row in bad]
+    assert sorted((r.file_name, r.byte_offset, bytes(r.record)) for r in spark.read.parquet(f"{scratch}/bad").collect()) == bad
+
+
+def test_each_record_is_parsed_once(spark, data_dir):
+    for scan in (wiki.wiki_dump_scan, newswire.newswire_scan):
+        plan = scan(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("XmlToStructsEvaluator") + plan.count("from_xml") == 1, plan

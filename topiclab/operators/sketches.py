@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 HLL_LG_K = 14
 
 
-def approx_vocabulary_size(term_docs: DataFrame, min_df: int = 4) -> DataFrame:
+def approx_vocabulary_size(term_docs: DataFrame, min_df: int = 4, slice_terms: int = 1 << 16) -> DataFrame:
     """One row: estimated distinct terms and estimated terms with df >= min_df.
 
-    The per-term document count uses an HLL sketch of doc ids, which stays
-    in its exact list mode for the small counts that decide the threshold.
+    A sketch over all tokens gives the number of terms.  The share of terms
+    with enough documents comes from a slice of the terms, chosen by hash and
+    about ``slice_terms`` in number whatever the size of the corpus; its
+    standard error is below 1 %.  Only that slice is grouped by term, and the
+    documents of each are counted by a sketch, which is exact for the small
+    counts that decide.
     """
     pairs = term_docs.select("doc_id", F.explode("terms").alias("term"))
-    total = pairs.agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", HLL_LG_K)).alias("n"))
-    per_term = pairs.groupBy("term").agg(F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", 12)).alias("df"))
-    kept = per_term.agg(F.count(F.when(F.col("df") >= min_df, 1)).alias("k"))
-    n = total.first()["n"]
-    k = kept.first()["k"]
+    n = pairs.agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", HLL_LG_K)).alias("n")).first()["n"] or 0
+    in_slice = F.pmod(F.xxhash64("term"), F.lit(max(1, n // slice_terms))) == 0
+    per_term = pairs.where(in_slice).groupBy("term").agg(F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", 12)).alias("df"))
+    share = per_term.agg(F.avg((F.col("df") >= min_df).cast("int")).alias("share")).first()["share"] or 0.0
     return term_docs.sparkSession.createDataFrame(
-        [(float(n), float(k))], "n_terms_estimate double, n_kept_estimate double")
+        [(float(n), n * share)], "n_terms_estimate double, n_kept_estimate double")
 
 
 def approx_top_terms(term_docs: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:

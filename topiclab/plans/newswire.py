@@ -125,7 +125,7 @@ def vocabulary(spark, data_dir):
 
 
 def label_dictionary(spark, data_dir):
-    return materialize(feat.label_dictionary(newswire_term_docs(spark, data_dir)), "labels")
+    return materialize(feat.label_dictionary(newswire_corpus(spark, data_dir)), "labels")
 
 
 def document_frequency(spark, data_dir):
@@ -177,10 +177,11 @@ def training_set(spark, data_dir):
 
 
 def dictionary_decode(spark, data_dir):
-    ts = _training_set(spark, data_dir)
-    ids = ts.select("label_id").distinct()
-    td = newswire_term_docs(spark, data_dir)
-    return ids.join(feat.label_dictionary(td), "label_id", "left").select("label_id", "label")
+    """The labels behind the label ids of the training set."""
+    labels = label_dictionary(spark, data_dir)
+    used = newswire_corpus(spark, data_dir).select(first_label("labels").alias("label")).distinct()
+    ids = used.join(labels, "label").select("label_id")
+    return ids.join(labels, "label_id").select("label_id", "label")
 
 
 def dictionary_encode(spark, data_dir):

@@ -19,7 +19,7 @@ from topiclab.operators import bayes
 from topiclab.operators import features as feat
 from topiclab.plans.newswire import newswire_documents, query_texts
 from topiclab.plans.tables import read_table
-from topiclab.session import materialize, scratch_path, stable_path
+from topiclab.session import scratch_path, stable_path
 from topiclab.sources import store
 from topiclab.sources import wiki as src
 
@@ -65,12 +65,19 @@ def clean_wikitext(spark, data_dir):
     return revs.select("page_id", "rev_id", clean_col("text").alias("cleaned"))
 
 
-def wiki_dump_profile(spark, data_dir):
-    """Word counts of cleaned pages with more than one word."""
+def wiki_dump_profile(spark, data_dir, path: str | None = None):
+    """Word counts of cleaned pages with more than one word.
+
+    The number of all pages parsed is stored beside them, as ``n_pages`` in
+    ``<path>/summary``.
+    """
+    path = path or scratch_path(spark, "wiki-profile")
     docs = dump_documents(spark, data_dir)
     counted = docs.select("file_name", "byte_offset", "doc_id", word_count(clean_col("body")).alias("n_words"))
-    counted = materialize(counted, "wiki-profile")
-    log.info("wiki dump profile: %d pages parsed", counted.count())
+    counted.write.mode("error").parquet(f"{path}/pages")
+    counted = spark.read.parquet(f"{path}/pages")
+    counted.agg(F.count("*").alias("n_pages")).write.mode("error").parquet(f"{path}/summary")
+    log.warning("wiki dump profile: %d pages parsed", spark.read.parquet(f"{path}/summary").first()["n_pages"])
     return counted.where(F.col("n_words") > 1)
 
 

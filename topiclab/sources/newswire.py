@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topiclab.sources.files import delimited_records
-from topiclab.sources.rows import file_row_key, position_key
+from topiclab.sources.rows import file_row_key, parsed_once, position_key
 
 
 def empty_labels() -> Column:
@@ -74,11 +74,12 @@ def _parse_records(records: DataFrame) -> DataFrame:
     parsed = records.select(
         "file_name",
         "byte_offset",
+        "record",
         text.alias("xml"),
     ).select(
-        "file_name", "byte_offset",
+        "file_name", "byte_offset", "record",
         F.col("xml").rlike(r"^\s*<REUTERS[\s>]").alias("is_story"),
-        F.from_xml("xml", SGML_RECORD_SCHEMA, _XML_OPTIONS).alias("r"),
+        parsed_once(F.from_xml("xml", SGML_RECORD_SCHEMA, _XML_OPTIONS)).alias("r"),
     )
     ok = (
         F.col("is_story")
@@ -132,9 +133,7 @@ def only_sgm_files(records: DataFrame) -> DataFrame:
 
 def sgml_quarantine(records: DataFrame) -> DataFrame:
     """Records that are not a complete story with a NEWID, with their bytes."""
-    return _parse_records(records).where(~F.col("well_formed")).select(
-        "file_name", "byte_offset"
-    ).join(records, ["file_name", "byte_offset"], "left_semi")
+    return _parse_records(records).where(~F.col("well_formed")).select("file_name", "byte_offset", "record")
 
 
 def read_sgml_files(spark: SparkSession, folder: str) -> DataFrame:

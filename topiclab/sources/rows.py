@@ -30,3 +30,12 @@ def file_row_key(df: DataFrame) -> Column:
     file), which the Parquet reader fills without reading extra data.
     """
     return position_key(df["_metadata.file_path"], df["_metadata.row_index"])
+
+
+def parsed_once(parsed: Column) -> Column:
+    """A costly parse whose result is both filtered on and returned.
+
+    The optimizer copies a plain expression into every filter that uses it.
+    It doesn't move filters below a generator, so the parse runs once a row.
+    """
+    return F.explode_outer(F.array(parsed))
