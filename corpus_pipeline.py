@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclab.llm.jaccard_join import similar_documents
-from topiclab.llm.language_mix import language_shares, learn_languages
+from topiclab.llm.language_mix import has_letter, language_shares, learn_languages
 from topiclab.llm.packing import pack, sequence_costs
 from topiclab.llm.secret_scan import labelled_strings, redacted, train, with_secrets
 from topiclab.llm.source_mix import cycled_weight, mix_schedule, word_count
@@ -21,11 +21,10 @@ from topiclab.session import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no language: those without a letter.  A missing language is filled in."""
+    """Drop texts in no language: those without a letter.  A missing language is filled in, unless no document names one."""
     model = learn_languages(docs)
     main = F.get(language_shares(F.col("text"), model), F.lit(0))["lang"]
-    known = docs.select(*docs.columns, main.alias("main_language"))
-    return known.where("main_language is not null").withColumn("lang", F.coalesce("lang", "main_language")).select(docs.columns)
+    return docs.where(has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", main)).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -136,6 +136,11 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, penalty:
     return out
 
 
+def has_letter(text: Column) -> Column:
+    """True for a text with a letter of any script; false for a null text."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language_shares(text: Column, model: tuple[list[str], np.ndarray], penalty: float = 4.0) -> Column:
     """The languages of a text and their shares, largest first: array of (lang, share).
 
@@ -153,7 +158,7 @@ def language_shares(text: Column, model: tuple[list[str], np.ndarray], penalty:
             for row in mixtures(data, offsets, table, penalty):
                 out.append([{"lang": langs[i], "share": float(row[i])} for i in np.argsort(-row, kind="stable") if row[i] > 1e-6])
         return pa.array(out, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))
-    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letter(text)
     return F.when(lettered, shares(F.when(lettered, text))).otherwise(F.array().cast("array<struct<lang:string,share:double>>"))
 
 
