@@ -15,7 +15,7 @@ from topiclab.llm.jaccard_join import similar_documents
 from topiclab.llm.language_mix import has_letter, language_shares, learn_languages
 from topiclab.llm.packing import pack, sequence_costs
 from topiclab.llm.secret_scan import labelled_strings, redacted, train, with_secrets
-from topiclab.llm.source_mix import cycled_weight, mix_schedule, word_count
+from topiclab.llm.source_mix import cycled_weight, first_words, mix_schedule, word_count
 from topiclab.plans.tables import read_table
 from topiclab.session import materialize
 
@@ -44,13 +44,19 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring sources to their target weights: a document appears as often as the mix takes its text, to the nearest whole number."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    slots, _ = mix_schedule(sized, cycled_weight)
-    taken = slots.where("id is not null").groupBy(F.col("id").alias("doc_id")).agg(F.sum("n_words").alias("taken_words"))
-    times = F.when(F.col("doc_id").isNull(), 1).otherwise(F.round(F.coalesce("taken_words", F.lit(0)) / F.greatest(word_count(F.col("text")), F.lit(1))).cast("int"))
-    counted = docs.join(taken, "doc_id", "left").withColumn("times", times).where("times > 0")
-    return counted.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
+    """Bring sources to their target weights: a document appears as often as the mix takes it, the last time only as far as it is taken.
+
+    Documents are told apart by id and text.
+    """
+    key, size = F.xxhash64("doc_id", "text"), word_count(F.col("text"))
+    slots, _ = mix_schedule(docs.select(key.alias("doc_id"), "source", size.alias("size")), cycled_weight)
+    taken = slots.groupBy(F.col("id").alias("taken_key")).agg(F.sum("n_words").alias("taken_words"))
+    counted = docs.join(taken, key == F.col("taken_key")).withColumn("whole_words", size)
+    times = counted.withColumn("before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken_words") - 1, F.col("whole_words"))))
+    left = F.col("taken_words") - F.col("before")
+    cut = left < F.col("whole_words")
+    mixed = times.withColumn("text", F.when(cut, first_words(F.col("text"), left)).otherwise(F.col("text")))
+    return mixed.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

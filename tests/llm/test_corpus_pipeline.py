@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small tables."""
 
+from collections import Counter
+
 import corpus_pipeline
+from topiclab.llm.source_mix import cycled_weight, shared_targets
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -11,3 +14,16 @@ def test_texts_stay_if_no_document_names_a_language(spark):
     assert [(r.doc_id, r.lang) for r in corpus_pipeline.identify_languages(spark, docs, "").orderBy("doc_id").collect()] == [(0, None), (1, None)]
     named = docs.union(spark.createDataFrame([(9, "other words", "en", "a", 11)], SCHEMA))
     assert [(r.doc_id, r.lang) for r in corpus_pipeline.identify_languages(spark, named, "").orderBy("doc_id").collect()] == [(0, "en"), (1, "en"), (9, "en")]
+
+
+def test_mix_takes_the_target_of_sources_with_one_long_document(spark):
+    sizes = [2600, 1000, 2000, 2600, 1000, 800]
+    texts = {i: " \n".join(f"{source}{k}" for k in range(size)) for i, (source, size) in enumerate(zip("abcdef", sizes))}
+    docs = spark.createDataFrame([(i or None, text, "en", "abcdef"[i], len(text)) for i, text in texts.items()], SCHEMA)
+    rows = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    words = Counter()
+    for row in rows:
+        words[row.source] += len(row.text.split())
+        assert texts[row.doc_id or 0].startswith(row.text) and row.n_chars == len(row.text)
+    targets = shared_targets(sizes, [cycled_weight(i, None) for i in range(6)], 1.5 * sum(sizes), 2.0)
+    assert words == {source: int(target) for source, target in zip("abcdef", targets)}

@@ -107,6 +107,11 @@ def word_count(text) -> F.Column:
     return F.coalesce(F.regexp_count(text.cast("string"), F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
 
 
+def first_words(text, n) -> F.Column:
+    """The start of a text up to the end of its ``n``-th word."""
+    return F.regexp_substr(text.cast("string"), F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), n.cast("string"), F.lit("}+")))
+
+
 def cycled_weight(number: int, source: str | None) -> float:
     """Weights 5, 2, 1, repeated over the sources in order."""
     return (5, 2, 1)[number % 3]
