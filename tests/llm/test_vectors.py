@@ -17,7 +17,8 @@ def vectors(spark):
     return spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, label int, node string")
 
 
-def test_near_vectors_equal_brute_force(vectors):
+def linked_groups(vectors):
+    """(id, links, smallest id reached, kept) of every row, by comparing all pairs."""
     rows = [(r.vec_id, r.label, np.array(r.embedding, float)) for r in vectors.collect() if r.embedding and None not in r.embedding]
     sound = [(i, label, x / np.linalg.norm(x)) for i, label, x in rows if label is not None and np.isfinite(x).all() and x.any()]
     links = {r.vec_id: set() for r in vectors.collect()}
@@ -29,11 +30,28 @@ def test_near_vectors_equal_brute_force(vectors):
             todo += (new := links[todo.pop()] - seen)
             seen |= new
         return min(seen)
+    return {(i, len(n), reach(i), reach(i) == i) for i, n in links.items()}
+
+
+def test_near_vectors_equal_brute_force(vectors):
     got = near_vectors(vectors).collect()
-    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in got} == {(i, len(n), reach(i), reach(i) == i) for i, n in links.items()}
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in got} == linked_groups(vectors)
     assert near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_stars_and_chains_of_one_bucket_stay_whole(spark):
+    """Leaves reach each other over their centre only, and a chain's ends over all its members."""
+    axes, leaf, step = np.eye(24), np.radians(11), np.radians(8)
+    star = [axes[0]] + [np.cos(leaf) * axes[0] + np.sin(leaf) * axis for axis in axes[1:12]]
+    chain = [np.cos(step * i) * axes[12] + np.sin(step * i) * axes[13] for i in range(20)]
+    ids = np.random.default_rng(4).permutation(len(star + chain)).tolist()
+    shapes = spark.createDataFrame([(i, x.tolist(), 0) for i, x in zip(ids, star + chain)], "vec_id long, embedding array<double>, label int")
+    want = linked_groups(shapes)
+    assert len({component for _, _, component, _ in want}) == 2
+    got = near_vectors(shapes, planes=1).collect()
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in got} == want
+
+
 def test_top_products_equal_brute_force(vectors):
     whole = vectors.where("vec_id < 202").withColumn("w", F.transform("embedding", lambda x: F.floor(x * 8).cast("double")))
     rows = {r.vec_id: np.array(r.w) for r in whole.collect()}

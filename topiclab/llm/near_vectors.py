@@ -87,7 +87,7 @@ def _links(similarity: float):
                         new &= codes[a] != codes[b]
                     a, b = a[new], b[new]
                     links += np.bincount(a, copies[b], len(node)).astype(np.int64) + np.bincount(b, copies[a], len(node)).astype(np.int64)
-                    unite(root, a, b)
+                    root = unite(root, a, b)
             some = links > 0
             yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(links[some]), pa.array(node[root[some]])], ["node", "links", "first"])
     return scan
