@@ -3,13 +3,16 @@
 import os
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from topiclab.llm import jaccard_join, language_mix, license_scan, packing, secret_scan, source_mix, token_files, toxicity_chain
 from topiclab.llm.huffman import STRIDE, Code, code_lengths
+from topiclab.llm.words import shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, id string, size long"
 
@@ -62,6 +65,30 @@ def test_similar_documents_of_an_empty_table(spark, docs):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_common_prefixes_are_dealt_to_small_groups():
+    """No task gets all near copies at once, and yet the links still join them all."""
+    words = prose(5, 200).split()
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join([*words[:150], f"own{i}", *words[150:]]) for i in range(200)]})
+    counts = np.zeros(jaccard_join.BUCKETS, np.uint64)
+    for grams in shingle_sets(texts.column("text"), 3):
+        np.add.at(counts, (grams & np.uint64(jaccard_join.BUCKETS - 1)).astype(np.int64), np.uint64(1))
+    scan = jaccard_join._prefixes(3, 90, SimpleNamespace(value=counts << np.uint64(40)), 20)
+    rows = pa.Table.from_batches(scan([texts])).sort_by([("gram", "ascending"), ("cell", "ascending")]).combine_chunks()
+    sizes = rows.group_by(["gram", "cell"]).aggregate([("node", "count")])["node_count"].to_numpy()
+    assert 20 < sizes.max() <= 80
+    root = {node: node for node in rows["node"].to_pylist()}
+    assert len(root) == 200
+
+    def find(node):
+        while root[node] != node:
+            node = root[node]
+        return node
+    for links in jaccard_join._candidates(90, ["gram", "cell"])(rows.to_batches()):
+        for a, b in zip(*(column.to_pylist() for column in links.columns)):
+            root[find(a)] = find(b)
+    assert len({find(node) for node in root}) == 1
+
+
 def test_secret_spans(spark):
     # All credentials here are made up for the test.
     texts = ["é token = 'abcdef12' x", "password: short and password=abc", "AKIA" + "Q7" * 9, "0" * 23 + " " + "0a" * 12, None, "", "key " + "kZ8qL2vX9tR4wB7nM1cY5s", "internationalizations everywhere"]

@@ -9,10 +9,11 @@ passage that thousands of texts share stays out of them.
 1. One scan counts n-grams in a fixed number of hash buckets, which gives the
    order, and takes a signature of each text's set.  Texts with equal sets are
    one node from here on.
-2. A second scan emits the prefixes.  Rows of one n-gram meet in a task, where
-   length, position and suffix filters leave the pairs that may be linked.
-   Only a spanning forest of those pairs is passed on, never all pairs.  The
-   families that it makes are sifted once more by a finer suffix filter.
+2. A second scan emits the prefixes.  Rows of one n-gram meet in a task, or in
+   several if very many texts have it.  There, length, position and suffix
+   filters leave the pairs that may be linked.  Only a spanning forest of those
+   pairs is passed on, never all pairs.  The families that it makes are sifted
+   once more by a finer suffix filter.
 3. The candidates' families get their full sets once.  Each family is searched
    breadth first: texts already reached are not compared again, so a group of
    thousands of near copies takes few comparisons.
@@ -41,6 +42,8 @@ _SLABS = 16
 _PART_GRAMS = 64
 #: Smaller parts, kept once per text, sift the families before their full sets are sent.
 _FINE_PART_GRAMS = 12
+#: Texts of one n-gram in a slice; a task compares at most two slices.
+PREFIX_ROWS = 50_000
 #: N-grams of one family that a task holds, about 8 bytes each and some working space.
 FAMILY_GRAMS = 2_000_000
 
@@ -87,8 +90,24 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slab", "counts"])
 
 
-def _prefixes(n: int, percent: int, ranks):
-    """Rows (gram, node, size and position, part sizes) of each text's prefix."""
+def _dealt(rows: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """Add ``cell``: rows of an n-gram in many texts go to cells that together hold every pair of them.
+
+    An n-gram's upper bits count the texts that may have it.  Its texts are
+    cut into slices of about ``limit`` by their signature, and the cell (a, b)
+    gets the slices a and b.
+    """
+    slices_of = -(-(rows.column("gram").to_numpy().view(np.uint64) >> np.uint64(40)).astype(np.int64) // limit)
+    own = (rows.column("node").to_numpy().view(np.uint64) % np.maximum(slices_of, 1).astype(np.uint64)).astype(np.int64)
+    for other in range(max(slices_of.max(), 1)):
+        at = np.flatnonzero(slices_of > other) if other else np.arange(len(own))
+        cell = np.minimum(own[at], other) * slices_of[at] + np.maximum(own[at], other)
+        part = rows.take(pa.array(at)) if other else rows
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cell)], [*rows.schema.names, "cell"])
+
+
+def _prefixes(n: int, percent: int, ranks, limit: int):
+    """Rows (gram, node, size and position, part sizes, cell) of each text's prefix."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = ranks.value
         for batch in batches:
@@ -109,11 +128,11 @@ def _prefixes(n: int, percent: int, ranks):
                     continue
                 lengths = np.array([len(p) for p in prefixes])
                 position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                yield pa.RecordBatch.from_arrays(
+                yield from _dealt(pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(prefixes).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
                      pa.array((np.repeat(np.array(sizes, np.int64), lengths) << 32) | position),
                      pa.array(parts, pa.binary()).take(pa.array(np.repeat(np.arange(len(nodes)), lengths)))],
-                    ["gram", "node", "place", "parts"])
+                    ["gram", "node", "place", "parts"]), limit)
     return scan
 
 
@@ -243,8 +262,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ranks = spark.sparkContext.broadcast(bits)
     profiles = profiles.where("slab is null").select("id", "n_shingles", "node", "parts")
 
-    prefixes = texts.select("text").mapInArrow(_prefixes(n, percent, ranks), "gram long, node long, place long, parts binary")
-    families = connected_components(sorted_runs(prefixes, ["gram"]).mapInArrow(_candidates(percent, ["gram"]), "a long, b long"))
+    prefixes = texts.select("text").mapInArrow(_prefixes(n, percent, ranks, PREFIX_ROWS), "gram long, node long, place long, parts binary, cell long")
+    families = connected_components(sorted_runs(prefixes, ["gram", "cell"]).mapInArrow(_candidates(percent, ["gram", "cell"]), "a long, b long"))
     nodes = profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"))
     members = materialize(nodes.join(families.withColumnRenamed("component", "family"), "node"), "shingle-families")
     within = ["family", "cell"]
