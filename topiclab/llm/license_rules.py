@@ -2,7 +2,7 @@
 
 Patterns are matched on lower-case words joined by single spaces, where
 punctuation has become a space: "Version 2.0" reads "version 2 0".  A line
-holds a label, a keyword that the text must contain as a word, and a regular
+holds a label, a keyword that every match contains as a word, and a regular
 expression.  The sections stand in order of priority: where a match lies
 within one of an earlier section, it is dropped.
 """
@@ -44,16 +44,16 @@ gfdl-1.1 | documentation | permission is granted to copy distribute and or modif
 mpl-2.0 | mozilla | this source code form is subject to the terms of the mozilla public license v 2 0
 mpl-1.1 | mozilla | the contents of this file are subject to the mozilla public license version 1 1
 mpl-1.0 | mozilla | the contents of this file are subject to the mozilla public license version 1 0
-cddl-1.0 | cddl | the contents of this file are subject to the terms of the common development and distribution license
-epl-2.0 | eclipse | made available under the terms of the eclipse public license( v)? 2 0
-epl-1.0 | eclipse | made available under the terms of the eclipse public license( v)? 1 0
+cddl-1.0 | distribution | the contents of this file are subject to the terms of the common development and distribution license
+epl-2.0 | eclipse | made available under the terms of the eclipse public license( v ?| )2 0
+epl-1.0 | eclipse | made available under the terms of the eclipse public license( v ?| )1 0
 cpl-1.0 | common | made available under the terms of the common public license
 ipl-1.0 | ibm | provided under the terms of the ibm public license
 bsl-1.0 | boost | distributed under the boost software license version 1 0
 bsl-1.0 | boost | boost software license version 1 0 august 17th 2003
 zlib | altered | altered source versions must be plainly marked as such and must not be misrepresented as being the original software
 unlicense | unencumbered | this is free and unencumbered software released into the public domain
-wtfpl | want | everyone is permitted to copy and distribute verbatim or modified copies of this license document .{0,120}you just do what the
+wtfpl | verbatim | everyone is permitted to copy and distribute verbatim or modified copies of this license document .{0,120}you just do what the
 artistic-2.0 | artistic | under the terms of the artistic license 2 0
 artistic-1.0-perl | perl | under the same terms as perl( itself)?
 psf-2.0 | python | python software foundation license version 2
@@ -65,14 +65,14 @@ osl-3.0 | open | licensed under the open software license version 3 0
 ecl-2.0 | educational | licensed under the educational community license version 2 0
 eupl-1.2 | eupl | licensed under the eupl( version)? 1 2
 eupl-1.1 | eupl | licensed under the eupl( version)? 1 1
-upl-1.0 | universal | universal permissive license( v)? 1 0
+upl-1.0 | universal | universal permissive license( v ?| )1 0
 sspl-1.0 | server | under the terms of the server side public license version 1
 busl-1.1 | business | licensed under the business source license 1 1
 elastic-2.0 | elastic | licensed under the elastic license 2 0
 postgresql | postgresql | (released|licensed) under the postgresql licen[sc]e
 json | evil | the software shall be used for good not evil
 beerware | beer | you can do whatever you want with this stuff .{0,120}buy me a beer
-cc0-1.0 | domain | to the extent possible under law .{0,120}has waived all copyright and related or neighboring rights
+cc0-1.0 | waived | to the extent possible under law .{0,120}has waived all copyright and related or neighboring rights
 cc0-1.0 | universal | cc0 1 0 universal
 cc-by-4.0 | attribution | licensed under a creative commons attribution 4 0 international license
 cc-by-3.0 | attribution | licensed under a creative commons attribution 3 0( unported)? license
@@ -88,7 +88,8 @@ odc-by-1.0 | data | made available under the open data commons attribution licen
 pddl-1.0 | dedication | made available under the public domain dedication and license
 ogl-uk-3.0 | government | contains public sector information licensed under the open government licence v3 0
 ogl-uk-2.0 | government | contains public sector information licensed under the open government licence v2 0
-openrail | openrail | licensed under the (creativeml |bigscience )?open ?rail( m)?
+openrail | openrail | licensed under the (creativeml |bigscience )?openrail( m)?
+openrail | rail | licensed under the (creativeml |bigscience )?open rail( m)?
 """
 
 #: Addresses of licence texts.
@@ -146,28 +147,31 @@ gpl-3.0 | gnu | gnu general public license( v| version)? ?3( 0)?
 gpl-2.0 | gnu | gnu general public license( v| version)? ?2( 0)?
 gpl-3.0 | gplv3 | gplv3
 gpl-2.0 | gplv2 | gplv2
-gpl-3.0 | gpl | gpl( v| version)? 3( 0)?
-gpl-2.0 | gpl | gpl( v| version)? 2( 0)?
-lgpl-3.0 | lesser | gnu lesser general public license( v| version)? 3( 0)?
-lgpl-2.1 | lesser | gnu lesser general public license( v| version)? 2 1
-lgpl-2.0 | library | gnu library general public license( v| version)? 2( 0)?
+gpl-3.0 | gpl | gpl( v ?| version | )3( 0)?
+gpl-2.0 | gpl | gpl( v ?| version | )2( 0)?
+lgpl-3.0 | lesser | gnu lesser general public license( v ?| version | )3( 0)?
+lgpl-2.1 | lesser | gnu lesser general public license( v ?| version | )2 1
+lgpl-2.0 | library | gnu library general public license( v ?| version | )2( 0)?
 lgpl-3.0 | lgplv3 | lgplv3
-lgpl-2.1 | lgpl | lgpl( v| version)? 2 1
-agpl-3.0 | affero | gnu affero general public license( v| version)? 3( 0)?
+lgpl-2.1 | lgplv2 | lgplv2 1
+lgpl-3.0 | lgpl | lgpl( v ?| version | )3( 0)?
+lgpl-2.1 | lgpl | lgpl( v ?| version | )2 1
+agpl-3.0 | affero | gnu affero general public license( v ?| version | )3( 0)?
 agpl-3.0 | agplv3 | agplv3
-gfdl-1.3 | documentation | gnu free documentation license( v| version)? 1 3
-gfdl-1.2 | documentation | gnu free documentation license( v| version)? 1 2
+gfdl-1.3 | documentation | gnu free documentation license( v ?| version | )1 3
+gfdl-1.2 | documentation | gnu free documentation license( v ?| version | )1 2
 apache-2.0 | apache | apache( software)? license( v| version)? ?2( 0)?
 apache-2.0 | apache | apache 2 0
-mpl-2.0 | mozilla | mozilla public license( v| version)? 2 0
-mpl-1.1 | mozilla | mozilla public license( v| version)? 1 1
-epl-2.0 | eclipse | eclipse public license( v| version)? 2 0
-epl-1.0 | eclipse | eclipse public license( v| version)? 1 0
-bsd-2-clause | bsd | bsd 2 clause|(2|two) clause bsd|simplified bsd license|freebsd license
+mpl-2.0 | mozilla | mozilla public license( v ?| version | )2 0
+mpl-1.1 | mozilla | mozilla public license( v ?| version | )1 1
+epl-2.0 | eclipse | eclipse public license( v ?| version | )2 0
+epl-1.0 | eclipse | eclipse public license( v ?| version | )1 0
+bsd-2-clause | bsd | bsd 2 clause|(2|two) clause bsd|simplified bsd license
+bsd-2-clause | freebsd | freebsd license
 bsd-3-clause | bsd | bsd 3 clause|(3|three) clause bsd|(new|revised|modified) bsd license
 bsd-4-clause | bsd | bsd 4 clause|(4|four) clause bsd|original bsd license
-artistic-2.0 | artistic | artistic license( v| version)? 2( 0)?
-artistic-1.0 | artistic | artistic license( v| version)? 1( 0)?
+artistic-2.0 | artistic | artistic license( v ?| version | )2( 0)?
+artistic-1.0 | artistic | artistic license( v ?| version | )1( 0)?
 cc-by-nc-sa-4.0 | cc | cc by nc sa 4 0
 cc-by-nc-sa-3.0 | cc | cc by nc sa 3 0
 cc-by-nc-nd-4.0 | cc | cc by nc nd 4 0
@@ -184,9 +188,9 @@ cc-by-3.0 | cc | cc by 3 0
 cc-by-2.5 | cc | cc by 2 5
 cc-by-2.0 | cc | cc by 2 0
 cc0-1.0 | cc0 | cc0( 1 0)?
-cc-by-nc-sa | noncommercial | creative commons attribution non ?commercial share ?alike
-cc-by-nc-nd | noncommercial | creative commons attribution non ?commercial no ?deriv(ative)?s
-cc-by-nc | noncommercial | creative commons attribution non ?commercial
+cc-by-nc-sa | creative | creative commons attribution non ?commercial share ?alike
+cc-by-nc-nd | creative | creative commons attribution non ?commercial no ?deriv(ative)?s
+cc-by-nc | creative | creative commons attribution non ?commercial
 cc-by-sa | sharealike | creative commons attribution sharealike
 cc-by-sa | alike | creative commons attribution share alike
 cc-by-nd | noderivatives | creative commons attribution noderivatives
@@ -253,7 +257,7 @@ STATEMENTS = """
 public-domain | domain | (released|dedicated|placed|is) (in|into|to) the public domain
 all-rights-reserved | reserved | all rights reserved
 proprietary | proprietary | (confidential and proprietary|proprietary and confidential)
-proprietary | redistribution | (unauthorized|any) (copying|reproduction|redistribution)( or redistribution)?( of this (file|document|work))? .{0,40}(strictly )?prohibited
+proprietary | prohibited | (unauthorized|any) (copying|reproduction|redistribution)( or redistribution)?( of this (file|document|work))? .{0,40}(strictly )?prohibited
 proprietary | written | may not be (reproduced|copied|distributed) .{0,80}without( the)?( prior)? written (permission|consent)
 non-commercial | noncommercial | for noncommercial (use|purposes) only
 non-commercial | commercial | for non commercial (use|purposes) only
