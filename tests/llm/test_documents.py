@@ -116,6 +116,22 @@ def test_languages_of_held_out_texts(spark):
     assert language_mix.learn_languages(train.limit(0))[0] == []
 
 
+def test_languages_do_not_depend_on_neighbours():
+    """Two of three languages don't pay in the first text, all three do; the second text is in two."""
+    def columns(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return data, np.array([0, len(data)])
+    table = np.zeros((language_mix.BUCKETS + 1, 4), np.float32)
+    for lang, letter in enumerate("bcd", 1):
+        data, offsets = columns(letter * 3)
+        table[language_mix._trigrams(data, offsets)[1], 1:] = -5
+        table[language_mix._trigrams(data, offsets)[1], lang] = 0.5
+    texts = ["b" * 640 + "c" * 640 + "d" * 640, "b" * 640 + "c" * 640]
+    alone = np.concatenate([language_mix.mixtures(*columns(text), table, 4.0) for text in texts])
+    together = language_mix.mixtures(columns("".join(texts))[0], np.cumsum([0] + [len(text) for text in texts]), table, 4.0)
+    assert alone.round(2).tolist() == together.round(2).tolist() == [[0, 0.33, 0.33, 0.33], [0, 0.5, 0.5, 0]]
+
+
 def test_license_rules():
     found = license_scan.scan("Licensed under the Apache License, Version 2.0. See also the MIT license!")
     assert found["n_words"] == 13

@@ -99,6 +99,12 @@ def _shares(likelihood: np.ndarray, starts: np.ndarray, allowed: np.ndarray) ->
     return shares, np.add.reduceat(np.log(total) + top[:, 0], starts)
 
 
+def _segments(likelihood: np.ndarray, starts: np.ndarray, pieces: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``likelihood`` that belong to some texts, and the first row of each."""
+    rows = np.concatenate([np.arange(starts[i], starts[i] + pieces[i]) for i in texts])
+    return likelihood[rows], np.cumsum(pieces[texts]) - pieces[texts]
+
+
 def mixtures(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, penalty: float) -> np.ndarray:
     """Shares of the languages in each text; all 0 for an empty one."""
     langs = table.shape[1]
@@ -116,13 +122,20 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, penalty:
     value = totals.max(1)
     # The best single language can't be beaten unless the freest choice, one language per segment, gains more than the penalty.
     cost = penalty * np.log1p(pieces)
-    open_ = np.flatnonzero(np.add.reduceat(likelihood.max(1), starts) - value > cost)
+    freest = np.add.reduceat(likelihood.max(1), starts)
+    open_ = np.flatnonzero(freest - value > cost)
     if len(open_):
-        rows = np.concatenate([np.arange(starts[i], starts[i] + pieces[i]) for i in open_])
-        part, first = likelihood[rows], np.cumsum(pieces[open_]) - pieces[open_]
+        part, first = _segments(likelihood, starts, pieces, open_)
         shares, _ = _shares(part, first, np.ones((len(open_), langs)))
         order = np.argsort(-shares, axis=1, kind="stable")
         for size in range(2, langs + 1):
+            # Each text leaves the search by its own bound, so its shares don't depend on the texts around it.
+            gains = freest[open_] - cost[open_] * (size - 1) > value[open_]
+            if not gains.all():
+                open_, order = open_[gains], order[gains]
+                if not len(open_):
+                    break
+                part, first = _segments(likelihood, starts, pieces, open_)
             allowed = np.zeros((len(open_), langs))
             np.put_along_axis(allowed, order[:, :size], 1, 1)
             shares, reached = _shares(part, first, allowed)
@@ -130,8 +143,6 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, penalty:
             better = reached > value[open_]
             value[open_[better]] = reached[better]
             best[open_[better]] = shares[better]
-            if not better.any():
-                break
     out[full] = best
     return out
 
