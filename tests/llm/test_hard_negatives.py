@@ -23,10 +23,9 @@ def by_hand(rows, k_positives, k_negatives, least, most):
     return sorted(out)
 
 
-@pytest.mark.parametrize("least, most, tile", [(80, 100, 1024), (50, 90, 7)])
-def test_equals_all_pairs(spark, monkeypatch, least, most, tile):
+@pytest.mark.parametrize("least, most", [(80, 100), (50, 90)])
+def test_equals_all_pairs(spark, monkeypatch, least, most):
     """Several labels, one of them with half the rows, many equal scores and cells of a few rows."""
-    monkeypatch.setattr(module, "_TILE", tile)
     monkeypatch.setattr(module, "STRIPE_ROWS", 40)
     monkeypatch.setattr(module, "ANCHOR_ROWS", 9)
     rng = np.random.default_rng(3)
@@ -52,3 +51,15 @@ def test_slots_share_no_score_and_cover_the_windows():
     low, high = slots(scores, 80, 100)
     inside = [[s for s in range(-10, 120) if a <= s <= b] for a, b in zip(low[0], high[0])]
     assert [len(s) and (s[0], s[-1]) for s in inside] == [(91, 100), 0, (72, 90), (32, 40), 0]
+
+
+def test_tiles_do_not_change_the_result(monkeypatch):
+    rng = np.random.default_rng(9)
+    def side(n):
+        return rng.permutation(n), rng.integers(0, 3, n), rng.integers(-4, 5, (n, 3)).astype(float)
+    anchors, rows = side(30), side(200)
+    low, high = slots(-np.sort(-rng.integers(-5, 40, (30, 4)).astype(float)), 80, 100)
+    whole = module.best_in_slots(anchors, rows, low, high, False, 3)
+    monkeypatch.setattr(module, "_TILE", 7)
+    small = module.best_in_slots(anchors, rows, low, high, False, 3)
+    assert len(whole[0]) and sorted(zip(*whole)) == sorted(zip(*small))
