@@ -131,7 +131,7 @@ def test_cut_and_compressed_dump_files(spark, scratch):
     assert sorted((r.file_name, r.doc_id) for r in docs) == sorted((f, f"Pagé {i}") for f in ("cut.xml", "packed.xml.bz2") for i in range(50))
     assert len({r.row_key for r in docs}) == 100
     text = open(f"{scratch}/cut.xml", "rb").read()
-    assert all(text[r.byte_offset:].startswith(f"<page><title>{r.doc_id}<".encode()) for r in docs if r.file_name == "cut.xml")
+    assert all(text[r.byte_offset:].startswith(f"  <page><title>{r.doc_id}<".encode()) for r in docs if r.file_name == "cut.xml")
     assert [r.file_name for r in wiki.dump_quarantine(chunks).collect()] == ["cut.xml"]
 
 

@@ -20,7 +20,7 @@ from topiclab.operators.labels import DEFAULT_TOPICS, drop_unlabeled, first_labe
 from topiclab.plans.tables import one_row, read_table
 from topiclab.session import materialize
 from topiclab.sources import newswire as src
-from topiclab.sources.rows import file_row_key
+from topiclab.sources.rows import file_row_key, well_formed_only
 
 SMOOTHING_VALUES = (0.25, 0.5, 1.0, 2.0, 4.0)
 
@@ -376,6 +376,12 @@ def newswire_directory_scan(spark, data_dir):
         "file_name", "byte_offset", "doc_key", "doc_id", "labels", "body")
 
 
+def newswire_files_scan(spark, folder, mode: str = "drop"):
+    """Stories of all ``*.sgm`` files of a folder of raw archive files."""
+    return src.sgml_scan(src.read_sgml_files(spark, folder), mode).select(
+        "file_name", "byte_offset", "doc_key", "doc_id", "labels", "body")
+
+
 def newswire_quarantine(spark, data_dir, path: str | None = None):
     """Malformed records of ``*.sgm`` files, written with their bytes to a folder."""
     from topiclab.session import scratch_path
@@ -389,9 +395,11 @@ def newswire_topic_model_build(spark, data_dir, path: str | None = None):
     """SGML archive to a topic model over the allowed codes, stored; returns its class table."""
     from topiclab.session import scratch_path
     path = path or scratch_path(spark, "newswire-model")
-    records = src.only_sgm_files(sgml_records(spark, data_dir))
-    src.sgml_quarantine(records).write.mode("error").parquet(f"{path}/quarantine")
-    docs = src.sgml_scan(records, mode="drop")
+    parsed = src.parse_stories(src.only_sgm_files(sgml_records(spark, data_dir)))
+    parsed = materialize(parsed.withColumn("record", F.when(~F.col("well_formed"), F.col("record"))), "newswire-stories")
+    bad = parsed.where(~F.col("well_formed")).select("file_name", "byte_offset", "record")
+    bad.write.mode("error").parquet(f"{path}/quarantine")
+    docs = well_formed_only(parsed, "drop", "newswire record")
     corpus = drop_unlabeled(keep_topics(docs))
     td = feat.tokenize_documents(corpus.select("row_key", "doc_key", "doc_id", "labels", "body"))
     model = bayes.fit(td)

@@ -19,9 +19,10 @@ from topiclab.operators import bayes
 from topiclab.operators import features as feat
 from topiclab.plans.newswire import newswire_documents, query_texts
 from topiclab.plans.tables import read_table
-from topiclab.session import scratch_path, stable_path
+from topiclab.session import materialize, scratch_path, stable_path
 from topiclab.sources import store
 from topiclab.sources import wiki as src
+from topiclab.sources.rows import well_formed_only
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,11 @@ def dump_documents(spark: SparkSession, data_dir: str, mode: str = "drop") -> Da
 
 def dump_term_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scanned pages (drop mode), bodies cleaned, tokenized."""
-    docs = dump_documents(spark, data_dir).withColumn("body", clean_col("body"))
+    return _term_docs(dump_documents(spark, data_dir))
+
+
+def _term_docs(docs: DataFrame) -> DataFrame:
+    docs = docs.withColumn("body", clean_col("body"))
     return feat.tokenize_documents(docs.select("row_key", "doc_key", "doc_id", "labels", "body"))
 
 
@@ -50,6 +55,12 @@ def wiki_dump_scan(spark, data_dir):
         "file_name", "byte_offset", "page_id", "doc_key", "doc_id", "labels", "body")
 
 
+def wiki_dump_files_scan(spark, folder, mode: str = "drop"):
+    """Pages of all files of a folder of raw export files."""
+    return src.dump_scan(src.read_dump_files(spark, folder), mode).select(
+        "file_name", "byte_offset", "page_id", "doc_key", "doc_id", "labels", "body")
+
+
 def wiki_dump_quarantine(spark, data_dir, path: str | None = None):
     """Malformed export chunks, written with their text to a quarantine folder."""
     path = path or scratch_path(spark, "wiki-quarantine")
@@ -113,16 +124,17 @@ def wiki_topic_model_build(spark, data_dir, path: str | None = None):
     Malformed chunks are skipped and written to ``<path>/quarantine``.
     """
     path = path or scratch_path(spark, "wiki-model")
-    src.write_quarantine(dump_chunks(spark, data_dir), f"{path}/quarantine")
-    model = bayes.fit(dump_term_docs(spark, data_dir))
+    parsed = src.parse_pages(dump_chunks(spark, data_dir))
+    parsed = materialize(parsed.withColumn("page_xml", F.when(~F.col("well_formed"), F.col("page_xml"))), "wiki-pages")
+    bad = parsed.where(~F.col("well_formed")).select("file_name", "byte_offset", "page_xml")
+    bad.write.mode("error").parquet(f"{path}/quarantine")
+    model = bayes.fit(_term_docs(well_formed_only(parsed, "drop", "wiki export chunk")))
     model.save(path)
     return model.class_table()
 
 
 def wiki_page_model(spark, data_dir) -> bayes.TopicModel:
-    docs = page_documents(spark, data_dir).withColumn("body", clean_col("body"))
-    td = feat.tokenize_documents(docs.select("row_key", "doc_key", "doc_id", "labels", "body"))
-    return bayes.fit(td)
+    return bayes.fit(_term_docs(page_documents(spark, data_dir)))
 
 
 def wiki_train_then_classify(spark, data_dir):

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topiclab.sources.files import delimited_records
-from topiclab.sources.rows import file_row_key, parsed_once, position_key
+from topiclab.sources.files import tagged_records
+from topiclab.sources.rows import file_row_key, parsed_once, position_key, well_formed_only
 
 
 def empty_labels() -> Column:
@@ -67,26 +67,32 @@ def articles_to_documents(articles: DataFrame) -> DataFrame:
     )
 
 
-def _parse_records(records: DataFrame) -> DataFrame:
+def parse_stories(records: DataFrame) -> DataFrame:
+    """One row per archive record, parsed once: document columns, ``well_formed`` and ``record``.
+
+    A record is well formed if it is a complete ``<REUTERS>`` element with a
+    NEWID; a DOCTYPE line before it is ignored.
+    """
     text = F.decode(F.col("record"), "ISO-8859-1")
     text = F.regexp_replace(text, _DOCTYPE, "")
     text = F.regexp_replace(text, _CONTROL_REFS, "")
-    parsed = records.select(
-        "file_name",
-        "byte_offset",
-        "record",
-        text.alias("xml"),
-    ).select(
+    parsed = records.select("file_name", "byte_offset", "record", text.alias("xml")).select(
         "file_name", "byte_offset", "record",
         F.col("xml").rlike(r"^\s*<REUTERS[\s>]").alias("is_story"),
         parsed_once(F.from_xml("xml", SGML_RECORD_SCHEMA, _XML_OPTIONS)).alias("r"),
     )
-    ok = (
-        F.col("is_story")
-        & F.col("r._corrupt_record").isNull()
-        & F.col("r._NEWID").isNotNull()
+    doc_id = F.col("r._NEWID")
+    return parsed.select(
+        position_key("file_name", "byte_offset").alias("row_key"),
+        "file_name",
+        "byte_offset",
+        F.concat_ws(":", "file_name", doc_id).alias("doc_key"),
+        doc_id.alias("doc_id"),
+        F.coalesce(F.col("r.TOPICS.D"), empty_labels()).alias("labels"),
+        trim_body(F.col("r.TEXT.BODY")).alias("body"),
+        (F.col("is_story") & F.col("r._corrupt_record").isNull() & doc_id.isNotNull()).alias("well_formed"),
+        "record",
     )
-    return parsed.withColumn("well_formed", ok)
 
 
 def sgml_scan(records: DataFrame, mode: str = "fail") -> DataFrame:
@@ -101,29 +107,7 @@ def sgml_scan(records: DataFrame, mode: str = "fail") -> DataFrame:
     ``mode="fail"`` raises on the first malformed record; ``mode="drop"``
     skips them (see :func:`sgml_quarantine` for the list).
     """
-    if mode not in ("fail", "drop"):
-        raise ValueError("mode must be 'fail' or 'drop'")
-    parsed = _parse_records(records)
-    if mode == "drop":
-        parsed = parsed.where("well_formed")
-    else:
-        parsed = parsed.withColumn(
-            "well_formed",
-            F.when(F.col("well_formed"), F.lit(True)).otherwise(
-                F.raise_error(F.concat(
-                    F.lit("malformed newswire record at "), F.col("file_name"),
-                    F.lit(":"), F.col("byte_offset").cast("string"))))
-        ).where("well_formed")
-    doc_id = F.col("r._NEWID")
-    return parsed.select(
-        position_key("file_name", "byte_offset").alias("row_key"),
-        "file_name",
-        "byte_offset",
-        F.concat_ws(":", "file_name", doc_id).alias("doc_key"),
-        doc_id.alias("doc_id"),
-        F.coalesce(F.col("r.TOPICS.D"), empty_labels()).alias("labels"),
-        trim_body(F.col("r.TEXT.BODY")).alias("body"),
-    )
+    return well_formed_only(parse_stories(records).drop("record"), mode, "newswire record")
 
 
 def only_sgm_files(records: DataFrame) -> DataFrame:
@@ -133,16 +117,15 @@ def only_sgm_files(records: DataFrame) -> DataFrame:
 
 def sgml_quarantine(records: DataFrame) -> DataFrame:
     """Records that are not a complete story with a NEWID, with their bytes."""
-    return _parse_records(records).where(~F.col("well_formed")).select("file_name", "byte_offset", "record")
+    return parse_stories(records).where(~F.col("well_formed")).select("file_name", "byte_offset", "record")
 
 
 def read_sgml_files(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every ``*.sgm`` file directly in ``folder`` (not recursive).
 
-    Records end with ``</REUTERS>`` and the line break after it, and keep
-    their Latin-1 bytes.  ``byte_offset`` is the offset of each record (with
-    the text before it, such as the DOCTYPE line) in its file.  Files of any
-    size are split over tasks.
+    Returns ``file_name, byte_offset, record``, the columns that
+    :func:`sgml_scan` takes.  A record that was cut short doesn't touch the
+    one after it.  A DOCTYPE line directly before a record is part of it.
+    Files of any size are split over tasks.
     """
-    records = delimited_records(spark, folder, "</REUTERS>\n", pathGlobFilter="*.sgm")
-    return records.where(F.decode("record", "ISO-8859-1").rlike(r"\S"))
+    return tagged_records(spark, folder, "<REUTERS", "</REUTERS>", r"<!DOCTYPE[^>]*>[\r\n]*", pathGlobFilter="*.sgm")

@@ -39,3 +39,14 @@ def parsed_once(parsed: Column) -> Column:
     It doesn't move filters below a generator, so the parse runs once a row.
     """
     return F.explode_outer(F.array(parsed))
+
+
+def well_formed_only(parsed: DataFrame, mode: str, what: str) -> DataFrame:
+    """Rows with ``well_formed``; others fail the job (``mode="fail"``) or are skipped (``"drop"``)."""
+    if mode not in ("fail", "drop"):
+        raise ValueError("mode must be 'fail' or 'drop'")
+    keep = F.col("well_formed")
+    if mode == "fail":
+        place = F.concat(F.lit(f"malformed {what} at "), F.col("file_name"), F.lit(":"), F.col("byte_offset").cast("string"))
+        keep = F.when(keep, F.lit(True)).otherwise(F.raise_error(place))
+    return parsed.where(keep).drop("well_formed")

@@ -30,6 +30,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in a folder."""
+    fs, root = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(root) if status.isFile()]
+
+
 def latest_complete_version(spark: SparkSession, path: str) -> str | None:
     """Newest ``v-*`` folder under ``path`` that carries ``_SUCCESS``."""
     fs, root = _fs(spark, path)
