@@ -8,7 +8,7 @@ lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclab.llm.jaccard_join import similar_documents
@@ -27,36 +27,48 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return docs.where(has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", main)).select(docs.columns)
 
 
+def rows_of(docs: DataFrame, **columns: Column) -> DataFrame:
+    """Whole documents in one column, ``row``, beside columns of a stage's own, so that names can't clash."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *(column.alias(name) for name, column in columns.items()))
+
+
+def with_text(rows: DataFrame, columns: list[str], changed: Column, text: Column) -> DataFrame:
+    """The documents of ``rows``, with a new text and its length where it has changed."""
+    new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
+    rows = rows.select("row", changed.alias("changed"), F.when(changed, text).alias("new_text"))
+    return rows.select(*(F.when(F.col("changed"), new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in columns))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose five-word shingles agree to four fifths."""
-    classes = similar_documents(docs, n=5, percent=80)
-    copies = classes.where("doc_id <> component_id").select("doc_id")
-    kept = docs.select(*docs.columns, F.xxhash64("text").alias("text_hash")).join(copies, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+    """Keep one document of each group whose five-word shingles agree to four fifths: that with the smallest id.
+
+    Documents are told apart by id and text, so texts that share an id stay
+    unless they are copies themselves.  Rows that repeat both stay once.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    classes = similar_documents(docs.select(key.alias("doc_id"), "text"), n=5, percent=80)
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return rows_of(docs, key=key).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets by a mark; all documents stay."""
-    found = with_secrets(docs, train(labelled_strings(docs)))
-    hit = F.size("secret_spans") > 0
-    clean = found.withColumn("text", F.when(hit, redacted(F.col("text"), F.col("secret_spans"))).otherwise(F.col("text")))
-    return clean.withColumn("n_chars", F.when(hit, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    found = with_secrets(rows_of(docs, text=F.col("text")), train(labelled_strings(docs)))
+    return with_text(found, docs.columns, F.size("secret_spans") > 0, redacted(F.col("text"), F.col("secret_spans")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring sources to their target weights: a document appears as often as the mix takes it, the last time only as far as it is taken.
 
-    Documents are told apart by id and text.
+    Documents are told apart by id, source and text; rows that repeat all three count once.
     """
-    key, size = F.xxhash64("doc_id", "text"), word_count(F.col("text"))
-    slots, _ = mix_schedule(docs.select(key.alias("doc_id"), "source", size.alias("size")), cycled_weight)
-    taken = slots.groupBy(F.col("id").alias("taken_key")).agg(F.sum("n_words").alias("taken_words"))
-    counted = docs.join(taken, key == F.col("taken_key")).withColumn("whole_words", size)
-    times = counted.withColumn("before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken_words") - 1, F.col("whole_words"))))
-    left = F.col("taken_words") - F.col("before")
-    cut = left < F.col("whole_words")
-    mixed = times.withColumn("text", F.when(cut, first_words(F.col("text"), left)).otherwise(F.col("text")))
-    return mixed.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    key, size = F.xxhash64("doc_id", "source", "text"), word_count(F.col("text"))
+    single = rows_of(docs, key=key, size=size).dropDuplicates(["key"])
+    slots, _ = mix_schedule(single.select(F.col("key").alias("doc_id"), "row.source", "size"), cycled_weight)
+    taken = slots.groupBy(F.col("id").alias("key")).agg(F.sum("n_words").alias("taken"))
+    times = single.join(taken, "key").withColumn("before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size"))))
+    left = F.col("taken") - F.col("before")
+    return with_text(times, docs.columns, left < F.col("size"), first_words(F.col("row.text"), left))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
