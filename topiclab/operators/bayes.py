@@ -339,6 +339,29 @@ def top_k_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str], k: in
         F.negative("b.neg").alias("score"))
 
 
+def explain_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys..., term, label, runner_up, contribution``: what each term says for the best label over the second.
+
+    One row per kept term of a text; texts without one have none, nor has a
+    model of one class.  A text's contributions and the difference of the two
+    log priors add up to the difference of its two best scores.
+    """
+    keys = list(keys)
+    weights = text_weights(model, texts, keys)
+    best = _ranked_labels(model, texts, keys, 2, True, weights=weights).where(F.size("best") > 1)
+    sides = best.select(*keys, *(F.get("best", F.lit(i))["label"].alias(name) for i, name in enumerate(("label", "runner_up"))))
+    out = weights.select(*keys, "term", "x").join(sides, keys)
+    norms = model.class_table().select("label", "log_norm")
+    for side in ("label", "runner_up"):
+        s = model.class_terms.select(F.col("label").alias(side), "term", F.col("s").alias(f"{side}_s"))
+        n = norms.select(F.col("label").alias(side), F.col("log_norm").alias(f"{side}_norm"))
+        out = out.join(s, [side, "term"], "left").join(n, side)
+
+    def theta(side: str) -> Column:
+        return F.log(F.coalesce(F.col(f"{side}_s"), F.lit(0.0)) + model.smoothing) - F.col(f"{side}_norm")
+    return out.select(*keys, "term", "label", "runner_up", (F.col("x") * (theta("label") - theta("runner_up"))).alias("contribution"))
+
+
 def class_probabilities(model: TopicModel, texts: DataFrame, keys: Sequence[str],
                         distinct_keys: bool = False) -> DataFrame:
     """``keys..., label, probability``: posterior of every class per text."""

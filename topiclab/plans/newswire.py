@@ -274,6 +274,12 @@ def predict_class_probabilities(spark, data_dir):
     return bayes.class_probabilities(model, query_texts(spark, data_dir), ["query_id"], distinct_keys=True)
 
 
+def explain_predictions(spark, data_dir):
+    """How much each term of a submitted text spoke for its topic over the second-best one."""
+    texts = query_texts(spark, data_dir).dropDuplicates(["query_id"])
+    return bayes.explain_labels(newswire_model(spark, data_dir), texts, ["query_id"])
+
+
 def query_unknown_term_share(spark, data_dir):
     """Per submitted text: its terms, those in the training K, the unknown share."""
     td = newswire_term_docs(spark, data_dir)

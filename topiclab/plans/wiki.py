@@ -17,6 +17,7 @@ from topiclab.functions.markup import clean_wikitext as clean_col
 from topiclab.functions.text import analyze, word_count
 from topiclab.operators import bayes
 from topiclab.operators import features as feat
+from topiclab.operators.similarity import nearest_by_cosine
 from topiclab.plans.newswire import newswire_documents, query_texts
 from topiclab.plans.tables import read_table
 from topiclab.session import materialize, scratch_path, stable_path
@@ -142,6 +143,21 @@ def wiki_train_then_classify(spark, data_dir):
     return bayes.best_labels(model, query_texts(spark, data_dir), ["query_id"], distinct_keys=True)
 
 
+def similar_wiki_pages(spark, data_dir, k: int = 10):
+    """The ``k`` pages most similar to every submitted text, by cosine of tf-idf weights.
+
+    Page rows count towards idf as often as they occur; each page is one
+    candidate.
+    """
+    pages = materialize(_term_docs(page_documents(spark, data_dir)), "wiki-term-docs")
+    idf = feat.inverse_document_frequency(feat.document_frequency(pages), pages.count())
+    single = pages.select(F.col("doc_key").cast("bigint").alias("document"), "doc_id", "terms").dropDuplicates(["document"])
+    texts = query_texts(spark, data_dir).withColumnRenamed("query_id", "text").dropDuplicates(["text"])
+    best = nearest_by_cosine(feat.tfidf(texts, idf, ["text"]), feat.tfidf(single, idf, ["document"]), k)
+    return best.join(single.select("document", F.col("doc_id").alias("title")), "document").select(
+        F.col("text").alias("query_id"), "position", F.col("document").alias("page_id"), "title", "similarity")
+
+
 def term_docs_write(spark, data_dir, path: str | None = None):
     path = path or scratch_path(spark, "wiki-term-docs")
     return store.write_term_docs(dump_term_docs(spark, data_dir), path)
