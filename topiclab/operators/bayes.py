@@ -34,8 +34,11 @@ from topiclab.session import materialize
 
 DEFAULT_SMOOTHING = 1.0
 
-#: A term's heaviest classes, scored first for every text that holds the term.
+#: A term's heaviest classes, and the terms of a text for which they are scored first.
 HEAVY_CLASSES = 3
+SEED_TERMS = 8
+#: Terms in more classes than this may be left out of the join with the classes.
+LONG_LIST = 64
 
 
 @dataclass(frozen=True)
@@ -254,12 +257,14 @@ def _ranked_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str], k:
     """``keys..., best``: the ``k`` best classes of every text as rank structs, best first.
 
     A class scores its base, which needs no shared term, plus ``x * w >= 0``
-    for each shared term; a term adds at most ``u = x * max w``.  First the
-    heaviest classes of each of a text's terms give a score that k classes
-    reach.  Terms whose summed ``u`` can't lift even the best base to that
-    score are left out of the join with the classes.  Classes met by the other
-    terms are dropped if all the terms left out couldn't lift them either, and
-    only the rest are scored in full.  No dropped class can be among the best.
+    for each shared term; a term adds at most ``u = x * max w``.  All terms of
+    a text are brought into one row.  There, the heaviest classes of its
+    strongest terms give a score that ``k`` classes reach, the floor.  Terms
+    with long class lists are skipped, weakest first, while their summed ``u``
+    can't lift even the best base to the floor.  The other terms are joined
+    with their classes.  Classes that all skipped terms couldn't lift to the
+    floor are dropped, and only the rest are scored in full.  No dropped
+    class can be among the best.
     """
     keys = list(keys)
     if weights is None:
@@ -267,47 +272,60 @@ def _ranked_labels(model: TopicModel, texts: DataFrame, keys: Sequence[str], k:
     classes = model.class_table().select("label", "n_docs", "log_prior", "log_norm")
     base = F.col("log_prior") - F.col("mass") * (F.col("log_norm") - math.log(model.smoothing))
     w = model.class_terms.select("label", "term", F.log1p(F.col("s") / model.smoothing).alias("w"))
-    gain = F.sum(F.col("x") * F.col("w"))
-
-    representatives = _class_array(model, representative_classes(classes, k))
-    no_bonus = F.create_map().cast("map<string,double>")
-
-    def with_base(df: DataFrame) -> DataFrame:
-        scores = _inline_scores(F.col("classes"), F.col("mass"), no_bonus)
-        return df.withColumn("classes", representatives).withColumn("plain", F.slice(F.sort_array(scores), 1, k)).drop("classes")
 
     place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("w"), "label"))
-    heavy = (w.withColumn("place", place).where(F.col("place") <= HEAVY_CLASSES)
-             .groupBy("term").agg(F.max("w").alias("most"), F.collect_list(F.struct("label", "w")).alias("heavy")))
-    bounded = weights.select(*keys, "term", "x", "mass").join(heavy, "term").withColumn("u", F.col("x") * F.col("most"))
-
-    tried = (bounded.select(*keys, "mass", "x", F.inline("heavy")).groupBy(*keys, "label").agg(F.max("mass").alias("mass"), gain.alias("part"))
-             .join(classes, "label").groupBy(*keys, "mass").agg(F.sort_array(F.collect_list(base + F.col("part")), asc=False).alias("tried")))
-    top = F.negative(F.get("plain", F.lit(0))["neg"])
+    heavy = F.when(F.col("place") <= HEAVY_CLASSES, F.struct("label", "w", "log_prior", (F.col("log_norm") - math.log(model.smoothing)).alias("loss")))
+    lists = (w.withColumn("place", place).where(F.col("place") <= LONG_LIST + 1).join(classes, "label")
+             .groupBy("term").agg(F.max("w").alias("most"), (F.max("place") > LONG_LIST).alias("long"), F.collect_list(heavy).alias("heavy")))
+    entry = F.struct((F.col("x") * F.col("most")).alias("u"), "term", "x", "long", "heavy")
+    grouped = weights.join(lists, "term").groupBy(*keys).agg(F.max("mass").alias("mass"), F.array_sort(F.collect_list(entry)).alias("terms"))
+    rows = texts.select(*keys)
+    if distinct_keys:
+        rows = rows.distinct()
+    plain = _inline_scores(F.col("classes"), F.col("mass"), F.create_map().cast("map<string,double>"))
+    rows = (rows.join(grouped, keys, "left").withColumn("mass", F.coalesce("mass", F.lit(0.0)))
+            .withColumn("classes", _class_array(model, representative_classes(classes, k)))
+            .withColumn("plain", F.slice(F.sort_array(plain), 1, k)).drop("classes"))
+
+    strongest = F.slice("terms", F.greatest(F.size("terms") - SEED_TERMS + 1, F.lit(1)), SEED_TERMS)
+    parts = F.flatten(F.transform(strongest, lambda t: F.transform(t["heavy"], lambda c: F.struct(
+        c["label"].alias("label"), (c["log_prior"] - F.col("mass") * c["loss"]).alias("base"), (t["x"] * c["w"]).alias("gain")))))
+
+    def summed(c: Column) -> Column:
+        same = F.filter("parts", lambda other: other["label"] == c["label"])
+        return F.struct(F.aggregate(same, c["base"], lambda total, other: total + other["gain"]).alias("score"), c["label"].alias("label"))
     lowest = F.lit(float("-inf"))
-    reached = F.greatest(F.coalesce(F.get("tried", F.lit(k - 1)), lowest), F.coalesce(F.negative(F.get("plain", F.lit(k - 1))["neg"]), lowest))
+    top = F.negative(F.get("plain", F.lit(0))["neg"])
+    reached = F.greatest(F.coalesce(F.get("tried", F.lit(k - 1))["score"], lowest), F.coalesce(F.negative(F.get("plain", F.lit(k - 1))["neg"]), lowest))
     # Far above the error of summing doubles and the rounding used for ties.
-    slack = 1e-8 + 1e-11 * (F.abs(top) + F.col("mass"))
-    floors = with_base(tried).select(*keys, (reached - slack).alias("floor"), top.alias("top"))
-
-    weakest_first = Window.partitionBy(*keys).orderBy("u", "term").rowsBetween(Window.unboundedPreceding, 0)
-    terms = (bounded.drop("heavy", "most").join(floors, keys).withColumn("sum_u", F.sum("u").over(weakest_first))
-             .withColumn("skipped", F.col("top") + F.col("sum_u") < F.col("floor"))
-             .withColumn("rest", F.coalesce(F.max(F.when(F.col("skipped"), F.col("sum_u"))).over(Window.partitionBy(*keys)), F.lit(0.0))))
-    met = (terms.where(~F.col("skipped")).join(w, "term")
+    slack = 1e-8 + 1e-11 * (F.abs(F.col("top")) + F.col("mass"))
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("rest"), F.lit(0).alias("n"))
+
+    def skip(done: Column, term: Column) -> Column:
+        total = done["sum"] + term["u"]
+        fits = F.col("top") + total < F.col("floor")
+        return F.struct(total.alias("sum"), F.when(fits, total).otherwise(done["rest"]).alias("rest"), (done["n"] + fits.cast("int")).alias("n"))
+    bounded = (rows.where(F.col("terms").isNotNull()).withColumn("parts", parts).withColumn("tried", F.sort_array(F.array_distinct(F.transform("parts", summed)), asc=False))
+               .withColumn("top", top).withColumn("floor", reached - slack).withColumn("long", F.filter("terms", lambda t: t["long"]))
+               .withColumn("skip", F.aggregate("long", start, skip))
+               .select(*keys, "mass", "floor", F.col("skip.rest").alias("rest"), F.slice("long", 1, F.col("skip.n")).alias("skipped"),
+                       F.concat(F.filter("terms", lambda t: ~t["long"]), F.slice("long", F.col("skip.n") + 1, F.size("long"))).alias("joined")))
+
+    def exploded(terms: str, *columns: str) -> DataFrame:
+        # See features.explode_terms: a plain explode, or a filter on these rows, would work out the bounds again.
+        pairs = F.transform(terms, lambda t: F.struct(t["term"].alias("term"), t["x"].alias("x")))
+        return bounded.select(*keys, *columns, F.explode_outer(pairs).alias("t")).select(*keys, *columns, "t.*").where("term is not null")
+    gain = F.sum(F.col("x") * F.col("w"))
+    met = (exploded("joined", "mass", "floor", "rest").join(w, "term")
            .groupBy(*keys, "label").agg(gain.alias("bonus"), *[F.max(c).alias(c) for c in ("mass", "floor", "rest")])
            .join(classes, "label").withColumn("score", base + F.col("bonus")).where(F.col("score") + F.col("rest") >= F.col("floor")))
-    more = (met.where("rest > 0").select(*keys, "label").join(terms.where("skipped").select(*keys, "term", "x"), keys)
+    more = (met.where("rest > 0").select(*keys, "label").join(exploded("skipped"), keys)
             .join(w, ["term", "label"]).groupBy(*keys, "label").agg(gain.alias("more")))
     found = met.join(more, [*keys, "label"], "left").select(*keys, _ranked(F.col("score") + F.coalesce("more", F.lit(0.0)), F.col("label")).alias("b"))
     order = F.row_number().over(Window.partitionBy(*keys).orderBy("b"))
     found = found.withColumn("place", order).where(F.col("place") <= k).groupBy(*keys).agg(F.collect_list("b").alias("found"))
 
-    rows = texts.select(*keys)
-    if distinct_keys:
-        rows = rows.distinct()
-    rows = rows.join(_mass(weights, keys), keys, "left").withColumn("mass", F.coalesce("mass", F.lit(0.0)))
-    rows = with_base(rows).join(found, keys, "left").withColumn("found", F.coalesce("found", F.slice("plain", 1, 0)))
+    rows = rows.select(*keys, "plain").join(found, keys, "left").withColumn("found", F.coalesce("found", F.slice("plain", 1, 0)))
     others = F.filter("plain", lambda b: ~F.array_contains(F.col("found")["label"], b["label"]))
     return rows.select(*keys, F.slice(F.sort_array(F.concat("found", others)), 1, k).alias("best"))
 
