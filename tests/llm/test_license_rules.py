@@ -1,5 +1,6 @@
 """Every licence rule finds the texts that its pattern describes."""
 
+import random
 import itertools
 from re import _constants as op
 from re import _parser
@@ -49,3 +50,18 @@ def test_every_rule_finds_all_its_wordings():
 ])
 def test_usual_notices(text, label):
     assert [found["label"] for found in license_scan.scan(text)["found"]] == [label]
+
+
+def test_spans_equal_comparing_all():
+    """A span is covered if any kept one contains it, whatever the order they come in."""
+    rng = random.Random(7)
+    for _ in range(300):
+        spans, kept = Spans(), []
+        for _ in range(40):
+            start = rng.randrange(30)
+            end = start + rng.randrange(1, 12)
+            covered = any(a <= start and end <= b for a, b in kept)
+            assert spans.covers(start, end) == covered
+            if not covered:
+                spans.add(start, end)
+                kept.append((start, end))

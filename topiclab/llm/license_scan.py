@@ -9,7 +9,9 @@ is dropped; within one priority the longer match wins.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -62,6 +64,23 @@ def _by_keyword() -> dict[bytes, list[Rule]]:
 _PHRASES = tuple((label, phrase.split()[0].encode(), _whole_words(phrase)) for phrase, label in PHRASES.items())
 
 
+class Spans:
+    """Kept spans that no other kept span contains, by start and so also by end."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def covers(self, start: int, end: int) -> bool:
+        at = bisect_right(self.starts, start)
+        return at > 0 and self.ends[at - 1] >= end
+
+    def add(self, start: int, end: int) -> None:
+        """Add a span that is not covered, in place of those that it covers."""
+        at, to = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[at:max(at, to)], self.ends[at:max(at, to)] = [start], [end]
+
+
 def scan(text: str) -> dict:
     """Number of words, places of the fixed phrases, and detections left after suppression.
 
@@ -74,20 +93,24 @@ def scan(text: str) -> dict:
     phrases, found = [], []
     if keywords:
         line = b" ".join(words)
+        ends = list(accumulate(len(word) + 1 for word in words))
+
+        def number(place: int) -> int:
+            return bisect_right(ends, place)
         for label, keyword, pattern in _PHRASES:
             if keyword in keywords:
-                phrases += [{"label": label, "first_word": line.count(b" ", 0, m.start())} for m in pattern.finditer(line)]
+                phrases += [{"label": label, "first_word": number(m.start())} for m in pattern.finditer(line)]
         matches = []
         for keyword in keywords:
             for rule in by_keyword[keyword]:
                 for m in rule.pattern.finditer(line):
                     label = rule.label or m[1].decode().replace(" ", "-")
                     matches.append((rule.priority, m.start() - m.end(), m.start(), m.end(), label, rule.score))
-        kept: list[tuple[int, int]] = []
+        kept = Spans()
         for _, _, start, end, label, score in sorted(matches):
-            if not any(a <= start and end <= b for a, b in kept):
-                kept.append((start, end))
-                found.append({"label": label, "first_word": line.count(b" ", 0, start), "n_words": line.count(b" ", start, end) + 1, "score": score})
+            if not kept.covers(start, end):
+                kept.add(start, end)
+                found.append({"label": label, "first_word": number(start), "n_words": number(end - 1) - number(start) + 1, "score": score})
     return {"n_words": len(words), "phrases": phrases, "found": found}
 
 
