@@ -1,7 +1,7 @@
 """Every licence rule finds the texts that its pattern describes."""
 
-import random
 import itertools
+import random
 from re import _constants as op
 from re import _parser
 
@@ -56,7 +56,7 @@ def test_spans_equal_comparing_all():
     """A span is covered if any kept one contains it, whatever the order they come in."""
     rng = random.Random(7)
     for _ in range(300):
-        spans, kept = Spans(), []
+        spans, kept = license_scan.Spans(), []
         for _ in range(40):
             start = rng.randrange(30)
             end = start + rng.randrange(1, 12)
