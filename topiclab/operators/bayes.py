@@ -133,15 +133,11 @@ def fit(term_docs: DataFrame, min_df: int = feat.DEFAULT_MIN_DF,
         td = materialize(td, "term-docs")
     n_docs = td.count()
 
-    # Document frequencies are written once: their row count is V, their
-    # terms are the vocabulary and their filter is K.  The numbered
-    # vocabulary and label tables are only needed when the model is stored
-    # or vectors are built, so they stay lazy.
-    doc_freq = feat.document_frequency(td)
-    if persist:
-        doc_freq = materialize(doc_freq, "doc-freq")
+    # Document frequencies are written once, in the order of their terms:
+    # their row count is V, their terms are the vocabulary and their filter is K.
+    doc_freq = feat.stored_in_order(feat.document_frequency(td), "term", "doc-freq")
     vocab_size = doc_freq.count()
-    vocab = feat.dense_ids(doc_freq.select("term"), "term", "term_id")
+    vocab = feat.numbered(doc_freq, "term", "term_id")
     idf = feat.inverse_document_frequency(doc_freq, n_docs, min_df)
 
     labels = feat.label_dictionary(td)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from topiclab.functions.text import analyze
 from topiclab.operators.labels import first_label
-from topiclab.session import spread_for_cpu
+from topiclab.session import materialize, spread_for_cpu
 
 DEFAULT_MIN_DF = 4
 
@@ -74,31 +74,37 @@ def inverse_document_frequency(doc_freq: DataFrame, n_docs: int,
         "term", "df", (F.lit(float(n_docs)) / F.col("df")).alias("idf"))
 
 
+def stored_in_order(rows: DataFrame, col: str, name: str) -> DataFrame:
+    """Write rows sorted by ``col``, with a ``place`` for :func:`numbered`.
+
+    Spark samples the values for ranges of about equal size, so a prefix that
+    most values share is spread over tasks.  The ranges hold for this copy
+    only, which is why it is stored.
+    """
+    ordered = rows.where(F.col(col).isNotNull()).repartitionByRange(col).sortWithinPartitions(col)
+    return materialize(ordered.withColumn("place", F.monotonically_increasing_id()), name)
+
+
+def numbered(stored: DataFrame, col: str, id_col: str) -> DataFrame:
+    """``col, id_col``: the rows of a table from :func:`stored_in_order`, numbered from 0.
+
+    A place holds the number of a range in its upper bits and the row within
+    it in the lower 33.  Only the sizes of the ranges pass through one task.
+    """
+    ranges = stored.select(col, F.shiftright("place", 33).alias("range"), F.col("place").bitwiseAND((1 << 33) - 1).alias("row"))
+    sizes = ranges.groupBy("range").agg(F.count("*").alias("size"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    return ranges.join(offsets, "range").select(col, (F.col("offset") + F.col("row")).cast("int").alias(id_col))
+
+
 def dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
     """Number the distinct non-NULL values of ``col`` densely from 0.
 
     Ids follow ascending code-point order (the order of UTF-8 bytes) and do
-    not depend on partitioning.  Values are bucketed by the first two bytes
-    of their UTF-8 form, which sort like the values themselves; each bucket
-    is numbered in its own task and shifted by the running count of the
-    buckets before it.  Only the bucket-count table, at most 65,792 rows,
-    passes through a single task; no global sort funnels the values through
-    one partition.
+    not depend on partitioning.
     """
-    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
-    bucketed = distinct.withColumn("_bucket", F.substring(F.encode(col, "UTF-8"), 1, 2))
-    counts = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = bucketed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(col)))
-    return numbered.join(offsets, "_bucket").select(
-        col, (F.col("_offset") + F.col("_rank") - 1).cast("int").alias(id_col))
+    return numbered(stored_in_order(values.select(col).distinct(), col, f"ordered-{id_col}".replace("_", "-")), col, id_col)
 
 
 def vocabulary(term_docs: DataFrame) -> DataFrame:

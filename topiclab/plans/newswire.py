@@ -121,11 +121,11 @@ def corpus_counts(spark, data_dir):
 
 
 def vocabulary(spark, data_dir):
-    return materialize(feat.vocabulary(newswire_term_docs(spark, data_dir)), "vocabulary")
+    return feat.vocabulary(newswire_term_docs(spark, data_dir))
 
 
 def label_dictionary(spark, data_dir):
-    return materialize(feat.label_dictionary(newswire_corpus(spark, data_dir)), "labels")
+    return feat.label_dictionary(newswire_corpus(spark, data_dir))
 
 
 def document_frequency(spark, data_dir):
@@ -153,7 +153,7 @@ def tfidf(spark, data_dir):
 def _vectors(spark, data_dir):
     td = newswire_term_docs(spark, data_dir)
     idf = materialize(_idf(td), "idf")
-    vocab = materialize(feat.vocabulary(td), "vocabulary")
+    vocab = feat.vocabulary(td)
     weights = feat.tfidf(td, idf, ["row_key"])
     vec = feat.vectorize(td, weights, vocab, vocab.count(), ["row_key"])
     return td, vec
