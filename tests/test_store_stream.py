@@ -42,6 +42,15 @@ def test_unfinished_version_is_ignored(spark, scratch):
     assert rebuilt == []
 
 
+def test_a_store_keeps_its_number_of_buckets(spark, scratch):
+    rows = [(str(i), ["a"], ["t"], None, "old") for i in range(30)]
+    for buckets, body in ((4, "old"), (7, "the newer body")):
+        batch = spark.createDataFrame([(*r[:4], body) for r in rows], store.UPSERT_SCHEMA)
+        store.upsert_latest(batch, f"{scratch}/store", buckets=buckets)
+    stored = store.read_upsert_rows(spark, f"{scratch}/store").collect()
+    assert sorted((r.doc_id, r.body) for r in stored) == sorted((r[0], "the newer body") for r in rows)
+
+
 def test_upsert_is_order_independent(spark, small_dir, scratch):
     docs = newswire.newswire_documents(spark, small_dir)
     rows = docs.select("doc_id", "labels", F.array().cast("array<string>").alias("terms"), "article_ts", "body")

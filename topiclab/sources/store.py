@@ -115,6 +115,13 @@ def read_upsert_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(UPSERT_SCHEMA).parquet(*latest.values())
 
 
+def _bucket_count(spark: SparkSession, path: str) -> int | None:
+    """The number of buckets that a store was started with, from the names of its versions."""
+    fs, root = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return next((int(name.rsplit("-of-", 1)[1]) for name in sorted(names) if name.startswith("v-") and "-of-" in name), None)
+
+
 def upsert_latest(batch: DataFrame, path: str, buckets: int = UPSERT_BUCKETS) -> None:
     """Merge ``batch`` (``doc_id, labels, terms, article_ts, body``) into the store.
 
@@ -126,9 +133,11 @@ def upsert_latest(batch: DataFrame, path: str, buckets: int = UPSERT_BUCKETS) ->
     only the buckets present in the batch are read, merged and written as a
     new version of those buckets.  Earlier versions stay in place (a reader
     takes the newest complete one of each bucket), so an upsert stopped
-    half-way leaves the store as it was.
+    half-way leaves the store as it was.  ``buckets`` counts for a new store
+    only; an existing one keeps its number.
     """
     spark = batch.sparkSession
+    buckets = _bucket_count(spark, path) or buckets
     keyed = batch.select("doc_id", "labels", "terms", "article_ts", "body").withColumn(
         "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
     latest = _bucket_versions(spark, path)
@@ -146,7 +155,7 @@ def upsert_latest(batch: DataFrame, path: str, buckets: int = UPSERT_BUCKETS) ->
         "doc_id", F.col("w.labels").alias("labels"), F.col("w.terms").alias("terms"),
         F.col("w.ts").alias("article_ts"), F.col("w.b").alias("body"), "bucket")
     merged.write.mode("error").partitionBy("bucket").parquet(
-        f"{path.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        f"{path.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-of-{buckets}")
 
 
 def read_upsert_store(spark: SparkSession, path: str) -> DataFrame:
