@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ BASE_KINDS = (
 _STRING = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 _WORD = r"(?<![A-Za-z0-9])[A-Za-z]{8,}+"
 _LETTERS = 128
+#: Items of a block of running values, and characters of a page of text.
+_BLOCK = 256
+_PAGE = 1024
 _SPAN = "struct<start:int,end:int,rank:int,kind:string>"
 
 
@@ -72,25 +76,49 @@ def train(samples: DataFrame) -> Column:
     return F.split(F.lit(table), ",").cast("array<double>")
 
 
-def _found(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
-    """Spans of the leftmost matches that do not overlap, if their group is long enough."""
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``first``, then for each item what ``step`` makes of the value before it and the item.
+
+    An append copies the array it extends, so values are gathered in blocks:
+    time grows with the number of items, not with its square.
+    """
+    def block(items: Column, done: Column, at: Column) -> Column:
+        last = F.element_at(F.element_at(done, -1), -1)
+        values = F.aggregate(F.slice(items, at, _BLOCK), F.array(last), lambda values, item: F.array_append(values, step(F.element_at(values, -1), item)))
+        return F.array_append(done, values)
+
+    def blocks(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_BLOCK))
+        return F.aggregate(starts, F.array(F.array(first)), lambda done, at: block(items, done, at))
+    later = F.transform(_let(items, blocks), lambda values, i: F.when(i == 0, values).otherwise(F.slice(values, 2, _BLOCK)))
+    return F.flatten(later)
+
+
+def _found(text: Column, pattern: str, group: int, kind: str, rank: int, is_secret: Callable[[Column], Column]) -> Column:
+    """Spans of the leftmost matches that do not overlap, if their group is a secret."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
-    parts = F.arrays_zip(hits.alias("hit"), values.alias("value"), F.split(text, pattern, -1).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    parts = F.zip_with(F.arrays_zip(hits.alias("hit"), values.alias("value")), F.split(text, pattern, -1), lambda match, gap: F.struct(
+        F.length(gap).alias("gap"), F.coalesce(F.length(match["hit"]), F.lit(0)).alias("length"), F.coalesce(is_secret(match["value"]), F.lit(False)).alias("keep")))
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["hit"]), F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"))
-        keep = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    def spans(parts: Column) -> Column:
+        ends = F.slice(running(parts, F.lit(0), lambda at, part: at + part["gap"] + part["length"]), 2, F.size(parts))
+        found = F.zip_with(parts, ends, lambda part, end: F.when(part["keep"], F.struct(
+            (end - part["length"]).alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"))))
+        return F.filter(found, lambda span: span.isNotNull())
+    return F.when(text.rlike(pattern), _let(parts, spans)).otherwise(F.array()).cast(f"array<{_SPAN}>")
 
 
 def base_spans(text: Column) -> Column:
     """Spans of the fixed patterns, by start and kind: array of (start, end, rank, kind)."""
-    return F.array_sort(F.concat(*(_found(text, pattern, group, least, kind, rank) for rank, (kind, pattern, group, least) in enumerate(BASE_KINDS))),
+    def long_enough(least: int) -> Callable[[Column], Column]:
+        return lambda value: F.length(value) >= least
+    return F.array_sort(F.concat(*(_found(text, pattern, group, kind, rank, long_enough(least)) for rank, (kind, pattern, group, least) in enumerate(BASE_KINDS))),
                         _by_place)
 
 
@@ -101,11 +129,29 @@ def _by_place(a: Column, b: Column) -> Column:
 
 def random_spans(text: Column, model: Column, threshold: float) -> Column:
     """Spans of long strings whose mean log-likelihood ratio per character exceeds ``threshold``."""
-    def ratio(span: Column) -> Column:
-        codes = F.transform(F.split(F.substring(text, span["start"] + 1, span["end"] - span["start"]), ""), F.ascii)
+    def ratio(value: Column) -> Column:
+        codes = F.transform(F.split(value, ""), F.ascii)
         pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: F.element_at(model, (a * _LETTERS + b + 1).cast("int")))
         return F.aggregate(pairs, F.lit(0.0), lambda s, x: s + x) / F.size(codes)
-    return F.filter(_found(text, _STRING, 0, 20, "random", len(BASE_KINDS)), lambda span: ratio(span) > threshold)
+    return _found(text, _STRING, 0, "random", len(BASE_KINDS), lambda value: F.when(F.length(value) >= 20, ratio(value) > threshold))
+
+
+def _with_free(base: Column, others: Column) -> Column:
+    """All spans of ``base``, and those of ``others`` that touch none of them, by place.
+
+    A span is free if the spans of ``base`` before it end by its start and
+    those after it start at its end or later.
+    """
+    def is_base(span: Column) -> Column:
+        return span["rank"] < len(BASE_KINDS)
+
+    def free(spans: Column) -> Column:
+        ended = running(spans, F.lit(0), lambda end, span: F.when(is_base(span), F.greatest(end, span["end"])).otherwise(end))
+        begun = F.reverse(running(F.reverse(spans), F.lit(2 ** 31 - 1), lambda start, span: F.when(is_base(span), span["start"]).otherwise(start)))
+        placed = F.arrays_zip(spans.alias("span"), ended.alias("ended"), F.slice(begun, 2, F.size(begun)).alias("begun"))
+        kept = F.filter(placed, lambda p: is_base(p["span"]) | ((p["ended"] <= p["span"]["start"]) & (p["begun"] >= p["span"]["end"])))
+        return F.transform(kept, lambda p: p["span"])
+    return F.when(F.size(others) > 0, _let(F.array_sort(F.concat(base, others), _by_place), free)).otherwise(base)
 
 
 def with_secrets(docs: DataFrame, model: Column, text_col: str = "text", threshold: float = 1.0, base: str = "base_spans", spans: str = "secret_spans") -> DataFrame:
@@ -117,20 +163,22 @@ def with_secrets(docs: DataFrame, model: Column, text_col: str = "text", thresho
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     docs = docs.withColumn(base, base_spans(text))
-    free = F.filter(random_spans(text, model, threshold), lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return docs.withColumn(spans, F.array_sort(F.concat(F.col(base), free), _by_place))
+    return docs.withColumn(spans, random_spans(text, model, threshold)).withColumn(spans, _with_free(F.col(base), F.col(spans)))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span replaced by ``mark``; overlapping spans give one mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(fresh, F.concat(done["out"], gap, F.lit(mark))).otherwise(done["out"]).alias("out"))
-    cleaned = F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, cleaned).otherwise(text)
+    def passage(pages: Column, start: Column, end: Column) -> Column:
+        """Part of the text, read from the pages it lies on instead of from the text's start."""
+        first, last = F.floor(start / _PAGE).cast("int"), F.floor(end / _PAGE).cast("int")
+        return F.substring(F.array_join(F.slice(pages, first + 1, last - first + 1), ""), start - first * _PAGE + 1, end - start)
+
+    def cleaned(pages: Column) -> Column:
+        ended = running(spans, F.lit(0), lambda end, span: F.greatest(end, span["end"]))
+        pieces = F.zip_with(ended, spans, lambda end, span: F.when(span.isNull(), passage(pages, end, F.length(text))).when(
+            span["start"] >= end, F.concat(passage(pages, end, span["start"]), F.lit(mark))).otherwise(""))
+        return F.array_join(pieces, "")
+    return F.when(F.size(spans) > 0, _let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), F.lit(0)), cleaned)).otherwise(text)
 
 
 def _listed(spans: str) -> Column:
