@@ -17,6 +17,7 @@ from topiclab.functions.markup import clean_wikitext as clean_col
 from topiclab.functions.text import analyze, word_count
 from topiclab.operators import bayes
 from topiclab.operators import features as feat
+from topiclab.operators.links import link_graph, linked_names, page_rank
 from topiclab.operators.similarity import nearest_by_cosine
 from topiclab.plans.newswire import newswire_documents, query_texts
 from topiclab.plans.tables import read_table
@@ -158,6 +159,28 @@ def similar_wiki_pages(spark, data_dir, k: int = 10):
         F.col("text").alias("query_id"), "position", F.col("document").alias("page_id"), "title", "similarity")
 
 
+def _linking_pages(spark, data_dir) -> DataFrame:
+    """One row per page: page_id, title, redirect_title and the names it links to."""
+    links = linked_names(F.col("body")).alias("links")
+    docs = page_documents(spark, data_dir).select(F.col("doc_key").cast("bigint").alias("page_id"), F.col("doc_id").alias("title"), "redirect_title", links)
+    return materialize(docs.dropDuplicates(["page_id"]), "page-links")
+
+
+def wiki_link_graph(spark, data_dir):
+    """Links between wiki pages, with redirects followed to the page they lead to."""
+    return link_graph(_linking_pages(spark, data_dir))
+
+
+def wiki_page_rank(spark, data_dir):
+    """Importance of every wiki page that is no redirect, by the links between them."""
+    linking = _linking_pages(spark, data_dir)
+    links = materialize(link_graph(linking), "link-graph")
+    pages = linking.where("redirect_title is null").select("page_id", "title")
+    linked = links.groupBy(F.col("to_page_id").alias("page_id")).agg(F.count("*").alias("n"))
+    return (pages.join(page_rank(pages.select("page_id"), links), "page_id").join(linked, "page_id", "left")
+            .select("page_id", "title", F.coalesce("n", F.lit(0)).alias("n_linking"), "page_rank"))
+
+
 def term_docs_write(spark, data_dir, path: str | None = None):
     path = path or scratch_path(spark, "wiki-term-docs")
     return store.write_term_docs(dump_term_docs(spark, data_dir), path)
