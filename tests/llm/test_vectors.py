@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from topiclab.llm.near_vectors import near_vectors
+from topiclab.llm.near_vectors import BUCKET_ROWS, near_vectors, planes_needed
 from topiclab.llm.vector_search import best_of_blocks, top_products
 
 
@@ -39,6 +39,12 @@ def test_near_vectors_equal_brute_force(vectors):
     assert near_vectors(vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [0, 1, 100, 5_000, 50_000, 500_000_000])
+def test_buckets_keep_their_size(rows):
+    assert rows / 2 ** planes_needed(rows) <= BUCKET_ROWS
+    assert planes_needed(10 * rows) - planes_needed(rows) <= 4
+
+
 def test_stars_and_chains_of_one_bucket_stay_whole(spark):
     """Leaves reach each other over their centre only, and a chain's ends over all its members."""
     axes, leaf, step = np.eye(24), np.radians(11), np.radians(8)

@@ -25,6 +25,8 @@ from topiclab.session import materialize
 
 #: Vectors of one slice of a bucket; a task compares at most two slices.
 SLICE_ROWS = 4096
+#: Different vectors of one label that share a bucket, on average.
+BUCKET_ROWS = 64
 _TILE = 1024
 
 
@@ -34,6 +36,11 @@ def tables_needed(similarity: float, planes: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
+def planes_needed(vectors: int) -> int:
+    """Planes that cut so many vectors into buckets of at most ``BUCKET_ROWS`` on average."""
+    return min(30, max(1, math.ceil(math.log2(max(1, vectors) / BUCKET_ROWS))))
+
+
 def usable(vector: str):
     """True for a vector without null or non-finite components."""
     return (F.col(vector).isNotNull()
@@ -94,7 +101,7 @@ def _links(similarity: float):
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                 similarity: float = 0.98, planes: int = 10, recall: float = 0.999999, seed: int = 7) -> DataFrame:
+                 similarity: float = 0.98, planes: int | None = None, recall: float = 0.999999, seed: int = 7) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors are linked if their labels are equal and not null and their
@@ -107,12 +114,14 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     A pair at the threshold is found with probability ``recall``, a closer
     one more often.  Equal vectors are always found: they are compared once
-    for all copies.  Raise ``planes`` by one each time the largest label
-    doubles, to keep buckets at their size.
+    for all copies.  Unless ``planes`` is given, it grows by one each time the
+    largest label doubles, so that buckets keep their size.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
     sound = rows.where(usable("vector") & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull() & F.col("label").isNotNull())
     distinct = sound.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")).withColumn("dim", F.size("vector"))
+    if planes is None:
+        planes = planes_needed(distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0)
     tables = tables_needed(similarity, planes, recall)
     nodes = materialize(distinct.mapInArrow(_codes(planes, tables, seed), T.StructType([*distinct.schema, T.StructField("codes", T.ArrayType(T.IntegerType()))])), "vector-codes")
 
