@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from topiclab.llm import vector_search
 from topiclab.llm.near_vectors import BUCKET_ROWS, near_vectors, planes_needed
 from topiclab.llm.vector_search import best_of_blocks, top_products
 
@@ -67,6 +68,29 @@ def test_top_products_equal_brute_force(vectors):
     assert top_products(whole.limit(0), F.col("vec_id") % 20 == 0, "vec_id", F.col("w")).count() == 0
 
 
+@pytest.mark.parametrize("spread", [1, 40])
+def test_search_over_many_blocks_equals_brute_force(spark, monkeypatch, spread):
+    """Blocks, batches, stripes and parts are small here, so that all of them are many.  Ties are frequent."""
+    for name, value in {"BLOCK_ROWS": 16, "QUERY_ROWS": 8, "STRIPE_BLOCKS": 3, "STRIPE_BOUNDS": 20}.items():
+        monkeypatch.setattr(vector_search, name, value)
+    tables, store = {}, vector_search.materialize
+    monkeypatch.setattr(vector_search, "materialize", lambda df, name: tables.setdefault(name, []).append(df := store(df, name)) or df)
+    rng = np.random.default_rng(6)
+    centres = np.repeat(rng.integers(-spread, spread + 1, (100, 6)), 16, axis=0)  # neighbours in id order are alike
+    weights = centres + rng.integers(-1, 2, centres.shape)
+    rows = spark.createDataFrame([(i, w.tolist()) for i, w in enumerate(weights.astype(float))], "vec_id long, w array<double>")
+    got = sorted(map(tuple, top_products(rows, F.col("vec_id") % 50 == 0, "vec_id", F.col("w"), k=5).collect()))
+    scores = weights @ weights.T
+    want = [(q, rank, i, scores[q, i]) for q in range(0, len(weights), 50)
+            for rank, i in enumerate(sorted((i for i in range(len(weights)) if i != q), key=lambda i: (-scores[q, i], i))[:5], 1)]
+    assert got == want
+    batches, blocks = tables["search-queries"][0].count(), tables["search-blocks"][0].count()
+    assert batches > 3 and blocks >= 100
+    if spread == 40:
+        searched = tables["search-best"][0].union(tables["search-open"][0]).distinct().count()
+        assert searched < batches * blocks / 2
+
+
 def test_blocks_below_the_bound_are_skipped():
     rng = np.random.default_rng(2)
     blocks = [(np.arange(10) + 10 * b, rng.integers(0, 3, (10, 4)) + 50.0 * (b == 0)) for b in range(8)]
