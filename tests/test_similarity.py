@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tests_support import analyse_python, ranked_by_hand
 from test_wiki_bruteforce import clean_python
 
-from topiclab.operators import bayes, similarity
+from topiclab.operators import bayes, ranking
 from topiclab.operators.similarity import nearest_by_cosine
 from topiclab.plans import newswire, wiki
 
@@ -72,13 +73,21 @@ def test_long_lists_are_read_in_part(spark, monkeypatch):
     def table(vectors, name):
         return spark.createDataFrame([(i, t, w) for i, x in vectors.items() for t, w in x.items()] + [(0, "zero", 0.0)], f"{name} long, term string, x double")
     want = best_by_hand(texts, documents, 5)
-    for lowest in (24, 2):
-        monkeypatch.setattr(similarity, "LOWEST_LEVEL", lowest)
+    for most in (4_000_000, 1_000):
+        monkeypatch.setattr(ranking, "BLOCK_WEIGHTS", most)
         got = nearest_by_cosine(table(texts, "text"), table(documents, "document"), 5).collect()
         assert {(r.text, r.position): (r.document, r.similarity) for r in got} == want
     assert nearest_by_cosine(table({}, "text"), table(documents, "document")).count() == 0
 
 
+def test_no_pair_of_text_and_document_is_joined(spark):
+    """Pairs grow with texts times documents, so they must not reach a join or a shuffle."""
+    rows = spark.range(50).select(F.col("id").alias("text"), F.lit("common").alias("term"), F.lit(1.0).alias("x"))
+    best = nearest_by_cosine(rows, rows.withColumnRenamed("text", "document"), 2)
+    assert "Join" not in best._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.text, r.position, r.document) for r in best.collect()) == [(t, p, p - 1) for t in range(50) for p in (1, 2)]
+
+
 def test_contributions_explain_the_two_best_scores(spark, data_dir):
     model = newswire.newswire_model(spark, data_dir)
     texts = newswire.query_texts(spark, data_dir).dropDuplicates(["query_id"])
