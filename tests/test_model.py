@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,9 @@ def test_estimator(spark, term_docs):
     fitted = TopicClassifier(keyCols=["qid"]).fit(term_docs)
     got = {r.qid: r.prediction for r in fitted.transform(_texts(spark)).collect()}
     assert got == {i: label for i, (_, label, _) in enumerate(QUERIES)}
+
+
+def test_texts_are_not_joined_with_the_classes_of_their_terms(spark, model):
+    """A common term has as many rows as classes, for each text that holds it."""
+    plan = bayes.best_labels(model, _texts(spark), ["qid"], distinct_keys=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[label#\d+,term#\d+,s#\d+\]", plan)) == 1

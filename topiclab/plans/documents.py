@@ -33,7 +33,7 @@ def language_id_holdout(spark, data_dir):
     fold = evaluation.fold_of("doc_id")
     model = bayes.fit(td.where(fold != 0))
     test = td.where(fold == 0)
-    preds = bayes.best_labels(model, test, ["row_key"])
+    preds = bayes.best_labels(model, test, ["row_key"], distinct_keys=True)
     return test.select("row_key", "doc_id").join(preds, "row_key").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "label", "score")
 
