@@ -117,3 +117,10 @@ def test_vocabulary_estimate_from_a_slice_of_the_terms(spark):
     row = approx_vocabulary_size(docs, slice_terms=8000).first()
     assert abs(row.n_terms_estimate / 40000 - 1) < 0.05
     assert abs(row.n_kept_estimate / 25000 - 1) < 0.05
+
+
+def test_folds_are_stored_one_by_one(spark, small_dir):
+    """Five models in one plan are more than a small driver can hold."""
+    folds = newswire.cross_validated_accuracy(spark, small_dir)
+    assert "Aggregate" not in folds._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.fold for r in folds.collect()) == [0, 1, 2, 3, 4]
