@@ -89,6 +89,20 @@ def test_common_prefixes_are_dealt_to_small_groups():
     assert len({find(node) for node in root}) == 1
 
 
+def test_long_texts_that_share_a_passage_are_no_candidates():
+    """Made-up texts of some 4,000 words each: only the two that are near copies are compared in full."""
+    own = [" ".join(f"w{i}_{k}" for k in range(3900 + 20 * i)) for i in range(30)]
+    texts = pa.RecordBatch.from_pydict({"text": [f"one passage that all have {text}" for text in [*own, own[0] + " end"]]})
+    counts = np.full(jaccard_join.BUCKETS, 5, np.uint64)
+    shared = next(shingle_sets(pa.array(["one passage that all have"]), 5))
+    counts[(shared & np.uint64(jaccard_join.BUCKETS - 1)).astype(np.int64)] = 1
+    rows = pa.Table.from_batches(jaccard_join._prefixes(5, 80, SimpleNamespace(value=counts << np.uint64(40)), 1000)([texts]))
+    rows = rows.sort_by([("gram", "ascending"), ("cell", "ascending")]).combine_chunks()
+    links = {pair for found in jaccard_join._candidates(80, ["gram", "cell"])(rows.to_batches()) for pair in zip(*(column.to_pylist() for column in found.columns))}
+    first, last = (jaccard_join._signature(grams) for i, grams in enumerate(shingle_sets(texts.column("text"), 5)) if i in (0, 30))
+    assert {frozenset(pair) for pair in links} == {frozenset((first, last))}
+
+
 def test_secret_spans(spark):
     # All credentials here are made up for the test.
     texts = ["é token = 'abcdef12' x", "password: short and password=abc", "AKIA" + "Q7" * 9, "0" * 23 + " " + "0a" * 12, None, "", "key " + "kZ8qL2vX9tR4wB7nM1cY5s", "internationalizations everywhere"]

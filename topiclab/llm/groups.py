@@ -15,11 +15,11 @@ def sorted_runs(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str], least: int = 1) -> Iterator[dict[str, np.ndarray]]:
-    """Yield the columns of each run of equal keys that has at least ``least`` rows.
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
+    """Yield columns that hold only whole runs of equal keys, with the bounds of the runs.
 
     The input is a partition made by :func:`sorted_runs`.  A run may cross
-    batches; only the open run is held in memory.
+    batches; only the open run and one batch are held in memory.
     """
     held: dict[str, np.ndarray] | None = None
     for batch in batches:
@@ -28,16 +28,22 @@ def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str], least: int = 1)
         cols = {name: batch.column(i).to_numpy(zero_copy_only=False) for i, name in enumerate(batch.schema.names)}
         if held is not None:
             cols = {name: np.concatenate([held[name], values]) for name, values in cols.items()}
-        rows = len(cols[keys[0]])
-        fresh = np.zeros(rows - 1, bool)
+        fresh = np.zeros(len(cols[keys[0]]) - 1, bool)
         for key in keys:
             fresh |= cols[key][1:] != cols[key][:-1]
-        starts = np.concatenate([[0], np.flatnonzero(fresh) + 1])
-        for i in np.flatnonzero(np.diff(starts) >= least):
-            yield {name: values[starts[i]:starts[i + 1]] for name, values in cols.items()}
-        held = {name: values[starts[-1]:] for name, values in cols.items()}
-    if held is not None and len(held[keys[0]]) >= least:
-        yield held
+        bounds = np.concatenate([[0], np.flatnonzero(fresh) + 1])
+        if len(bounds) > 1:
+            yield {name: values[:bounds[-1]] for name, values in cols.items()}, bounds
+        held = {name: values[bounds[-1]:] for name, values in cols.items()}
+    if held is not None:
+        yield held, np.array([0, len(held[keys[0]])])
+
+
+def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str], least: int = 1) -> Iterator[dict[str, np.ndarray]]:
+    """Yield the columns of each run of equal keys that has at least ``least`` rows (see :func:`whole_runs`)."""
+    for cols, bounds in whole_runs(batches, keys):
+        for i in np.flatnonzero(np.diff(bounds) >= least):
+            yield {name: values[bounds[i]:bounds[i + 1]] for name, values in cols.items()}
 
 
 def split_large(df: DataFrame, keys: Sequence[str], row: str, weight: str, limit: int) -> DataFrame:

@@ -11,9 +11,8 @@ passage that thousands of texts share stays out of them.
    one node from here on.
 2. A second scan emits the prefixes.  Rows of one n-gram meet in a task, or in
    several if very many texts have it.  There, length, position and suffix
-   filters leave the pairs that may be linked.  Only a spanning forest of those
-   pairs is passed on, never all pairs.  The families that it makes are sifted
-   once more by a finer suffix filter.
+   filters leave the pairs that may be linked.  A large group passes on only a
+   spanning forest of them, never all pairs.
 3. The candidates' families get their full sets once.  Each family is searched
    breadth first: texts already reached are not compared again, so a group of
    thousands of near copies takes few comparisons.
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiclab.llm.components import connected_components
-from topiclab.llm.groups import runs, sorted_runs, split_large
+from topiclab.llm.groups import runs, sorted_runs, split_large, whole_runs
 from topiclab.llm.words import mix, shingle_sets, slices
 from topiclab.plans.tables import read_table
 from topiclab.session import materialize
@@ -37,11 +36,14 @@ from topiclab.session import materialize
 #: Hash buckets in which n-grams are counted; the order of n-grams needs no exact counts.
 BUCKETS = 1 << 20
 _SLABS = 16
-#: The suffix filter deals a set to parts of about this many n-grams, by hash.  Large
-#: sets need more parts, or chance differences between parts no longer show.
-_PART_GRAMS = 64
-#: Smaller parts, kept once per text, sift the families before their full sets are sent.
-_FINE_PART_GRAMS = 12
+#: The suffix filter deals a set to parts of at most about this many n-grams, by hash.
+#: In parts of 30 or more, two long texts with nothing in common look alike to nine
+#: tenths, and all long texts would become one family of candidates.
+_PART_GRAMS = 12
+#: Groups of up to so many texts are compared together with others, larger ones alone.
+_SMALL_RUN = 16
+#: Sizes of parts that are compared at a time.
+_CELLS = 4_000_000
 #: Texts of one n-gram in a slice; a task compares at most two slices.
 PREFIX_ROWS = 50_000
 #: N-grams of one family that a task holds, about 8 bytes each and some working space.
@@ -52,33 +54,33 @@ def _signature(grams: np.ndarray) -> int:
     return int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
-def _parts(grams: np.ndarray, part_grams: int) -> bytes:
-    """Sizes of the parts of a set, up to 255, their number a power of two from 8 on."""
-    bits = max(3, (len(grams) // part_grams).bit_length())
-    return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+def _parts(grams: np.ndarray) -> bytes:
+    """Sizes of the parts of a set modulo 16, two in a byte; the number of parts is a power of two from 8 on."""
+    bits = max(3, (len(grams) // _PART_GRAMS).bit_length())
+    sizes = np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8) & 15
+    return (sizes[::2] << 4 | sizes[1::2]).tobytes()
 
 
 def _profiles(n: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            sizes, signatures, parts = [], [], []
+            sizes, signatures = [], []
             for grams in shingle_sets(batch.column("text"), n):
                 sizes.append(len(grams))
                 signatures.append(_signature(grams) if len(grams) else None)
-                parts.append(_parts(grams, _FINE_PART_GRAMS))
                 if len(grams):
                     np.add.at(counts, (grams & np.uint64(BUCKETS - 1)).astype(np.int64), 1)
             rows = len(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(parts, pa.binary()), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
-                ["id", "n_shingles", "node", "parts", "slab", "counts"])
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
+                ["id", "n_shingles", "node", "slab", "counts"])
             id_type = batch.column("id").type
         if counts.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(_SLABS, id_type), pa.nulls(_SLABS, pa.int64()), pa.nulls(_SLABS, pa.int64()), pa.nulls(_SLABS, pa.binary()), pa.array(range(_SLABS), pa.int32()),
+                [pa.nulls(_SLABS, id_type), pa.nulls(_SLABS, pa.int64()), pa.nulls(_SLABS, pa.int64()), pa.array(range(_SLABS), pa.int32()),
                  pa.array([part.tobytes() for part in np.split(counts, _SLABS)], pa.binary())],
-                ["id", "n_shingles", "node", "parts", "slab", "counts"])
+                ["id", "n_shingles", "node", "slab", "counts"])
     return scan
 
 
@@ -123,7 +125,7 @@ def _prefixes(n: int, percent: int, ranks, limit: int):
                     prefixes.append(order[:size + (-percent * size) // 100 + 1])
                     nodes.append(node)
                     sizes.append(size)
-                    parts.append(_parts(grams, _PART_GRAMS))
+                    parts.append(_parts(grams))
                 if not nodes:
                     continue
                 lengths = np.array([len(p) for p in prefixes])
@@ -136,60 +138,90 @@ def _prefixes(n: int, percent: int, ranks, limit: int):
     return scan
 
 
-class _Overlap:
-    """Upper bounds of the overlaps of sets, from the sizes of their parts."""
-
-    def __init__(self, parts: np.ndarray):
-        self.parts = [np.frombuffer(p, np.uint8) for p in parts]
-        self.count = np.array([len(p) for p in self.parts])
-
-    def reaches(self, x: int, others: np.ndarray, need: np.ndarray) -> np.ndarray:
-        """Whether the sets ``others`` may share ``need`` n-grams with set ``x``."""
-        fits = np.ones(len(others), bool)
-        for count in np.unique(self.count[others]):
-            at = np.flatnonzero(self.count[others] == count)
-            own, their = self.parts[x][None], np.stack([self.parts[i] for i in others[at]])
-            full = (own == 255).any() | (their == 255).any(1)
-            parts = min(own.shape[1], count)
-            own, their = (v.reshape(len(v), parts, -1).sum(2, dtype=np.int64) for v in (own, their))
-            fits[at] = full | (np.minimum(own, their).sum(1) >= need[at])
-        return fits
+class _Filter:
+    """Tells which pairs of sets may be linked, from their sizes, the positions of a shared n-gram and the sizes of their parts."""
+
+    def __init__(self, percent: int, place: np.ndarray, parts: np.ndarray):
+        self.percent, self.parts = percent, parts
+        self.size, self.position = place >> 32, place & 0xFFFFFFFF
+        self.count = np.fromiter(map(len, parts), np.int64, len(parts)) * 2
+
+    def passed(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Places of the pairs of sets x[i] and y[i] that may be linked."""
+        at = np.flatnonzero(np.minimum(self.size[x], self.size[y]) * 100 >= self.percent * np.maximum(self.size[x], self.size[y]))
+        x, y = x[at], y[at]
+        total = self.size[x] + self.size[y]
+        need = -(-self.percent * total // (100 + self.percent))
+        fits = np.minimum(self.position[x], self.position[y]) + np.minimum(self.size[x] - self.position[x], self.size[y] - self.position[y]) >= need
+        at, x, y, most = at[fits], x[fits], y[fits], (total - 2 * need)[fits]
+        return at[self._apart(x, y) <= most]
+
+    def _sizes(self, rows: np.ndarray, count: int, parts: int) -> np.ndarray:
+        packed = np.frombuffer(b"".join(self.parts[rows]), np.uint8)
+        return np.stack([packed >> 4, packed & 15], axis=1).reshape(len(rows), parts, count // parts).sum(2, dtype=np.uint8)
+
+    def _apart(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """How many n-grams at least are in one of two sets only: the differences of their parts, as far as sizes modulo 16 show them."""
+        apart = np.zeros(len(x), np.int64)
+        kinds = self.count[x] << 32 | self.count[y]
+        for kind in np.unique(kinds):
+            at, counts = np.flatnonzero(kinds == kind), (int(kind) >> 32, int(kind) & 0xFFFFFFFF)
+            for some in np.array_split(at, len(at) * max(counts) // _CELLS + 1):
+                own, their = (self._sizes(rows[some], count, min(counts)) for rows, count in zip((x, y), counts))
+                apart[some] = np.minimum((own - their) & 15, (their - own) & 15).sum(1, dtype=np.int64)
+        return apart
+
+
+def _forest(nodes: np.ndarray, place: np.ndarray, parts: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """A spanning forest of the pairs of a large run that the filters leave."""
+    nodes, first = np.unique(nodes, return_index=True)
+    sets = _Filter(percent, place[first], parts[first])
+    left = np.arange(len(nodes))
+    while len(left) > 1:
+        todo, left = [left[0]], left[1:]
+        while todo and len(left):
+            x = todo.pop()
+            at = sets.passed(np.full(len(left), x), left)
+            if len(at):
+                yield np.stack([np.full(len(at), nodes[x]), nodes[left[at]]])
+                todo.extend(left[at])
+                left = np.delete(left, at)
 
 
 def _candidates(percent: int, keys: list[str]):
-    """A spanning forest of the pairs that the filters leave, per group of equal keys."""
+    """Pairs that the filters leave, per group of equal keys: all of a small group, a spanning forest of a large one.
+
+    Small groups, which are most of them, are compared together, a batch at a time.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links: set[tuple[int, int]] = set()
-        for run in runs(batches, keys, 2):
-            size = run["place"] >> 32
-            if len(size) == 2 and size.min() * 100 < percent * size.max():
-                continue
-            nodes, first = np.unique(run["node"], return_index=True)
-            size, position = size[first], run["place"][first] & 0xFFFFFFFF
-            overlap = _Overlap(run["parts"][first])
-            left = np.arange(len(nodes))
-            while len(left) > 1:
-                todo, left = [left[0]], left[1:]
-                while todo and len(left):
-                    x = todo.pop()
-                    need = -(-percent * (size[x] + size[left]) // (100 + percent))
-                    at_most = np.minimum(position[x], position[left]) + np.minimum(size[x] - position[x], size[left] - position[left])
-                    fits = (np.minimum(size[x], size[left]) * 100 >= percent * np.maximum(size[x], size[left])) & (at_most >= need)
-                    if fits.any():
-                        fits[fits] = overlap.reaches(x, left[fits], need[fits])
-                    links.update((int(nodes[x]), int(nodes[y])) for y in left[fits])
-                    todo.extend(left[fits])
-                    left = left[~fits]
-            if len(links) > 100_000:
+        links: list[np.ndarray] = []
+        for cols, bounds in whole_runs(batches, keys):
+            lengths = np.diff(bounds)
+            for i in np.flatnonzero(lengths > _SMALL_RUN):
+                links.extend(_forest(*(cols[name][bounds[i]:bounds[i + 1]] for name in ("node", "place", "parts")), percent))
+            lengths = np.where(lengths > _SMALL_RUN, 0, lengths)
+            rows = np.flatnonzero(np.repeat(lengths > 1, np.diff(bounds)))
+            if len(rows):
+                nodes, sets = cols["node"][rows], _Filter(percent, cols["place"][rows], cols["parts"][rows])
+                run = np.repeat(np.arange(len(lengths)), np.diff(bounds))[rows]
+                for step in range(1, lengths.max()):
+                    a = np.flatnonzero((run[step:] == run[:-step]) & (nodes[step:] != nodes[:-step]))
+                    a = a[sets.passed(a, a + step)]
+                    links.append(np.stack([nodes[a], nodes[a + step]]))
+            if sum(pairs.shape[1] for pairs in links) > 100_000:
                 yield _edges(links)
-                links = set()
+                links = []
         yield _edges(links)
     return scan
 
 
-def _edges(links: set[tuple[int, int]]) -> pa.RecordBatch:
-    pairs = np.array(list(links), np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+def _edges(links: list[np.ndarray]) -> pa.RecordBatch:
+    """The distinct pairs of some arrays of two rows."""
+    pairs = np.sort(np.concatenate([np.empty((2, 0), np.int64), *links], axis=1), axis=0)
+    pairs = pairs[:, np.lexsort(pairs)]
+    fresh = np.ones(pairs.shape[1], bool)
+    fresh[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(0)
+    return pa.RecordBatch.from_arrays([pa.array(column[fresh]) for column in pairs], ["a", "b"])
 
 
 def _family_sets(n: int):
@@ -235,7 +267,7 @@ def _verified(percent: int):
         for run in runs(batches, ["family", "cell"], 2):
             nodes, first = np.unique(run["node"], return_index=True)
             sets = [np.frombuffer(run["grams"][i], np.uint64) for i in first]
-            yield _edges({(int(nodes[a]), int(nodes[b])) for a, b in alike(sets, percent)})
+            yield _edges([nodes[np.array(list(alike(sets, percent)), np.int64).reshape(-1, 2).T]])
     return scan
 
 
@@ -254,26 +286,22 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    profiles = materialize(texts.mapInArrow(_profiles(n), f"id {id_type}, n_shingles long, node long, parts binary, slab int, counts binary"), "shingle-profiles")
+    profiles = materialize(texts.mapInArrow(_profiles(n), f"id {id_type}, n_shingles long, node long, slab int, counts binary"), "shingle-profiles")
     counts = np.zeros((_SLABS, BUCKETS // _SLABS), np.int64)
     for row in profiles.where("slab is not null").select("slab", "counts").repartition("slab").mapInArrow(_add_counts, "slab int, counts binary").collect():
         counts[row.slab] = np.frombuffer(row.counts, np.int64)
     bits = np.minimum(counts.reshape(-1), (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
     ranks = spark.sparkContext.broadcast(bits)
-    profiles = profiles.where("slab is null").select("id", "n_shingles", "node", "parts")
+    profiles = profiles.where("slab is null").select("id", "n_shingles", "node")
 
     prefixes = texts.select("text").mapInArrow(_prefixes(n, percent, ranks, PREFIX_ROWS), "gram long, node long, place long, parts binary, cell long")
     families = connected_components(sorted_runs(prefixes, ["gram", "cell"]).mapInArrow(_candidates(percent, ["gram", "cell"]), "a long, b long"))
-    nodes = profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"))
+    nodes = profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
     members = materialize(nodes.join(families.withColumnRenamed("component", "family"), "node"), "shingle-families")
-    within = ["family", "cell"]
-    sifted = sorted_runs(split_large(members, ["family"], "node", "n_shingles", FAMILY_GRAMS * _FINE_PART_GRAMS)
-                         .select(*within, "node", F.shiftleft("n_shingles", 32).alias("place"), "parts"), within)
-    families = connected_components(sifted.mapInArrow(_candidates(percent, within), "a long, b long")).withColumnRenamed("component", "family")
-    cells = split_large(members.select("node", "id", "n_shingles").join(families, "node"), ["family"], "node", "n_shingles", FAMILY_GRAMS)
+    cells = split_large(members, ["family"], "node", "n_shingles", FAMILY_GRAMS)
     sets = texts.join(cells, "id").select("family", "cell", "node", "text").mapInArrow(_family_sets(n), "family long, cell long, node long, grams binary")
     links = sorted_runs(sets, ["family", "cell"]).mapInArrow(_verified(percent), "a long, b long")
-    classes = profiles.drop("parts").join(connected_components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
+    classes = profiles.join(connected_components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
     classes = materialize(classes.select("id", "n_shingles", "class"), "shingle-classes")
     first = classes.where("class is not null").groupBy("class").agg(F.min("id").alias("component_id"))
     return classes.join(first, "class", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
