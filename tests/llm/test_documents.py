@@ -213,3 +213,18 @@ def test_toxicity_on_rows_not_seen(spark):
     chain = toxicity_chain.fit_chain(samples, ["insult", "toxic"])
     rows = spark.createDataFrame([(text(1),), (text(2),), (text(0),), (None,), ("",)], "text string").select(toxicity_chain.toxicity(F.col("text"), chain).alias("p")).collect()
     assert [(r.p.insult > 0.5, r.p.toxic > 0.5) for r in rows] == [(True, True), (False, True), (False, False), (False, False), (False, False)]
+
+
+def test_texts_without_a_possible_copy_are_not_sent_on(spark):
+    """Of texts and rows of n-grams, only those that may belong to a link leave their task."""
+    texts = spark.range(20_000).select("id", F.lit("text").alias("text"))
+    ids = spark.range(0, 20_000, 100)
+    found = {row.id for row in jaccard_join._possible(texts, ids).collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 5_000
+    assert jaccard_join._possible(texts, ids.where("id < 0")).count() == 0
+
+    # n-gram 1: two equal sets and one of a similar size; 2: sizes too far apart; 3: one set alone, twice
+    rows = [(1, 10, 100), (1, 10, 100), (1, 11, 95), (2, 12, 100), (2, 13, 80), (3, 14, 50), (3, 14, 50)]
+    batch = pa.RecordBatch.from_pydict({"gram": [r[0] for r in rows], "node": [r[1] for r in rows], "place": [r[2] << 32 for r in rows], "cell": [0] * len(rows)})
+    kept = [row for part in jaccard_join._met(90, ["gram", "cell"])(iter([batch])) for row in part.to_pylist()]
+    assert sorted(row["node"] for row in kept) == [10, 11]

@@ -7,15 +7,18 @@ prefix).  With rare n-grams first, most prefixes meet no other text, and a
 passage that thousands of texts share stays out of them.
 
 1. One scan counts n-grams in a fixed number of hash buckets, which gives the
-   order, and takes a signature of each text's set.  Texts with equal sets are
-   one node from here on.
+   order, and takes a signature and a short profile of each text's set.  Texts
+   with equal sets are one node from here on.
 2. A second scan emits the prefixes.  Rows of one n-gram meet in a task, or in
-   several if very many texts have it.  There, length, position and suffix
-   filters leave the pairs that may be linked.  A large group passes on only a
-   spanning forest of them, never all pairs.
-3. The candidates' families get their full sets once.  Each family is searched
-   breadth first: texts already reached are not compared again, so a group of
-   thousands of near copies takes few comparisons.
+   several if very many texts have it.  Rows that meet no text of a similar
+   length go no further.
+3. The others get the profiles of their sets and meet again.  Length, position
+   and suffix filters leave the pairs that may be linked.  A large group passes
+   on only a spanning forest of them, never all pairs.
+4. The candidates' families get their full sets once; other texts stay where
+   they are.  Each family is searched breadth first: texts already reached are
+   not compared again, so a group of thousands of near copies takes few
+   comparisons.
 """
 
 from __future__ import annotations
@@ -46,6 +49,8 @@ _SMALL_RUN = 16
 _CELLS = 4_000_000
 #: Texts of one n-gram in a slice; a task compares at most two slices.
 PREFIX_ROWS = 50_000
+#: Binary logarithm of the most bits in which the ids of candidates are marked, about 20 MB in a task.
+_MARK_BITS = 25
 #: N-grams of one family that a task holds, about 8 bytes each and some working space.
 FAMILY_GRAMS = 2_000_000
 
@@ -65,22 +70,23 @@ def _profiles(n: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            sizes, signatures = [], []
+            sizes, signatures, parts = [], [], []
             for grams in shingle_sets(batch.column("text"), n):
                 sizes.append(len(grams))
                 signatures.append(_signature(grams) if len(grams) else None)
+                parts.append(_parts(grams) if len(grams) else None)
                 if len(grams):
                     np.add.at(counts, (grams & np.uint64(BUCKETS - 1)).astype(np.int64), 1)
             rows = len(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
-                ["id", "n_shingles", "node", "slab", "counts"])
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(parts, pa.binary()), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
+                ["id", "n_shingles", "node", "parts", "slab", "counts"])
             id_type = batch.column("id").type
         if counts.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(_SLABS, id_type), pa.nulls(_SLABS, pa.int64()), pa.nulls(_SLABS, pa.int64()), pa.array(range(_SLABS), pa.int32()),
+                [pa.nulls(_SLABS, id_type), pa.nulls(_SLABS, pa.int64()), pa.nulls(_SLABS, pa.int64()), pa.nulls(_SLABS, pa.binary()), pa.array(range(_SLABS), pa.int32()),
                  pa.array([part.tobytes() for part in np.split(counts, _SLABS)], pa.binary())],
-                ["id", "n_shingles", "node", "slab", "counts"])
+                ["id", "n_shingles", "node", "parts", "slab", "counts"])
     return scan
 
 
@@ -138,6 +144,22 @@ def _prefixes(n: int, percent: int, ranks, limit: int):
     return scan
 
 
+def _met(percent: int, keys: list[str]):
+    """The rows that share their keys with another set of a similar size, each once."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cols, bounds in whole_runs(batches, keys):
+            run, node, size = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), cols["node"], cols["place"] >> 32
+            order = np.lexsort((node, size, run))
+            fresh = np.ones(len(order), bool)
+            fresh[1:] = (run[order[1:]] != run[order[:-1]]) | (node[order[1:]] != node[order[:-1]])
+            order = order[fresh]
+            # If any set of the run is similar in size, the next smaller or larger one is.
+            near = (run[order[1:]] == run[order[:-1]]) & (size[order[:-1]] * 100 >= percent * size[order[1:]])
+            rows = order[np.append(near, False) | np.insert(near, 0, False)] if len(order) > 1 else order[:0]
+            yield pa.RecordBatch.from_arrays([pa.array(values[rows]) for values in cols.values()], list(cols))
+    return scan
+
+
 class _Filter:
     """Tells which pairs of sets may be linked, from their sizes, the positions of a shared n-gram and the sizes of their parts."""
 
@@ -271,6 +293,20 @@ def _verified(percent: int):
     return scan
 
 
+def _possible(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (id, text) whose id is in ``ids``, and a small share of the others.
+
+    Every task gets a table of bits in which the hashes of ``ids`` are marked,
+    so most texts need not be sent anywhere to find out.  The table's size is
+    bounded; with very many ids, more of the others pass.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(1 << min(max((8 * ids.count()).bit_length(), 6), _MARK_BITS)))
+    marks = (ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("marks")))
+    found = texts.withColumn("bit", bit).withColumn("word", F.shiftright("bit", 6)).join(F.broadcast(marks), "word")
+    return found.where("shiftrightunsigned(marks, cast(bit & 63 as int)) & 1 = 1").select("id", "text")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -286,20 +322,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    profiles = materialize(texts.mapInArrow(_profiles(n), f"id {id_type}, n_shingles long, node long, slab int, counts binary"), "shingle-profiles")
+    profiles = materialize(texts.mapInArrow(_profiles(n), f"id {id_type}, n_shingles long, node long, parts binary, slab int, counts binary"), "shingle-profiles")
     counts = np.zeros((_SLABS, BUCKETS // _SLABS), np.int64)
     for row in profiles.where("slab is not null").select("slab", "counts").repartition("slab").mapInArrow(_add_counts, "slab int, counts binary").collect():
         counts[row.slab] = np.frombuffer(row.counts, np.int64)
     bits = np.minimum(counts.reshape(-1), (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
     ranks = spark.sparkContext.broadcast(bits)
+    parts = profiles.where("node is not null").select("node", "parts").dropDuplicates(["node"])
     profiles = profiles.where("slab is null").select("id", "n_shingles", "node")
 
+    keys = ["gram", "cell"]
     prefixes = texts.select("text").mapInArrow(_prefixes(n, percent, ranks, PREFIX_ROWS), "gram long, node long, place long, parts binary, cell long")
-    families = connected_components(sorted_runs(prefixes, ["gram", "cell"]).mapInArrow(_candidates(percent, ["gram", "cell"]), "a long, b long"))
+    # Part sizes would be most of what is shuffled; few rows need them, and get them back by node.
+    met = sorted_runs(prefixes.drop("parts"), keys).mapInArrow(_met(percent, keys), "gram long, node long, place long, cell long").join(parts, "node")
+    families = connected_components(sorted_runs(met, keys).mapInArrow(_candidates(percent, keys), "a long, b long"))
     nodes = profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
     members = materialize(nodes.join(families.withColumnRenamed("component", "family"), "node"), "shingle-families")
     cells = split_large(members, ["family"], "node", "n_shingles", FAMILY_GRAMS)
-    sets = texts.join(cells, "id").select("family", "cell", "node", "text").mapInArrow(_family_sets(n), "family long, cell long, node long, grams binary")
+    sets = _possible(texts, members.select("id")).join(cells, "id").select("family", "cell", "node", "text").mapInArrow(_family_sets(n), "family long, cell long, node long, grams binary")
     links = sorted_runs(sets, ["family", "cell"]).mapInArrow(_verified(percent), "a long, b long")
     classes = profiles.join(connected_components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
     classes = materialize(classes.select("id", "n_shingles", "class"), "shingle-classes")
