@@ -228,3 +228,11 @@ def test_texts_without_a_possible_copy_are_not_sent_on(spark):
     batch = pa.RecordBatch.from_pydict({"gram": [r[0] for r in rows], "node": [r[1] for r in rows], "place": [r[2] << 32 for r in rows], "cell": [0] * len(rows)})
     kept = [row for part in jaccard_join._met(90, ["gram", "cell"])(iter([batch])) for row in part.to_pylist()]
     assert sorted(row["node"] for row in kept) == [10, 11]
+
+
+def test_counts_travel_in_small_rows():
+    """A task takes thousands of rows at a time, so none may be large, whatever the number of texts."""
+    texts = pa.RecordBatch.from_pydict({"id": [1, 2], "text": [prose(1, 300), prose(2, 300)], "lang": ["en", "fr"]})
+    for scan in (jaccard_join._profiles(3), language_mix._count):
+        sizes = [len(counts) for part in scan(iter([texts])) for counts in part.column("counts").to_pylist() if counts]
+        assert sizes and max(sizes) <= 2048

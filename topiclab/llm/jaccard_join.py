@@ -38,7 +38,8 @@ from topiclab.session import materialize
 
 #: Hash buckets in which n-grams are counted; the order of n-grams needs no exact counts.
 BUCKETS = 1 << 20
-_SLABS = 16
+#: Counts travel in so many rows of 2 KB, as a task that adds them up holds thousands of rows at a time.
+_SLABS = 1 << 12
 #: The suffix filter deals a set to parts of at most about this many n-grams, by hash.
 #: In parts of 30 or more, two long texts with nothing in common look alike to nine
 #: tenths, and all long texts would become one family of candidates.

@@ -22,6 +22,8 @@ from topiclab.plans.tables import read_table
 
 #: Hash buckets of trigrams; the last one takes trigrams without letters, which say nothing.
 BUCKETS = 1 << 16
+#: Counts of a language travel in so many rows of 2 KB, as a task that adds them up holds thousands of rows at a time.
+_SLABS = 1 << 8
 SEGMENT_BYTES = 32
 _ROUNDS = 12
 _NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
@@ -48,19 +50,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = counts.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
             for _, data, offsets in text_steps(own):
                 total += np.bincount(_trigrams(data, offsets), minlength=BUCKETS + 1)
-    yield _count_rows(counts)
+    yield _count_rows({(lang, slab): part for lang, total in counts.items() for slab, part in enumerate(np.split(total[:-1], _SLABS))})
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    counts: dict[tuple[str, int], np.ndarray] = {}
     for batch in batches:
-        for lang, part in zip(batch.column("lang").to_pylist(), batch.column("counts")):
-            counts[lang] = counts.get(lang, 0) + np.frombuffer(part.as_buffer(), np.int64)
+        for *key, part in zip(batch.column("lang").to_pylist(), batch.column("slab").to_pylist(), batch.column("counts")):
+            counts[*key] = counts.get(tuple(key), 0) + np.frombuffer(part.as_buffer(), np.int64)
     yield _count_rows(counts)
 
 
-def _count_rows(counts: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["lang", "counts"])
+def _count_rows(counts: dict[tuple[str, int], np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([lang for lang, _ in counts], pa.string()), pa.array([slab for _, slab in counts], pa.int32()),
+                                       pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["lang", "slab", "counts"])
 
 
 def learn_languages(samples: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
@@ -70,14 +73,15 @@ def learn_languages(samples: DataFrame, text_col: str = "text", lang_col: str =
     model's size depends on the number of languages only.
     """
     known = samples.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    schema = "lang string, counts binary"
-    rows = known.mapInArrow(_count, schema).repartition("lang").mapInArrow(_add, schema).collect()  # one row per language
-    rows.sort(key=lambda row: row.lang)
-    table = np.zeros((BUCKETS + 1, len(rows)), np.float32)
-    for i, row in enumerate(rows):
-        counts = np.frombuffer(row.counts, np.int64)[:-1] + 0.5
+    schema = "lang string, slab int, counts binary"
+    rows = known.mapInArrow(_count, schema).repartition("lang", "slab").mapInArrow(_add, schema).collect()  # 512 KB per language
+    rows.sort(key=lambda row: (row.lang, row.slab))
+    langs = [row.lang for row in rows[::_SLABS]]
+    table = np.zeros((BUCKETS + 1, len(langs)), np.float32)
+    for i in range(len(langs)):
+        counts = np.frombuffer(b"".join(row.counts for row in rows[i * _SLABS:(i + 1) * _SLABS]), np.int64) + 0.5
         table[:-1, i] = np.log(counts / counts.sum())
-    return [row.lang for row in rows], table
+    return langs, table
 
 
 def _shares(likelihood: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
