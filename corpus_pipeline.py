@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclab.llm.jaccard_join import similar_documents
+from topiclab.llm.jaccard_join import similar_documents, with_possible
 from topiclab.llm.language_mix import has_letter, language_shares, learn_languages
 from topiclab.llm.packing import pack, sequence_costs
 from topiclab.llm.secret_scan import labelled_strings, redacted, train, with_secrets
@@ -44,11 +44,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Documents are told apart by id and text, so texts that share an id stay
     unless they are copies themselves.  Rows that repeat both stay once.
+    Documents without a copy, which are most, stay in their task: only the
+    others are sent whole over the network.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    classes = similar_documents(docs.select(key.alias("doc_id"), "text"), n=5, percent=80)
-    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
-    return rows_of(docs, key=key).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    classes = materialize(similar_documents(docs.select(key.alias("doc_id"), "text"), n=5, percent=80), "copies")
+    groups = classes.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
+    grouped = materialize(classes.join(groups, "component_id", "left_semi").select(F.col("doc_id").alias("id"), (F.col("doc_id") == F.col("component_id")).alias("kept")), "copies-in-groups")
+    # With the very type of the other side, as Spark would convert the ids for the join and then send all rows once more to compare them.
+    rows = with_possible(rows_of(docs, id=key.cast(grouped.schema["id"].dataType)), grouped.select("id"))
+    first = rows.where("possible").join(grouped.where("not kept"), "id", "left_anti").dropDuplicates(["id"])
+    return rows.where("not possible").select("row.*").unionByName(first.select("row.*"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -48,6 +48,8 @@ _PART_GRAMS = 12
 _SMALL_RUN = 16
 #: Sizes of parts that are compared at a time.
 _CELLS = 4_000_000
+#: Texts whose prefixes leave a task in one batch, about 100 rows each.
+_PREFIX_TEXTS = 200
 #: Texts of one n-gram in a slice; a task compares at most two slices.
 PREFIX_ROWS = 50_000
 #: Binary logarithm of the most bits in which the ids of candidates are marked, about 20 MB in a task.
@@ -115,13 +117,13 @@ def _dealt(rows: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cell)], [*rows.schema.names, "cell"])
 
 
-def _prefixes(n: int, percent: int, ranks, limit: int):
-    """Rows (gram, node, size and position, part sizes, cell) of each text's prefix."""
+def _prefixes(n: int, percent: int, ranks, limit: int, with_parts: bool = True):
+    """Rows (gram, node, size and position, part sizes if wanted, cell) of each text's prefix."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = ranks.value
         for batch in batches:
             seen: set[int] = set()
-            for part in slices(batch):
+            for part in slices(batch, _PREFIX_TEXTS):
                 prefixes, nodes, sizes, parts = [], [], [], []
                 for grams in shingle_sets(part.column("text"), n):
                     size = len(grams)
@@ -132,16 +134,17 @@ def _prefixes(n: int, percent: int, ranks, limit: int):
                     prefixes.append(order[:size + (-percent * size) // 100 + 1])
                     nodes.append(node)
                     sizes.append(size)
-                    parts.append(_parts(grams))
+                    if with_parts:
+                        parts.append(_parts(grams))
                 if not nodes:
                     continue
                 lengths = np.array([len(p) for p in prefixes])
                 position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                yield from _dealt(pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(prefixes).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
-                     pa.array((np.repeat(np.array(sizes, np.int64), lengths) << 32) | position),
-                     pa.array(parts, pa.binary()).take(pa.array(np.repeat(np.arange(len(nodes)), lengths)))],
-                    ["gram", "node", "place", "parts"]), limit)
+                rows = {"gram": pa.array(np.concatenate(prefixes).view(np.int64)), "node": pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
+                        "place": pa.array((np.repeat(np.array(sizes, np.int64), lengths) << 32) | position)}
+                if with_parts:
+                    rows["parts"] = pa.array(parts, pa.binary()).take(pa.array(np.repeat(np.arange(len(nodes)), lengths)))
+                yield from _dealt(pa.RecordBatch.from_pydict(rows), limit)
     return scan
 
 
@@ -294,18 +297,23 @@ def _verified(percent: int):
     return scan
 
 
-def _possible(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``texts`` (id, text) whose id is in ``ids``, and a small share of the others.
+def with_possible(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``possible``: true where a row's ``id`` is in ``ids``, and for a small share of the others.
 
     Every task gets a table of bits in which the hashes of ``ids`` are marked,
-    so most texts need not be sent anywhere to find out.  The table's size is
+    so most rows need not be sent anywhere to find out.  The table's size is
     bounded; with very many ids, more of the others pass.
     """
     bit = F.pmod(F.xxhash64("id"), F.lit(1 << min(max((8 * ids.count()).bit_length(), 6), _MARK_BITS)))
     marks = (ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("marks")))
-    found = texts.withColumn("bit", bit).withColumn("word", F.shiftright("bit", 6)).join(F.broadcast(marks), "word")
-    return found.where("shiftrightunsigned(marks, cast(bit & 63 as int)) & 1 = 1").select("id", "text")
+    found = rows.withColumn("bit", bit).withColumn("word", F.shiftright("bit", 6)).join(F.broadcast(marks), "word", "left")
+    return found.withColumn("possible", F.expr("coalesce(shiftrightunsigned(marks, cast(bit & 63 as int)) & 1 = 1, false)")).select(*rows.columns, "possible")
+
+
+def _possible(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (id, text) whose id is in ``ids``, and a small share of the others."""
+    return with_possible(texts, ids).where("possible").select("id", "text")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -333,9 +341,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     profiles = profiles.where("slab is null").select("id", "n_shingles", "node")
 
     keys = ["gram", "cell"]
-    prefixes = texts.select("text").mapInArrow(_prefixes(n, percent, ranks, PREFIX_ROWS), "gram long, node long, place long, parts binary, cell long")
+    prefixes = texts.select("text").mapInArrow(_prefixes(n, percent, ranks, PREFIX_ROWS, with_parts=False), "gram long, node long, place long, cell long")
     # Part sizes would be most of what is shuffled; few rows need them, and get them back by node.
-    met = sorted_runs(prefixes.drop("parts"), keys).mapInArrow(_met(percent, keys), "gram long, node long, place long, cell long").join(parts, "node")
+    met = sorted_runs(prefixes, keys).mapInArrow(_met(percent, keys), "gram long, node long, place long, cell long").join(parts, "node")
     families = connected_components(sorted_runs(met, keys).mapInArrow(_candidates(percent, keys), "a long, b long"))
     nodes = profiles.where("id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
     members = materialize(nodes.join(families.withColumnRenamed("component", "family"), "node"), "shingle-families")

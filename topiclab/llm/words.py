@@ -38,10 +38,10 @@ def byte_table(separators: bytes) -> np.ndarray:
 SPACE_TABLE = byte_table(_SPACES)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch, without copies, so that results leave a task in small batches."""
-    for row in range(0, batch.num_rows, SLICE_ROWS):
-        yield batch.slice(row, SLICE_ROWS)
+    for row in range(0, batch.num_rows, rows):
+        yield batch.slice(row, rows)
 
 
 def text_steps(column: pa.Array | pa.ChunkedArray, step_bytes: int = STEP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
