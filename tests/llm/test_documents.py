@@ -236,3 +236,10 @@ def test_counts_travel_in_small_rows():
     for scan in (jaccard_join._profiles(3), language_mix._count):
         sizes = [len(counts) for part in scan(iter([texts])) for counts in part.column("counts").to_pylist() if counts]
         assert sizes and max(sizes) <= 2048
+
+
+def test_prefixes_leave_a_task_in_small_batches():
+    texts = pa.RecordBatch.from_pydict({"text": [prose(seed, 300) for seed in range(1000)]})
+    ranks = SimpleNamespace(value=np.full(jaccard_join.BUCKETS, 5, np.uint64) << np.uint64(40))
+    sizes = [rows.nbytes for rows in jaccard_join._prefixes(5, 80, ranks, 100_000)(iter([texts]))]
+    assert sum(sizes) > 3_000_000 and max(sizes) < 1_000_000
