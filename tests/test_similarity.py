@@ -107,3 +107,13 @@ def test_contributions_explain_the_two_best_scores(spark, data_dir):
         total[query].append(contribution)
     for (query,), ((label, high), (second, low)) in best.items():
         assert math.fsum(total[query]) + classes[label].log_prior - classes[second].log_prior == pytest.approx(high - low, abs=1e-5)
+
+
+def test_many_texts_are_dealt_to_more_tasks(spark, monkeypatch):
+    """A task sorts its texts in memory, so their number may not grow with the table."""
+    monkeypatch.setattr(ranking, "PART_TEXTS", 20)
+    texts = spark.range(600).selectExpr("id", "array('a') as terms", "array(1D) as weights", "1D as mass")
+    items = spark.createDataFrame([("x", ["a"], [2.0], 0.0, 0.0), ("y", ["b"], [1.0], 0.0, 0.0)], "item string, terms array<string>, weights array<double>, base double, loss double")
+    best = ranking.best_items(texts, items, ["id"], 1, 1)
+    assert best.rdd.getNumPartitions() == 30
+    assert sorted((row.id, [(b.item, b.neg) for b in row.best]) for row in best.collect()) == [(i, [("x", -2.0)]) for i in range(600)]
