@@ -162,3 +162,12 @@ def test_texts_are_not_joined_with_the_classes_of_their_terms(spark, model):
     """A common term has as many rows as classes, for each text that holds it."""
     plan = bayes.best_labels(model, _texts(spark), ["qid"], distinct_keys=True)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Relation \[label#\d+,term#\d+,s#\d+\]", plan)) == 1
+
+
+def test_evaluation_writes_the_corpus_once(spark, small_dir, monkeypatch):
+    from topiclab.plans import newswire
+    written, store = [], bayes.materialize
+    for module in (bayes, newswire):
+        monkeypatch.setattr(module, "materialize", lambda df, name: written.append(name) or store(df, name))
+    assert newswire.holdout_accuracy(spark, small_dir).count() == 1
+    assert [name for name in written if "term-docs" in name] == ["newswire-term-docs"]
